@@ -7,27 +7,46 @@ Its folder is the key without the file name, and the folder date is the
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LANDING_BUCKET = "retail-landing"
+# Drops delivered by store feeds into the landing bucket.
 DROP_KEY = r"^raw/feed=\d{4}/dt=\d{4}-\d{2}-\d{2}/orders_\d{8}\.csv\z"
+# Drops cut from the master extract by the daily slicer.
+SLICE_KEY = r"^raw/dt=\d{4}-\d{2}-\d{2}/orders_\d{8}\.csv\z"
 DT_SEGMENT = r"^dt=\d{4}-\d{2}-\d{2}\z"
 
 
+@dataclass(frozen=True)
+class LandingZone:
+    """Where drops land (a URI prefix ending in '/') and how their keys look."""
+
+    root: str = f"s3://{LANDING_BUCKET}/"
+    key_pattern: str = DROP_KEY
+
+    @property
+    def bucket(self) -> str:
+        return self.root.split("://", 1)[-1].split("/", 1)[0]
+
+
+LANDING = LandingZone()
+
+
 def bucket_of(path: Column) -> Column:
     return F.regexp_extract(path, r"^[a-zA-Z0-9]+://([^/]*)/", 1)
 
 
-def key_of(path: Column, bucket: str = LANDING_BUCKET) -> Column:
-    """Object key of a path in the landing bucket, NULL for other buckets."""
-    prefix = f"s3://{bucket}/"
-    return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30))
+def key_of(path: Column, zone: LandingZone = LANDING) -> Column:
+    """Object key of a path under the zone's root, NULL for paths elsewhere."""
+    return F.when(path.startswith(zone.root), F.substring(path, len(zone.root) + 1, 1 << 30))
 
 
-def is_drop_key(key: Column) -> Column:
+def is_drop_key(key: Column, zone: LandingZone = LANDING) -> Column:
     """Key follows the drop naming rule (case counts). NULL keys are not drops."""
-    return F.coalesce(key.rlike(DROP_KEY), F.lit(False))
+    return F.coalesce(key.rlike(zone.key_pattern), F.lit(False))
 
 
 def folder_of(key: Column) -> Column:
@@ -47,7 +66,7 @@ def folder_date(folder: Column) -> Column:
 
 def feed_of(key: Column) -> Column:
     """The four feed digits of a drop key, as text."""
-    return F.regexp_extract(key, r"^raw/feed=(\d{4})/", 1)
+    return F.regexp_extract(key, r"(?:^|/)feed=(\d{4})/", 1)
 
 
 def drop_key_for(d: Column, prefix: str = "raw", stem: str = "orders") -> Column:

@@ -14,12 +14,32 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from order_lake.operators import approx, customers, extract, fact_reports, orders, quality, sales
-from order_lake.sources import tables
+from pyspark.sql import functions as F
+
+from order_lake.operators import (
+    approx,
+    curation,
+    customers,
+    events,
+    extract,
+    fact_reports,
+    landing,
+    loading,
+    orders,
+    quality,
+    sales,
+    validation,
+)
+from order_lake.plans import flows
+from order_lake.schema import FACT_COLUMNS
+from order_lake.sources import sinks, storage, tables
 
 # Calendar the daily checks report on, and the span missing loads are sought in.
 CHECK_START, CHECK_END = _dt.date(2014, 12, 25), _dt.date(2019, 1, 7)
 SPAN_START, SPAN_END = _dt.date(2015, 1, 1), _dt.date(2018, 12, 31)
+# Run dates of the daily schedule, and the day previews and single runs use.
+RUN_START, RUN_END = _dt.date(2015, 1, 2), _dt.date(2018, 12, 31)
+SAMPLE_DAY = _dt.date(2016, 11, 25)
 
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:
@@ -208,3 +228,181 @@ def extract_quality_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_sales_by_category(spark: SparkSession, root: str) -> DataFrame:
     return extract.extract_sales_by_category(_extract(spark, root))
+
+
+# Landing zone: validation, gating and status ----------------------------------
+
+def _landed(spark: SparkSession, root: str) -> DataFrame:
+    return tables.read_landed(spark, root)
+
+
+def _layout(spark: SparkSession, job: str) -> flows.RunLayout:
+    return flows.RunLayout(storage.new_run_dir(spark, job))
+
+
+def validate_drop_files(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict per drop; the folder statuses are recorded in the run's status table."""
+    landed = _landed(spark, root)
+    layout = _layout(spark, "validate_drop_files")
+    drops = validation.latest_drops(landed).checkpoint(eager=True)
+    flows.record_status(spark, validation.folder_verdicts(drops), layout.status)
+    return drops.select("path", "dt", "ok", "message", "n_rows")
+
+
+def gate_ready_partitions(spark: SparkSession, root: str) -> DataFrame:
+    return validation.gate_ready_partitions(_landed(spark, root))
+
+
+def validation_markers(spark: SparkSession, root: str) -> DataFrame:
+    """Marker per folder; the markers are written to the run's marker table."""
+    layout = _layout(spark, "validation_markers")
+    verdicts = validation.folder_verdicts(validation.latest_drops(_landed(spark, root)))
+    name, payload = validation.marker_columns(F.col("ok"), F.col("message"), F.col("partition_prefix"))
+    markers = verdicts.select("partition_prefix", name.alias("marker"), payload.alias("payload"), "dt")
+    sinks.write_markers(markers, layout.markers)
+    return spark.read.schema("partition_prefix string, marker string, payload string, dt date").json(
+        layout.markers
+    ).select("partition_prefix", "marker", "payload")
+
+
+def upsert_partition_status(spark: SparkSession, root: str) -> DataFrame:
+    """Status history collapsed to its current rows, then today's verdicts merged in place."""
+    layout = _layout(spark, "upsert_partition_status")
+    history = validation.current_status(tables.read_status(spark, root))
+    flows.record_status(spark, history, layout.status)
+    verdicts = validation.folder_verdicts(validation.latest_drops(_landed(spark, root)))
+    merged = flows.record_status(spark, verdicts, layout.status)
+    return merged.select("partition_prefix", "dt", "ok", "message", "checked_at")
+
+
+def status_drift(spark: SparkSession, root: str) -> DataFrame:
+    return validation.status_drift(tables.read_status(spark, root), _landed(spark, root))
+
+
+def corrected_reuploads(spark: SparkSession, root: str) -> DataFrame:
+    return validation.corrected_reuploads(_landed(spark, root))
+
+
+def latest_drop_versions(spark: SparkSession, root: str) -> DataFrame:
+    return landing.latest_drop_versions(_landed(spark, root))
+
+
+def misnamed_objects(spark: SparkSession, root: str) -> DataFrame:
+    return landing.misnamed_objects(_landed(spark, root))
+
+
+def header_variants(spark: SparkSession, root: str) -> DataFrame:
+    return landing.header_variants(_landed(spark, root))
+
+
+def late_drops(spark: SparkSession, root: str) -> DataFrame:
+    return landing.late_drops(_landed(spark, root))
+
+
+def feed_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return landing.feed_coverage(_landed(spark, root))
+
+
+# Curation and loading ---------------------------------------------------------
+
+def curate_partition(spark: SparkSession, root: str) -> DataFrame:
+    """Curate every ready run date into the run's curated stage and read it back."""
+    layout = _layout(spark, "curate_partition")
+    return flows.curate(spark, _landed(spark, root), layout.curated, RUN_START, RUN_END)
+
+
+def list_curated_files(spark: SparkSession, root: str) -> DataFrame:
+    """Parquet files and rows per curated day, as a loader would list them."""
+    layout = _layout(spark, "list_curated_files")
+    curated = flows.curate(spark, _landed(spark, root), layout.curated, RUN_START, RUN_END)
+    files = (
+        tables.read_landed_dir(spark, layout.curated, glob="*.parquet")
+        .select(F.regexp_extract("path", r"/dt=(\d{4}-\d{2}-\d{2})/[^/]*\z", 1).alias("d"))
+        .select(F.to_date("d").alias("dt"))
+        .groupBy("dt")
+        .agg(F.count(F.lit(1)).cast("int").alias("parquet_files"))
+    )
+    rows = curated.groupBy("dt").agg(F.count(F.lit(1)).alias("rows"))
+    return files.join(rows, "dt", "left").select(
+        "dt", "parquet_files", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
+    )
+
+
+def curated_day_preview(spark: SparkSession, root: str) -> DataFrame:
+    rows = curation.curated_rows(_landed(spark, root), SAMPLE_DAY, SAMPLE_DAY)
+    return curation.curated_day_preview(rows, SAMPLE_DAY)
+
+
+def load_partition_replace(spark: SparkSession, root: str) -> DataFrame:
+    """The fact after replace-loading every curated day."""
+    layout = _layout(spark, "load_partition_replace")
+    flows.seed_fact(spark, _fact(spark, root), layout.fact)
+    curated = flows.curate(spark, _landed(spark, root), layout.curated, RUN_START, RUN_END)
+    return flows.load_replace(spark, curated, layout.fact)
+
+
+def load_partition_append(spark: SparkSession, root: str) -> DataFrame:
+    """The fact after appending every curated day (opt-in loader)."""
+    layout = _layout(spark, "load_partition_append")
+    flows.seed_fact(spark, _fact(spark, root), layout.fact)
+    curated = flows.curate(spark, _landed(spark, root), layout.curated, RUN_START, RUN_END)
+    return flows.load_append(spark, curated, layout.fact)
+
+
+def load_partition_append_report(spark: SparkSession, root: str) -> DataFrame:
+    """'OK: loaded <date>' per day the append loader loads."""
+    curated = curation.curated_rows(_landed(spark, root), RUN_START, RUN_END)
+    return loading.load_report(curated)
+
+
+def backfill_range(spark: SparkSession, root: str) -> DataFrame:
+    layout = _layout(spark, "backfill_range")
+    return flows.backfill_range(spark, _landed(spark, root), _fact(spark, root), layout, RUN_START, RUN_END)
+
+
+def reconcile_drops_to_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: rows and sales the ready drops would curate against the fact's."""
+    curated = curation.curated_rows(_landed(spark, root)).groupBy("dt").agg(
+        F.count(F.lit(1)).alias("curated_rows"), F.sum("sales").alias("cs")
+    )
+    fact = _fact(spark, root).groupBy("dt").agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("sales").alias("fs"))
+    joined = curated.join(fact, "dt", "full")
+    c = F.coalesce("curated_rows", F.lit(0)).cast("long")
+    f = F.coalesce("fact_rows", F.lit(0)).cast("long")
+    return joined.select(
+        "dt",
+        c.alias("curated_rows"),
+        f.alias("fact_rows"),
+        (f - c).alias("row_diff"),
+        F.coalesce(F.round("cs", 2), F.lit(0.0)).alias("curated_sales"),
+        F.coalesce(F.round("fs", 2), F.lit(0.0)).alias("fact_sales"),
+    ).where((F.col("curated_rows") > 0) | (F.col("fact_rows") > 0))
+
+
+# Master extract to fact -------------------------------------------------------
+
+def slice_master_to_drops(spark: SparkSession, root: str) -> DataFrame:
+    layout = _layout(spark, "slice_master_to_drops")
+    return flows.slice_master_to_drops(spark, _extract(spark, root), layout.raw, RUN_START, RUN_END)
+
+
+def master_to_fact_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The fact built from an empty start by slicing, validating, curating and loading every run date."""
+    layout = _layout(spark, "master_to_fact_backfill")
+    _, fact = flows.master_to_fact(spark, _extract(spark, root), layout, RUN_START, RUN_END)
+    return fact.select(*FACT_COLUMNS)
+
+
+def run_daily_load(spark: SparkSession, root: str) -> DataFrame:
+    layout = _layout(spark, "run_daily_load")
+    return flows.run_daily_load(spark, _extract(spark, root), _fact(spark, root), layout, SAMPLE_DAY)
+
+
+# Notifications (batch) --------------------------------------------------------
+
+def late_notifications(spark: SparkSession, root: str) -> DataFrame:
+    return events.late_notifications(tables.read_events(spark, root))
+
+
+def missed_notifications(spark: SparkSession, root: str) -> DataFrame:
+    return events.missed_notifications(_landed(spark, root), tables.read_events(spark, root))
