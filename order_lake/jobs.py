@@ -33,6 +33,8 @@ from order_lake.operators import (
 from order_lake.plans import flows
 from order_lake.schema import FACT_COLUMNS
 from order_lake.sources import sinks, storage, tables
+from order_lake.streaming import drops as drop_streams
+from order_lake.streaming import notifications as notification_streams
 
 # Calendar the daily checks report on, and the span missing loads are sought in.
 CHECK_START, CHECK_END = _dt.date(2014, 12, 25), _dt.date(2019, 1, 7)
@@ -406,3 +408,63 @@ def late_notifications(spark: SparkSession, root: str) -> DataFrame:
 
 def missed_notifications(spark: SparkSession, root: str) -> DataFrame:
     return events.missed_notifications(_landed(spark, root), tables.read_events(spark, root))
+
+
+# Streaming --------------------------------------------------------------------
+
+def _landed_stream(spark: SparkSession, root: str) -> DataFrame:
+    return drop_streams.landed_stream(spark, root, glob="drop_files.parquet")
+
+
+def _events_stream(spark: SparkSession, root: str) -> DataFrame:
+    return notification_streams.events_stream(spark, root, glob="arrival_events.parquet")
+
+
+def stream_validate_drops(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict per drop version, judged as versions stream in."""
+    run = storage.new_run_dir(spark, "stream_validate_drops")
+    q = drop_streams.stream_validate(_landed_stream(spark, root), f"{run}/verdicts", f"{run}/checkpoint")
+    q.awaitTermination()
+    return drop_streams.read_verdicts(spark, f"{run}/verdicts")
+
+
+def _curate_stream(spark: SparkSession, root: str, job: str) -> str:
+    run = storage.new_run_dir(spark, job)
+    q = drop_streams.stream_curate(_landed_stream(spark, root), f"{run}/sink", f"{run}/checkpoint")
+    q.awaitTermination()
+    return f"{run}/sink"
+
+
+def stream_curate_drops(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the latest passing version of every drop path, curated from a stream."""
+    return drop_streams.current_rows(spark, _curate_stream(spark, root, "stream_curate_drops"))
+
+
+def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Daily lines and sales over the streamed, version-corrected curated rows."""
+    return drop_streams.current_daily_sales(spark, _curate_stream(spark, root, "stream_daily_sales"))
+
+
+def _notification_run(spark: SparkSession, root: str, job: str, with_drops: bool) -> str:
+    run = storage.new_run_dir(spark, job)
+    landed = _landed(spark, root) if with_drops else None
+    q = notification_streams.stream_notifications(
+        spark, _events_stream(spark, root), f"{run}/sink", f"{run}/checkpoint", landed
+    )
+    q.awaitTermination()
+    return f"{run}/sink"
+
+
+def dedupe_arrival_events(spark: SparkSession, root: str) -> DataFrame:
+    """Each notification once, as first delivered, de-duplicated across micro-batches."""
+    return notification_streams.read_messages(spark, _notification_run(spark, root, "dedupe_arrival_events", False))
+
+
+def arrival_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Messages, records and creations per event hour, late messages included."""
+    return notification_streams.read_hourly(spark, _notification_run(spark, root, "arrival_counts_hourly", False))
+
+
+def handle_arrival_events(spark: SparkSession, root: str) -> DataFrame:
+    """Verdicts for the drops named by streamed notifications."""
+    return notification_streams.read_verdicts(spark, _notification_run(spark, root, "handle_arrival_events", True))

@@ -35,19 +35,25 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def rows_from_drops(drops: DataFrame, content: str = "content") -> DataFrame:
+def rows_from_drops(
+    drops: DataFrame, content: str = "content", keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Typed fact rows from drops carrying bytes and a folder date ``dt``.
 
     Each data record (every record after the header that is not blank) gives
-    one row; repeats stay.
+    one row; repeats stay. Columns named in ``keep`` ride along after ``dt``.
+    Drops already parsed by ``validation.with_parsed_text`` are not parsed again.
     """
-    parsed = validation.with_parsed_text(drops, content)
+    parsed = drops if "_records" in drops.columns else validation.with_parsed_text(drops, content)
     names = {col: F.array_position("_header", name) for col, name in FACT_TEXT_SOURCES.items()}
     names["order_date"] = F.array_position("_header", "order date")
     names["ship_date"] = F.array_position("_header", "ship date")
     names["sales"] = F.array_position("_header", "sales")
     positioned = parsed.select(
-        "dt", *[v.alias(f"_i_{k}") for k, v in names.items()], F.posexplode("_records").alias("_n", "_rec")
+        "dt",
+        *keep,
+        *[v.alias(f"_i_{k}") for k, v in names.items()],
+        F.posexplode("_records").alias("_n", "_rec"),
     ).where((F.col("_n") > 0) & (F.col("_rec") != ""))
     fields = positioned.withColumn("_f", csvtext.split_fields(F.col("_rec")))
 
@@ -68,6 +74,7 @@ def rows_from_drops(drops: DataFrame, content: str = "content") -> DataFrame:
         value("postal_code").alias("postal_code"),
         parse_amount(value("sales")).alias("sales"),
         F.col("dt"),
+        *keep,
     )
 
 
