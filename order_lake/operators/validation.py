@@ -174,12 +174,19 @@ def validation_markers(landed: DataFrame, zone: paths.LandingZone = paths.LANDIN
 
 
 def current_status(history: DataFrame) -> DataFrame:
-    """Latest recorded status per folder; ties on checked_at prefer ok = false."""
+    """Latest recorded status per folder; ties on checked_at prefer ok = false.
+    ``dt`` is the date the prefix names."""
     latest = F.max_by(
-        F.struct("dt", "ok", "message", "checked_at"),
+        F.struct("ok", "message", "checked_at"),
         F.struct(F.col("checked_at"), (~F.col("ok")).alias("failed")),
     )
-    return history.groupBy("partition_prefix").agg(latest.alias("_s")).select("partition_prefix", "_s.*")
+    return history.groupBy("partition_prefix").agg(latest.alias("_s")).select(
+        "partition_prefix",
+        paths.folder_date(F.col("partition_prefix")).alias("dt"),
+        "_s.ok",
+        "_s.message",
+        "_s.checked_at",
+    )
 
 
 def upsert_partition_status(

@@ -106,11 +106,18 @@ def slice_master_to_drops(
 def record_status(spark: SparkSession, verdicts: DataFrame, status_root: str) -> DataFrame:
     """Merge folder verdicts into the status table kept at ``status_root``.
 
-    The table holds one current row per folder, partitioned by folder date;
-    the days whose folders were judged are rewritten with history merged in.
-    Rerunning with the same verdicts leaves the same table.
+    The table holds one current row per folder, partitioned by the folder
+    date its prefix names; the days whose folders were judged are rewritten
+    with history merged in. Rerunning with the same verdicts leaves the same
+    table.
     """
-    fresh = verdicts.select("partition_prefix", "dt", "ok", "message", "checked_at")
+    fresh = verdicts.select(
+        "partition_prefix",
+        paths.folder_date(F.col("partition_prefix")).alias("dt"),
+        "ok",
+        "message",
+        "checked_at",
+    )
     if storage.exists(spark, status_root):
         history = spark.read.schema(STATUS_SCHEMA).parquet(status_root)
     else:
