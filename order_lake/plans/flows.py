@@ -21,10 +21,15 @@ from pyspark.sql import functions as F
 from order_lake.functions import paths
 from order_lake.functions.dates import format_iso, parse_date
 from order_lake.operators import curation, loading, validation
-from order_lake.schema import EXTRACT_COLUMNS, FACT_COLUMNS, FACT_SCHEMA, STATUS_SCHEMA
+from order_lake.schema import EXTRACT_COLUMNS, FACT_COLUMNS, FACT_SCHEMA
 from order_lake.sources import sinks, storage, tables
 
 
+STATUS_TABLE_SCHEMA = (
+    "partition_prefix string, dt date, ok boolean, message string, checked_at timestamp, month date"
+)
+
+
 class EmptyLoadError(RuntimeError):
     """A day was loaded but the fact holds no rows for it."""
 
@@ -106,10 +111,11 @@ def slice_master_to_drops(
 def record_status(spark: SparkSession, verdicts: DataFrame, status_root: str) -> DataFrame:
     """Merge folder verdicts into the status table kept at ``status_root``.
 
-    The table holds one current row per folder, partitioned by the folder
-    date its prefix names; the days whose folders were judged are rewritten
-    with history merged in. Rerunning with the same verdicts leaves the same
-    table.
+    The table holds one current row per folder and is partitioned by the
+    month of the date the folder's prefix names (``month``, NULL for folders
+    without a real date). Only the months holding judged folders are read,
+    merged and rewritten, in place; rerunning with the same verdicts leaves
+    the same table.
     """
     fresh = verdicts.select(
         "partition_prefix",
@@ -117,19 +123,25 @@ def record_status(spark: SparkSession, verdicts: DataFrame, status_root: str) ->
         "ok",
         "message",
         "checked_at",
-    )
+    ).withColumn("month", F.trunc("dt", "month"))
     if storage.exists(spark, status_root):
-        history = spark.read.schema(STATUS_SCHEMA).parquet(status_root)
+        history = spark.read.schema(STATUS_TABLE_SCHEMA).parquet(status_root)
     else:
-        history = spark.createDataFrame([], STATUS_SCHEMA)
-    days = fresh.select("dt").distinct()
+        history = spark.createDataFrame([], STATUS_TABLE_SCHEMA)
+    months = fresh.select("month").distinct()
     kept = (
-        history.join(days, history["dt"].eqNullSafe(days["dt"]), "left_semi")
+        history.join(months, history["month"].eqNullSafe(months["month"]), "left_semi")
         .join(fresh.select("partition_prefix"), "partition_prefix", "left_anti")
     )
     merged = fresh.unionByName(kept.select(*fresh.columns)).checkpoint(eager=True)
-    sinks.write_day_partitions(merged, status_root, "parquet")
-    return spark.read.schema(STATUS_SCHEMA).parquet(status_root)
+    (
+        merged.repartition(sinks.writer_tasks(merged), "month")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month")
+        .parquet(status_root)
+    )
+    return spark.read.schema(STATUS_TABLE_SCHEMA).parquet(status_root).drop("month")
 
 
 # Curation and load ------------------------------------------------------------

@@ -14,6 +14,12 @@ from order_lake.functions.paths import drop_key_for
 from order_lake.schema import DROP_HEADER, EXTRACT_COLUMNS, FACT_COLUMNS, FACT_SCHEMA
 
 
+def writer_tasks(df: DataFrame) -> int:
+    """Tasks to write a day-partitioned table with: the session's shuffle width."""
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def write_day_partitions(
     df: DataFrame, root: str, fmt: str = "parquet", files_per_day: int = 1, **options: str
 ) -> None:
@@ -21,12 +27,15 @@ def write_day_partitions(
 
     ``files_per_day=1`` sends each day to one task, so each day folder holds
     one file. Larger values spread a big day over that many files via a salt.
+    The shuffle gets an explicit partition count so adaptive execution keeps
+    the days spread over tasks instead of coalescing a small write into one.
     """
+    n = writer_tasks(df)
     if files_per_day <= 1:
-        laid_out = df.repartition("dt")
+        laid_out = df.repartition(n, "dt")
     else:
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_day))
-        laid_out = df.repartition("dt", salt)
+        laid_out = df.repartition(n, "dt", salt)
     writer = (
         laid_out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -55,7 +64,8 @@ def write_fact_replace(curated: DataFrame, fact_root: str) -> None:
 
 def write_fact_append(rows: DataFrame, fact_root: str) -> None:
     """Append rows to the fact, days loaded before included."""
-    rows.select(*FACT_COLUMNS).repartition("dt").write.mode("append").partitionBy("dt").parquet(fact_root)
+    laid_out = rows.select(*FACT_COLUMNS).repartition(writer_tasks(rows), "dt")
+    laid_out.write.mode("append").partitionBy("dt").parquet(fact_root)
 
 
 CSV_WRITE_OPTIONS = {
@@ -120,7 +130,7 @@ def write_markers(markers: DataFrame, marker_root: str) -> None:
     marker per folder: a rerun replaces the folder's earlier marker."""
     (
         markers.select("partition_prefix", "marker", "payload", "dt")
-        .repartition("dt")
+        .repartition(writer_tasks(markers), "dt")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dt")

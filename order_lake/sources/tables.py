@@ -32,9 +32,23 @@ def read_extract(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "order_extract").select(*EXTRACT_COLUMNS)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parsing object bytes is the heaviest per-row work in the engine; a small
+    table stored as one row group would otherwise be parsed by a single task.
+    Large inputs already have at least that many splits and are left as they
+    are, so they never pay for an extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """Landed object versions: path, modification_time, length, content."""
-    return read_table(spark, root, "drop_files").select("path", "modification_time", "length", "content")
+    return spread(
+        read_table(spark, root, "drop_files").select("path", "modification_time", "length", "content")
+    )
 
 
 def read_status(spark: SparkSession, root: str) -> DataFrame:

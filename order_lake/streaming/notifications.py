@@ -1,12 +1,12 @@
 """Streaming handling of storage notifications.
 
-Each micro-batch is merged into a message table partitioned by the UTC day
-of ``event_time`` (repeated deliveries share it): only the days the batch
+Each micro-batch is merged into a message table partitioned by the UTC month
+of ``event_time`` (repeated deliveries share it): only the months the batch
 touches are read, merged and rewritten, which bounds the de-duplication state
 a batch works on. The merge keeps each message's earliest delivery and the
 batch it was first seen in, so a replayed batch rebuilds the same partitions
 and finds the same new messages. From the merged days the batch also rewrites
-the hourly counts of those days, so late messages are counted however late
+the hourly counts of those months, so late messages are counted however late
 they arrive, and it validates the drops named by messages seen for the first
 time, writing one verdict row per (message, key) and the current marker of
 each folder.
@@ -22,12 +22,12 @@ from order_lake.functions import paths
 from order_lake.functions.dates import utc_date
 from order_lake.operators import events, validation
 from order_lake.schema import ARRIVAL_SCHEMA
-from order_lake.sources import storage
+from order_lake.sources import sinks, storage
 
 MESSAGE_SCHEMA = (
     "event_id string, event_time timestamp, received_at timestamp, Records "
     + ARRIVAL_SCHEMA["Records"].dataType.simpleString()
-    + ", first_batch bigint, day date"
+    + ", first_batch bigint, month date"
 )
 
 
@@ -44,32 +44,38 @@ def events_stream(
     return reader.load(source)
 
 
-def _write_days(df: DataFrame, root: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(root)
+def _write_months(df: DataFrame, root: str) -> None:
+    (
+        df.repartition(sinks.writer_tasks(df), "month")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month")
+        .parquet(root)
+    )
 
 
 def _merge_messages(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> DataFrame:
-    """Merge a batch into the message table; returns the merged rows of the touched days."""
+    """Merge a batch into the message table; returns the merged rows of the touched months."""
     fresh = events.first_deliveries(batch).withColumn("first_batch", F.lit(batch_id).cast("long"))
-    fresh = fresh.withColumn("day", utc_date(F.col("event_time"))).checkpoint(eager=True)
-    days = fresh.select("day").distinct()
+    fresh = fresh.withColumn("month", F.trunc(utc_date(F.col("event_time")), "month")).checkpoint(eager=True)
+    months = fresh.select("month").distinct()
     if storage.exists(spark, root):
-        existing = spark.read.schema(MESSAGE_SCHEMA).parquet(root).join(days, "day", "left_semi")
+        existing = spark.read.schema(MESSAGE_SCHEMA).parquet(root).join(months, "month", "left_semi")
         combined = existing.unionByName(fresh)
     else:
         combined = fresh
     earliest = F.min_by(F.struct("event_time", "Records"), "received_at")
     merged = (
-        combined.groupBy("event_id", "day")
+        combined.groupBy("event_id", "month")
         .agg(
             earliest.alias("_m"),
             F.min("received_at").alias("received_at"),
             F.min("first_batch").alias("first_batch"),
         )
-        .select("event_id", "_m.event_time", "received_at", "_m.Records", "first_batch", "day")
+        .select("event_id", "_m.event_time", "received_at", "_m.Records", "first_batch", "month")
         .checkpoint(eager=True)
     )
-    _write_days(merged, root)
+    _write_months(merged, root)
     return merged
 
 
@@ -84,9 +90,9 @@ def _notification_batch(spark: SparkSession, landed: DataFrame | None, sink: str
                 F.sum("records").cast("long").alias("records"),
                 F.sum("created").cast("long").alias("created"),
             )
-            .withColumn("day", utc_date(F.col("window_start")))
+            .withColumn("month", F.trunc(utc_date(F.col("window_start")), "month"))
         )
-        _write_days(hourly, f"{sink}/hourly")
+        _write_months(hourly, f"{sink}/hourly")
         if landed is None:
             return
         new = merged.where(F.col("first_batch") == batch_id)
