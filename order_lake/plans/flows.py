@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from order_lake.functions import paths
 from order_lake.functions.dates import format_iso, parse_date
 from order_lake.operators import curation, loading, validation
-from order_lake.schema import EXTRACT_COLUMNS, FACT_COLUMNS, FACT_SCHEMA
+from order_lake.schema import EXTRACT_COLUMNS, FACT_COLUMNS
 from order_lake.sources import sinks, storage, tables
 
 
@@ -170,12 +170,14 @@ def seed_fact(spark: SparkSession, fact: DataFrame, fact_root: str) -> DataFrame
 
 def load_replace(spark: SparkSession, curated: DataFrame, fact_root: str) -> DataFrame:
     """Replace the fact's days held by ``curated``; other days stay untouched."""
+    sinks.ensure_fact_table(spark, fact_root)
     sinks.write_fact_replace(loading.align_by_name(curated), fact_root)
     return sinks.read_day_partitions(spark, fact_root)
 
 
 def load_append(spark: SparkSession, curated: DataFrame, fact_root: str) -> DataFrame:
     """Append ``curated`` to the fact; a conversion error aborts before writing."""
+    sinks.ensure_fact_table(spark, fact_root)
     sinks.write_fact_append(loading.align_by_name(curated), fact_root)
     return sinks.read_day_partitions(spark, fact_root)
 
@@ -248,11 +250,7 @@ def master_to_fact(
     if fact is not None:
         seed_fact(spark, fact, layout.fact)
     if slices.isEmpty():
-        current = (
-            sinks.read_day_partitions(spark, layout.fact)
-            if storage.exists(spark, layout.fact)
-            else spark.createDataFrame([], FACT_SCHEMA)
-        )
+        current = sinks.ensure_fact_table(spark, layout.fact)
         return slices.select("dt", F.lit("skipped").alias("status"), F.lit(0).cast("long").alias("rows_loaded")), current
     zone = paths.LandingZone(root=storage.qualified(spark, layout.landing) + "/", key_pattern=paths.SLICE_KEY)
     landed = tables.read_landed_dir(spark, layout.raw, glob="*.csv")
