@@ -83,10 +83,13 @@ def ready_drop_keys(
     start: _dt.date | None = None,
     end: _dt.date | None = None,
     zone: paths.LandingZone = paths.LANDING,
+    drops: DataFrame | None = None,
 ) -> DataFrame:
     """(path, modification_time, dt) of the current drops of ready folders
-    whose date lies in [start, end]."""
-    drops = validation.latest_drops(landed, zone)
+    whose date lies in [start, end]. ``drops`` may pass judged current drops
+    (``validation.latest_drops``) already computed for the same objects."""
+    if drops is None:
+        drops = validation.latest_drops(landed, zone)
     ready = validation.folder_verdicts(drops).where("ready").select(F.col("partition_prefix").alias("folder"))
     keys = drops.join(ready, "folder", "left_semi").select("path", "modification_time", "dt")
     if start is not None:
@@ -101,9 +104,10 @@ def curated_rows(
     start: _dt.date | None = None,
     end: _dt.date | None = None,
     zone: paths.LandingZone = paths.LANDING,
+    drops: DataFrame | None = None,
 ) -> DataFrame:
     """Typed rows of every ready drop with folder date in [start, end]."""
-    keys = bounded_broadcast(ready_drop_keys(landed, start, end, zone), BROADCAST_KEY_ROWS)
+    keys = bounded_broadcast(ready_drop_keys(landed, start, end, zone, drops), BROADCAST_KEY_ROWS)
     chosen = landed.select("path", "modification_time", "content").join(keys, ["path", "modification_time"])
     return rows_from_drops(chosen).select(*FACT_COLUMNS)
 

@@ -154,18 +154,19 @@ def curate(
     end: _dt.date,
     zone: paths.LandingZone = paths.LANDING,
     files_per_day: int = 1,
+    drops: DataFrame | None = None,
 ) -> DataFrame:
     """Curate ready drops with dates in [start, end] into ``curated_root``
-    (one Parquet folder per day, only those days replaced) and read them back."""
-    rows = curation.curated_rows(landed, start, end, zone)
+    (one Parquet folder per day, only those days replaced) and read them back.
+    ``drops`` may pass the judged current drops when they are already known."""
+    rows = curation.curated_rows(landed, start, end, zone, drops)
     sinks.write_curated(rows, curated_root, files_per_day)
     return sinks.read_day_partitions(spark, curated_root)
 
 
-def seed_fact(spark: SparkSession, fact: DataFrame, fact_root: str) -> DataFrame:
+def seed_fact(spark: SparkSession, fact: DataFrame, fact_root: str) -> None:
     """Lay an existing fact out as a ``dt``-partitioned table at ``fact_root``."""
     sinks.write_fact_replace(fact.select(*FACT_COLUMNS), fact_root)
-    return sinks.read_day_partitions(spark, fact_root)
 
 
 def load_replace(spark: SparkSession, curated: DataFrame, fact_root: str) -> DataFrame:
@@ -211,10 +212,10 @@ def backfill_range(
     drops carry it but none is ready, else 'skipped'. rows_loaded counts the
     fact's rows for the date afterwards (earlier rows stay on days not loaded).
     """
-    drops = validation.latest_drops(landed, zone)
+    drops = validation.latest_drops(landed, zone).checkpoint(eager=True)
     verdicts = validation.folder_verdicts(drops).checkpoint(eager=True)
     record_status(spark, verdicts, layout.status)
-    curated = curate(spark, landed, layout.curated, start, end, zone)
+    curated = curate(spark, landed, layout.curated, start, end, zone, drops=drops)
     seed_fact(spark, fact, layout.fact)
     after = load_replace(spark, curated, layout.fact)
     loaded_days = curated.select("dt").distinct()
@@ -254,10 +255,10 @@ def master_to_fact(
         return slices.select("dt", F.lit("skipped").alias("status"), F.lit(0).cast("long").alias("rows_loaded")), current
     zone = paths.LandingZone(root=storage.qualified(spark, layout.landing) + "/", key_pattern=paths.SLICE_KEY)
     landed = tables.read_landed_dir(spark, layout.raw, glob="*.csv")
-    drops = validation.latest_drops(landed, zone)
+    drops = validation.latest_drops(landed, zone).checkpoint(eager=True)
     verdicts = validation.folder_verdicts(drops).checkpoint(eager=True)
     record_status(spark, verdicts, layout.status)
-    curated = curate(spark, landed, layout.curated, start, end, zone)
+    curated = curate(spark, landed, layout.curated, start, end, zone, drops=drops)
     after = load_replace(spark, curated, layout.fact)
     loaded_days = curated.select("dt").distinct()
     check_loaded(after, loaded_days)

@@ -113,20 +113,16 @@ def name_daily_drops(spark: SparkSession, raw_root: str, stem: str = "orders") -
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(raw_root)
+    Path = jvm.org.apache.hadoop.fs.Path
+    root = Path(raw_root)
     fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return
-    for status in fs.listStatus(root):
-        day_dir = status.getPath()
-        name = day_dir.getName()
-        if not (status.isDirectory() and name.startswith("dt=")):
-            continue
-        ymd = name[3:].replace("-", "")
-        target = jvm.org.apache.hadoop.fs.Path(day_dir, f"{stem}_{ymd}.csv")
-        parts = [s.getPath() for s in fs.listStatus(day_dir) if s.getPath().getName().startswith("part-")]
-        if parts and not fs.exists(target):
-            fs.rename(parts[0], target)
+    parts = fs.globStatus(Path(root, "dt=*/part-*")) or []
+    for status in parts:
+        part = status.getPath()
+        day_dir = part.getParent()
+        target = Path(day_dir, f"{stem}_{day_dir.getName()[3:].replace('-', '')}.csv")
+        if not fs.exists(target):
+            fs.rename(part, target)
 
 
 def drop_keys(day_rows: DataFrame, prefix: str = "raw", stem: str = "orders") -> DataFrame:
