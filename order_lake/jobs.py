@@ -468,3 +468,9 @@ def arrival_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
 def handle_arrival_events(spark: SparkSession, root: str) -> DataFrame:
     """Verdicts for the drops named by streamed notifications."""
     return notification_streams.read_verdicts(spark, _notification_run(spark, root, "handle_arrival_events", True))
+
+
+def notification_markers(spark: SparkSession, root: str) -> DataFrame:
+    """Current marker per raw folder as the notification stream leaves it:
+    the verdict of the latest message that judged one of the folder's drops."""
+    return notification_streams.read_markers(spark, _notification_run(spark, root, "notification_markers", True))

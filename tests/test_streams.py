@@ -157,3 +157,21 @@ def test_stream_rows_equal_batch_rows_for_single_drop_folders(spark):
     streamed = [r for r in rows_of(jobs.stream_curate_drops(spark, root)) if r[10] in ready_days]
     assert_same_rows(streamed, batch, tol=1e-9)
     assert _dt.date(2015, 1, 4) in ready_days
+
+
+def test_notification_markers_follow_the_latest_judging_message(spark):
+    root = tables_dir("sf0.01")
+    handled = expected_handled(root)
+    ev = _events_pd(root).sort_values("received_at").drop_duplicates("event_id", keep="first")
+    times = dict(zip(ev.event_id, ev.event_time))
+    latest = {}
+    for event_id, key, _, ok, message, _ in handled:
+        folder = key.rsplit("/", 1)[0]
+        t = times[event_id]
+        if folder not in latest or t > latest[folder][0]:
+            latest[folder] = (t, ok, message)
+    want = [
+        (f, f + ("/_ok.json" if ok else "/_fail.json"), ref.marker_payload(ok, msg))
+        for f, (_, ok, msg) in latest.items()
+    ]
+    assert_same_rows(rows_of(jobs.notification_markers(spark, root)), want)
