@@ -1,9 +1,8 @@
 """Multi-stage flows: slice, validate, curate, load and check.
 
-The daily schedule of the original design ran one process per day; here
-each stage is one Spark pass over all the days it covers, so a backfill of
+Each stage is one Spark pass over all the days it covers, so a backfill of
 four years is one slicing write, one validation pass, one curation write and
-one load instead of 1,461 runs. Running a single day is the same flow over a
+one load rather than 1,461 separate daily runs. Running a single day is the same flow over a
 one-day range.
 
 Every flow writes into a run folder it is given (see

@@ -1,4 +1,4 @@
-"""Brute-force reference for drop validation and curation.
+"""Brute-force oracle for drop validation and curation.
 
 Reads the landed objects with pandas and judges every version with Python's
 ``csv`` module, one file at a time, so the Spark results can be checked

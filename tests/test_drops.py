@@ -1,4 +1,4 @@
-"""Drop validation, gating, curation and loading against the brute-force reference."""
+"""Drop validation, gating, curation and loading against the brute-force oracle."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pytest
 
 from order_lake import jobs
 
-from . import drop_reference as ref
+from . import drop_oracle as ref
 from .compare import assert_same_rows, rows_of
 from .conftest import tables_dir
 

@@ -16,7 +16,7 @@ from order_lake.plans import flows
 from order_lake.schema import DROP_HEADER, EXTRACT_COLUMNS
 from order_lake.sources import sinks, storage, tables
 
-from . import drop_reference as ref
+from . import drop_oracle as ref
 from .compare import assert_same_rows, rows_of
 from .conftest import tables_dir
 

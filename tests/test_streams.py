@@ -20,7 +20,7 @@ from order_lake.operators import curation, events, validation
 from order_lake.streaming import drops as drop_streams
 from order_lake.streaming import notifications
 
-from . import drop_reference as ref
+from . import drop_oracle as ref
 from .compare import assert_same_rows, rows_of
 from .conftest import tables_dir
 
