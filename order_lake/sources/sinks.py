@@ -70,15 +70,42 @@ def ensure_fact_table(spark: SparkSession, fact_root: str, replace: bool = False
     return read_day_partitions(spark, fact_root)
 
 
+# Rows per fact file a day is split into (about 100-200 MB of Parquet).
+FACT_ROWS_PER_FILE = 5_000_000
+
+
+def balanced_by_day(df: DataFrame, rows_per_file: int = FACT_ROWS_PER_FILE) -> DataFrame:
+    """Rows laid out for a ``dt``-partitioned fact write of any size.
+
+    One aggregate (rows and distinct days; it reads only ``dt``) sets how many
+    files each day gets, then rows are hash-spread on (day, slice) over the
+    writer width. A small load keeps one file per day with the days written in
+    parallel; a large day is split over many tasks instead of one.
+    """
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("dt").alias("days")).first()
+    days = max(1, stats["days"] or 0)
+    per_day = max(1, -(-int(stats["n"] or 0) // (days * rows_per_file)))
+    cols = df.select(*FACT_COLUMNS)
+    if per_day == 1:
+        return cols.repartition(writer_tasks(df), "dt")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in FACT_COLUMNS]), F.lit(per_day))
+    return cols.repartition(max(writer_tasks(df), min(days * per_day, 1 << 16)), "dt", salt)
+
+
 def write_fact_replace(curated: DataFrame, fact_root: str) -> None:
     """Replace whole ``dt`` partitions of the fact with the given rows."""
-    write_day_partitions(curated.select(*FACT_COLUMNS), fact_root, "parquet")
+    (
+        balanced_by_day(curated)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("dt")
+        .parquet(fact_root)
+    )
 
 
 def write_fact_append(rows: DataFrame, fact_root: str) -> None:
     """Append rows to the fact, days loaded before included."""
-    laid_out = rows.select(*FACT_COLUMNS).repartition(writer_tasks(rows), "dt")
-    laid_out.write.mode("append").partitionBy("dt").parquet(fact_root)
+    balanced_by_day(rows).write.mode("append").partitionBy("dt").parquet(fact_root)
 
 
 CSV_WRITE_OPTIONS = {
