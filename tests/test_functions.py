@@ -14,6 +14,7 @@ from order_lake.functions import csvtext, paths
 from order_lake.functions.amounts import parse_amount, round2
 from order_lake.functions.dates import date_key, key_to_date, parse_date, utc_date, utc_hour
 
+# Generated CSV text: fragments chosen to hit quotes, separators and line breaks.
 PIECES = st.sampled_from(["a", "b", " ", ",", '"', '""', "\n", "\r\n", "é", "x,y", '"q"'])
 
 
@@ -47,6 +48,7 @@ def test_split_matches_python_csv(spark, texts):
 
 
 def test_long_quoted_field_does_not_overflow(spark):
+    # A made-up 240,000-character quoted field.
     big = '"' + ("word, " * 40_000) + '"'
     text = "h1,h2\n" + big + ",tail\n"
     row = spark.createDataFrame([(text,)], "t string").select(

@@ -164,3 +164,19 @@ def test_backfill_equals_its_daily_runs(spark):
         d += _dt.timedelta(days=1)
     assert report == day_reports
     assert_same_rows(rows_of(current), whole_fact, tol=1e-9)
+
+
+def test_status_merge_is_idempotent_and_keeps_other_folders(spark):
+    from order_lake.operators import validation
+
+    root = tables_dir("sf0.01")
+    layout = flows.RunLayout(storage.new_run_dir(spark, "test_status"))
+    history = validation.current_status(tables.read_status(spark, root))
+    seeded = rows_of(flows.record_status(spark, history, layout.status))
+    verdicts = validation.folder_verdicts(validation.latest_drops(tables.read_landed(spark, root)))
+    once = rows_of(flows.record_status(spark, verdicts, layout.status))
+    twice = rows_of(flows.record_status(spark, verdicts, layout.status))
+    assert_same_rows(twice, once)
+    judged = {r.partition_prefix for r in verdicts.collect()}
+    assert_same_rows([r for r in once if r[0] not in judged], [r for r in seeded if r[0] not in judged])
+    assert len({r[0] for r in once}) == len(once)
