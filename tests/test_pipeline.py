@@ -10,6 +10,7 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from order_lake import jobs
 from order_lake.plans import flows
@@ -180,3 +181,19 @@ def test_status_merge_is_idempotent_and_keeps_other_folders(spark):
     judged = {r.partition_prefix for r in verdicts.collect()}
     assert_same_rows([r for r in once if r[0] not in judged], [r for r in seeded if r[0] not in judged])
     assert len({r[0] for r in once}) == len(once)
+
+
+def test_master_csv_round_trip_keeps_text(spark):
+    root = tables_dir("odd")
+    extract = tables.read_extract(spark, root)
+    folder = storage.new_run_dir(spark, "test_master_csv")
+    named = extract.select(*[F.col(c).alias(h) for c, h in zip(EXTRACT_COLUMNS, DROP_HEADER)])
+    writer = named.coalesce(1).write.mode("overwrite")
+    for k, v in sinks.CSV_WRITE_OPTIONS.items():
+        writer = writer.option(k, v)
+    writer.csv(folder)
+    back = tables.read_master_csv(spark, folder)
+    assert back.columns == EXTRACT_COLUMNS
+    # Empty text and NULL are both written as an empty field and read as NULL.
+    want = extract.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in EXTRACT_COLUMNS])
+    assert_same_rows(rows_of(back), rows_of(want))
