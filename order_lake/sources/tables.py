@@ -8,10 +8,12 @@ tables so every operator accepts either.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from order_lake.schema import DROP_HEADER, EXTRACT_COLUMNS, FACT_COLUMNS
+from order_lake.schema import DROP_HEADER, EXTRACT_COLUMNS, FACT_COLUMNS, LANDED_SCHEMA
 
 
 def table_path(root: str, name: str) -> str:
@@ -83,8 +85,11 @@ def read_master_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
 def read_landed_dir(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Landed objects straight from storage, one row per file.
 
-    Unreadable files are skipped rather than failing the listing; a file
-    that vanishes between listing and reading is skipped too.
+    Unreadable files are skipped by the scan rather than failing it. The
+    scan gives no row for a zero-byte file, so the files the source's index
+    lists but the scan did not return are added back: with empty content when
+    their size is zero, else with NULL content, which validation reports as a
+    read error. Only those anomalies are looked up one by one.
     """
     reader = (
         spark.read.format("binaryFile")
@@ -94,6 +99,35 @@ def read_landed_dir(spark: SparkSession, path: str, glob: str | None = None) ->
     )
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.load(path).select(
+    raw = reader.load(path)
+    scanned = raw.select(
         "path", F.col("modificationTime").alias("modification_time"), "length", "content"
     )
+    # The file index already holds the listing on the driver; only files the
+    # scan did not return come back from the anti-join.
+    listed = [(_normalise_uri(p),) for p in raw.inputFiles()]
+    if not listed:
+        return scanned
+    index = spark.createDataFrame(listed, "path string")
+    missing = [r["path"] for r in index.join(scanned.select("path"), "path", "left_anti").collect()]
+    if not missing:
+        return scanned
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    extra = []
+    for p in missing:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hp.getFileSystem(conf)
+        if not fs.exists(hp):
+            continue
+        st = fs.getFileStatus(hp)
+        size = int(st.getLen())
+        when = _dt.datetime.fromtimestamp(st.getModificationTime() / 1000, tz=_dt.timezone.utc)
+        extra.append((p, when, size, bytearray() if size == 0 else None))
+    added = spark.createDataFrame(extra, LANDED_SCHEMA)
+    return scanned.unionByName(added)
+
+
+def _normalise_uri(p: str) -> str:
+    """``file:///x`` as the scan's ``path`` column writes it (``file:/x``)."""
+    return "file:/" + p[len("file:///"):] if p.startswith("file:///") else p
