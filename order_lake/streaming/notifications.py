@@ -1,12 +1,12 @@
 """Streaming handling of storage notifications.
 
-Each micro-batch is merged into a message table partitioned by the UTC month
-of ``event_time`` (repeated deliveries share it): only the months the batch
-touches are read, merged and rewritten, which bounds the de-duplication state
+Each micro-batch is merged into a message table partitioned by the UTC day
+or month (``unit``) of ``event_time`` (repeated deliveries share it): only
+the partitions the batch touches are read, merged and rewritten, which bounds the de-duplication state
 a batch works on. The merge keeps each message's earliest delivery and the
 batch it was first seen in, so a replayed batch rebuilds the same partitions
 and finds the same new messages. From the merged days the batch also rewrites
-the hourly counts of those months, so late messages are counted however late
+the hourly counts of those partitions, so late messages are counted however late
 they arrive, and it validates the drops named by messages seen for the first
 time, writing one verdict row per (message, key) and the current marker of
 each folder.
@@ -27,9 +27,13 @@ from order_lake.sources import sinks, storage
 MESSAGE_SCHEMA = (
     "event_id string, event_time timestamp, received_at timestamp, Records "
     + ARRIVAL_SCHEMA["Records"].dataType.simpleString()
-    + ", first_batch bigint, month date"
+    + ", first_batch bigint, part date"
 )
 
+# Partition unit of the message and hourly tables: a micro-batch rewrites the
+# partitions it touches, so a finer unit keeps that work small at high volume.
+UNITS = ("day", "month")
+
 
 def events_stream(
     spark: SparkSession, source: str, glob: str | None = None, max_files_per_trigger: int | None = None
@@ -44,44 +48,51 @@ def events_stream(
     return reader.load(source)
 
 
-def _write_months(df: DataFrame, root: str) -> None:
+def _part(ts, unit: str):
+    day = utc_date(ts)
+    return day if unit == "day" else F.trunc(day, "month")
+
+
+def _write_parts(df: DataFrame, root: str) -> None:
     (
-        df.repartition(sinks.writer_tasks(df), "month")
+        df.repartition(sinks.writer_tasks(df), "part")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
+        .partitionBy("part")
         .parquet(root)
     )
 
 
-def _merge_messages(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> DataFrame:
-    """Merge a batch into the message table; returns the merged rows of the touched months."""
+def _merge_messages(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, unit: str) -> DataFrame:
+    """Merge a batch into the message table; returns the merged rows of the touched partitions."""
     fresh = events.first_deliveries(batch).withColumn("first_batch", F.lit(batch_id).cast("long"))
-    fresh = fresh.withColumn("month", F.trunc(utc_date(F.col("event_time")), "month")).checkpoint(eager=True)
-    months = fresh.select("month").distinct()
+    fresh = fresh.withColumn("part", _part(F.col("event_time"), unit)).checkpoint(eager=True)
+    parts = fresh.select("part").distinct()
     if storage.exists(spark, root):
-        existing = spark.read.schema(MESSAGE_SCHEMA).parquet(root).join(months, "month", "left_semi")
+        existing = spark.read.schema(MESSAGE_SCHEMA).parquet(root).join(parts, "part", "left_semi")
         combined = existing.unionByName(fresh)
     else:
         combined = fresh
     earliest = F.min_by(F.struct("event_time", "Records"), "received_at")
     merged = (
-        combined.groupBy("event_id", "month")
+        combined.groupBy("event_id", "part")
         .agg(
             earliest.alias("_m"),
             F.min("received_at").alias("received_at"),
             F.min("first_batch").alias("first_batch"),
         )
-        .select("event_id", "_m.event_time", "received_at", "_m.Records", "first_batch", "month")
+        .select("event_id", "_m.event_time", "received_at", "_m.Records", "first_batch", "part")
         .checkpoint(eager=True)
     )
-    _write_months(merged, root)
+    _write_parts(merged, root)
     return merged
 
 
-def _notification_batch(spark: SparkSession, landed: DataFrame | None, sink: str, zone: paths.LandingZone):
+def _notification_batch(
+    spark: SparkSession, landed: DataFrame | None, sink: str, zone: paths.LandingZone, unit: str
+):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merged = _merge_messages(spark, batch, batch_id, f"{sink}/messages")
+        merged = _merge_messages(spark, batch, batch_id, f"{sink}/messages", unit)
         hourly = (
             events.message_counts(merged)
             .groupBy("window_start")
@@ -90,9 +101,9 @@ def _notification_batch(spark: SparkSession, landed: DataFrame | None, sink: str
                 F.sum("records").cast("long").alias("records"),
                 F.sum("created").cast("long").alias("created"),
             )
-            .withColumn("month", F.trunc(utc_date(F.col("window_start")), "month"))
+            .withColumn("part", _part(F.col("window_start"), unit))
         )
-        _write_months(hourly, f"{sink}/hourly")
+        _write_parts(hourly, f"{sink}/hourly")
         if landed is None:
             return
         new = merged.where(F.col("first_batch") == batch_id)
@@ -119,11 +130,15 @@ def stream_notifications(
     checkpoint: str,
     landed: DataFrame | None = None,
     zone: paths.LandingZone = paths.LANDING,
+    unit: str = "day",
 ) -> StreamingQuery:
     """Run the notification pipeline over ``stream``; with ``landed`` it also
-    validates the announced drops."""
+    validates the announced drops. ``unit`` ('day' or 'month') partitions the
+    message and hourly tables."""
+    if unit not in UNITS:
+        raise ValueError(f"unit must be one of {UNITS}")
     return (
-        stream.writeStream.foreachBatch(_notification_batch(spark, landed, sink, zone))
+        stream.writeStream.foreachBatch(_notification_batch(spark, landed, sink, zone, unit))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
