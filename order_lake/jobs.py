@@ -385,7 +385,9 @@ def reconcile_drops_to_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def slice_master_to_drops(spark: SparkSession, root: str) -> DataFrame:
     layout = _layout(spark, "slice_master_to_drops")
-    return flows.slice_master_to_drops(spark, _extract(spark, root), layout.raw, RUN_START, RUN_END)
+    return flows.slice_master_to_drops(
+        spark, _extract(spark, root), layout.raw, RUN_START, RUN_END, layout.quarantine
+    )
 
 
 def master_to_fact_backfill(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from order_lake.functions import paths
 from order_lake.functions.dates import format_iso, parse_date
 from order_lake.operators import curation, loading, validation
+from order_lake.operators import extract as extract_reports
 from order_lake.schema import EXTRACT_COLUMNS, FACT_COLUMNS
 from order_lake.sources import sinks, storage, tables
 
@@ -55,6 +56,10 @@ class RunLayout:
     def markers(self) -> str:
         return f"{self.base}/markers"
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.base}/quarantine"
+
     @property
     def curated(self) -> str:
         return f"{self.base}/curated/fact_order_line"
@@ -91,14 +96,22 @@ def day_rows(extract: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
 
 
 def slice_master_to_drops(
-    spark: SparkSession, extract: DataFrame, raw_root: str, start: _dt.date, end: _dt.date
+    spark: SparkSession,
+    extract: DataFrame,
+    raw_root: str,
+    start: _dt.date,
+    end: _dt.date,
+    quarantine_root: str | None = None,
 ) -> DataFrame:
     """Write one CSV drop per run date with lines and report (dt, key, rows_written).
 
     Days without lines write nothing and are skipped. Lines whose order date
-    is unreadable belong to no day; ``extract.quarantine_bad_order_dates``
-    exposes them.
+    is missing or unreadable belong to no day; with ``quarantine_root`` they
+    are written there as Parquet (row_id, order_id, order_date, reason).
     """
+    if quarantine_root is not None:
+        quarantined = extract_reports.quarantine_bad_order_dates(extract)
+        quarantined.write.mode("overwrite").parquet(quarantine_root)
     rows = day_rows(extract, start, end).checkpoint(eager=True)
     sinks.write_daily_drops(rows, raw_root)
     sinks.name_daily_drops(spark, raw_root)
@@ -246,7 +259,9 @@ def master_to_fact(
 
     Returns (per-day report, fact after the load).
     """
-    slices = slice_master_to_drops(spark, extract, layout.raw, start, end).checkpoint(eager=True)
+    slices = slice_master_to_drops(spark, extract, layout.raw, start, end, layout.quarantine).checkpoint(
+        eager=True
+    )
     if fact is not None:
         seed_fact(spark, fact, layout.fact)
     if slices.isEmpty():

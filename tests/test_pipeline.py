@@ -65,7 +65,11 @@ def expected_fact_from_extract(root, start=RUN_START, end=RUN_END):
 def test_slice_master_to_drops(spark, scale):
     root = tables_dir(scale)
     layout = flows.RunLayout(storage.new_run_dir(spark, "test_slice"))
-    got = rows_of(flows.slice_master_to_drops(spark, tables.read_extract(spark, root), layout.raw, RUN_START, RUN_END))
+    extract = tables.read_extract(spark, root)
+    got = rows_of(flows.slice_master_to_drops(spark, extract, layout.raw, RUN_START, RUN_END, layout.quarantine))
+    quarantined = spark.read.parquet(layout.quarantine)
+    unreadable = [r for r in _extract_pd(root).itertuples(index=False) if ref.parse_date(_none(r.order_date)) is None]
+    assert quarantined.count() == len(unreadable)
     per_day = Counter(r[10] for r in expected_fact_from_extract(root))
     want = [(d, f"raw/dt={d:%Y-%m-%d}/orders_{d:%Y%m%d}.csv", n) for d, n in per_day.items()]
     assert_same_rows(got, want)
