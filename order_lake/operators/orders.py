@@ -51,8 +51,10 @@ def product_pairs(fact: DataFrame, min_orders: int = 3) -> DataFrame:
     A basket is the set of distinct products of an order id across days. A
     pair can only reach the support if both products do, so products below it
     are pruned first (an a-priori step). Each basket is then exploded into one
-    row per item, and each row pairs its item with the later items of the
-    sorted basket; the pair counts are partial-aggregated before the shuffle.
+    row per item and those rows are spread over tasks by (order, item), so a
+    large basket is paired by many tasks rather than one; each row pairs its
+    item with the later items of the sorted basket, and the pair counts are
+    partial-aggregated before the shuffle.
     """
     items = (
         fact.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
@@ -68,7 +70,9 @@ def product_pairs(fact: DataFrame, min_orders: int = 3) -> DataFrame:
         .agg(F.array_sort(F.collect_list("product_id")).alias("basket"))
         .where(F.size("basket") >= 2)
     )
-    per_item = baskets.select("basket", F.posexplode("basket").alias("i", "product_a"))
+    per_item = baskets.select("order_id", "basket", F.posexplode("basket").alias("i", "product_a"))
+    width = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_item = per_item.repartition(width, "order_id", "i")
     pairs = per_item.select(
         "product_a",
         F.explode(F.slice("basket", F.col("i") + 2, F.size("basket"))).alias("product_b"),
