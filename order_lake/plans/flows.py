@@ -195,8 +195,21 @@ def load_append(spark: SparkSession, curated: DataFrame, fact_root: str) -> Data
     return sinks.read_day_partitions(spark, fact_root)
 
 
+def ready_days(verdicts: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Dates in [start, end] that have a ready folder: the days a load replaces."""
+    return (
+        verdicts.where(F.col("ready") & F.col("dt").between(F.lit(start), F.lit(end)))
+        .select("dt")
+        .distinct()
+    )
+
+
 def check_loaded(fact: DataFrame, loaded_days: DataFrame) -> DataFrame:
-    """(dt, rows_loaded) for the loaded days; raises if any has no rows."""
+    """(dt, rows_loaded) for the loaded days; raises if any has no rows.
+
+    Run on the curated rows it stops a load before anything is written; run
+    on the fact afterwards it confirms every loaded day landed.
+    """
     counts = loaded_days.join(
         fact.groupBy("dt").agg(F.count(F.lit(1)).alias("rows_loaded")), "dt", "left"
     ).select("dt", F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"))
@@ -228,9 +241,10 @@ def backfill_range(
     verdicts = validation.folder_verdicts(drops).checkpoint(eager=True)
     record_status(spark, verdicts, layout.status)
     curated = curate(spark, landed, layout.curated, start, end, zone, drops=drops)
+    loaded_days = ready_days(verdicts, start, end)
+    check_loaded(curated, loaded_days)
     seed_fact(spark, fact, layout.fact)
     after = load_replace(spark, curated, layout.fact)
-    loaded_days = curated.select("dt").distinct()
     check_loaded(after, loaded_days)
     per_day = verdicts.where(F.col("dt").isNotNull()).groupBy("dt").agg(F.max("ready").alias("ready"))
     calendar = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("dt"))
@@ -273,8 +287,9 @@ def master_to_fact(
     verdicts = validation.folder_verdicts(drops).checkpoint(eager=True)
     record_status(spark, verdicts, layout.status)
     curated = curate(spark, landed, layout.curated, start, end, zone, drops=drops)
+    loaded_days = ready_days(verdicts, start, end)
+    check_loaded(curated, loaded_days)
     after = load_replace(spark, curated, layout.fact)
-    loaded_days = curated.select("dt").distinct()
     check_loaded(after, loaded_days)
     counts = after.groupBy("dt").agg(F.count(F.lit(1)).alias("rows_loaded"))
     report = (

@@ -172,3 +172,29 @@ def test_landed_folder_keeps_zero_byte_files(spark):
         "orders_20150104.csv": (True, "Validated 2 rows"),
         "orders_20150105.csv": (False, "No data rows found"),
     }
+
+
+def test_a_passing_drop_without_data_fails_the_load(spark):
+    import pytest
+
+    landed, _ = _landed(spark, {"blank_line": DROPS["blank_line"]})
+    layout = flows.RunLayout(storage.new_run_dir(spark, "test_empty_load"))
+    empty_fact = spark.createDataFrame([], "order_id string").select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in __import__("order_lake.schema").schema.FACT_SCHEMA.fields]
+    )
+    day = _dt.date(2015, 1, 4)
+    with pytest.raises(flows.EmptyLoadError):
+        flows.backfill_range(spark, landed, empty_fact, layout, day, day)
+
+
+def test_creating_the_fact_keeps_an_existing_table(spark):
+    layout = flows.RunLayout(storage.new_run_dir(spark, "test_create_fact"))
+    assert sinks.ensure_fact_table(spark, layout.fact).count() == 0
+    rows = spark.createDataFrame(
+        [("O-1", 20150104, None, "C-1", "P-1", None, None, None, None, 1.5, _dt.date(2015, 1, 4))],
+        "order_id string, order_date_key int, ship_date_key int, customer_id string, product_id string, "
+        "ship_mode string, city string, state string, postal_code string, sales double, dt date",
+    )
+    flows.load_append(spark, rows, layout.fact)
+    assert sinks.ensure_fact_table(spark, layout.fact).count() == 1
+    assert sinks.ensure_fact_table(spark, layout.fact, replace=True).count() == 0
