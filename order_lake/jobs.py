@@ -447,11 +447,11 @@ def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     return drop_streams.current_daily_sales(spark, _curate_stream(spark, root, "stream_daily_sales"))
 
 
-def _notification_run(spark: SparkSession, root: str, job: str, with_drops: bool) -> str:
+def _notification_run(spark: SparkSession, root: str, job: str, with_drops: bool, hourly: bool = False) -> str:
     run = storage.new_run_dir(spark, job)
     landed = _landed(spark, root) if with_drops else None
     q = notification_streams.stream_notifications(
-        spark, _events_stream(spark, root), f"{run}/sink", f"{run}/checkpoint", landed
+        spark, _events_stream(spark, root), f"{run}/sink", f"{run}/checkpoint", landed, hourly_counts=hourly
     )
     q.awaitTermination()
     return f"{run}/sink"
@@ -464,7 +464,9 @@ def dedupe_arrival_events(spark: SparkSession, root: str) -> DataFrame:
 
 def arrival_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Messages, records and creations per event hour, late messages included."""
-    return notification_streams.read_hourly(spark, _notification_run(spark, root, "arrival_counts_hourly", False))
+    return notification_streams.read_hourly(
+        spark, _notification_run(spark, root, "arrival_counts_hourly", False, hourly=True)
+    )
 
 
 def handle_arrival_events(spark: SparkSession, root: str) -> DataFrame:

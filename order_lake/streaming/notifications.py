@@ -89,40 +89,60 @@ def _merge_messages(spark: SparkSession, batch: DataFrame, batch_id: int, root:
 
 
 def _notification_batch(
-    spark: SparkSession, landed: DataFrame | None, sink: str, zone: paths.LandingZone, unit: str
+    spark: SparkSession,
+    landed: DataFrame | None,
+    sink: str,
+    zone: paths.LandingZone,
+    unit: str,
+    hourly_counts: bool,
 ):
     def handle(batch: DataFrame, batch_id: int) -> None:
         merged = _merge_messages(spark, batch, batch_id, f"{sink}/messages", unit)
-        hourly = (
-            events.message_counts(merged)
-            .groupBy("window_start")
-            .agg(
-                F.count(F.lit(1)).alias("messages"),
-                F.sum("records").cast("long").alias("records"),
-                F.sum("created").cast("long").alias("created"),
-            )
-            .withColumn("part", _part(F.col("window_start"), unit))
-        )
-        _write_parts(hourly, f"{sink}/hourly")
-        if landed is None:
-            return
-        new = merged.where(F.col("first_batch") == batch_id)
-        notices = events.drop_notifications(new, zone)
-        wanted = notices.select(F.concat(F.lit(zone.root), F.col("key")).alias("path")).distinct()
-        versions = validation.judged_versions(landed.join(wanted, "path", "left_semi"), zone)
-        verdicts = events.judge_notified(notices, versions, zone).checkpoint(eager=True)
-        verdicts.write.mode("overwrite").parquet(f"{sink}/verdicts/batch={batch_id}")
-        folder = paths.folder_of(F.col("key"))
-        name, payload = validation.marker_columns(F.col("ok"), F.col("message"), folder)
-        markers = verdicts.join(notices, ["event_id", "key"]).select(
-            folder.alias("partition_prefix"), name.alias("marker"), payload.alias("payload"),
-            "event_time", F.lit(batch_id).cast("long").alias("batch"),
-        )
-        markers.write.mode("overwrite").parquet(f"{sink}/markers/batch={batch_id}")
+        if hourly_counts:
+            _write_hourly(merged, sink, unit)
+        if landed is not None:
+            _judge_new_messages(merged, batch_id, landed, sink, zone)
 
     return handle
 
 
+def _write_hourly(merged: DataFrame, sink: str, unit: str) -> None:
+    """Rewrite the hourly counts of the partitions a batch touched."""
+    hourly = (
+        events.message_counts(merged)
+        .groupBy("window_start")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.sum("records").cast("long").alias("records"),
+            F.sum("created").cast("long").alias("created"),
+        )
+        .withColumn("part", _part(F.col("window_start"), unit))
+    )
+    _write_parts(hourly, f"{sink}/hourly")
+
+
+def _judge_new_messages(
+    merged: DataFrame, batch_id: int, landed: DataFrame, sink: str, zone: paths.LandingZone
+) -> None:
+    """Validate the drops named by messages first seen in this batch."""
+    new = merged.where(F.col("first_batch") == batch_id)
+    notices = events.drop_notifications(new, zone)
+    wanted = notices.select(F.concat(F.lit(zone.root), F.col("key")).alias("path")).distinct()
+    versions = validation.judged_versions(landed.join(wanted, "path", "left_semi"), zone)
+    verdicts = events.judge_notified(notices, versions, zone).checkpoint(eager=True)
+    verdicts.write.mode("overwrite").parquet(f"{sink}/verdicts/batch={batch_id}")
+    folder = paths.folder_of(F.col("key"))
+    name, payload = validation.marker_columns(F.col("ok"), F.col("message"), folder)
+    markers = verdicts.join(notices, ["event_id", "key"]).select(
+        folder.alias("partition_prefix"),
+        name.alias("marker"),
+        payload.alias("payload"),
+        "event_time",
+        F.lit(batch_id).cast("long").alias("batch"),
+    )
+    markers.write.mode("overwrite").parquet(f"{sink}/markers/batch={batch_id}")
+
+
 def stream_notifications(
     spark: SparkSession,
     stream: DataFrame,
@@ -131,14 +151,16 @@ def stream_notifications(
     landed: DataFrame | None = None,
     zone: paths.LandingZone = paths.LANDING,
     unit: str = "day",
+    hourly_counts: bool = True,
 ) -> StreamingQuery:
-    """Run the notification pipeline over ``stream``; with ``landed`` it also
-    validates the announced drops. ``unit`` ('day' or 'month') partitions the
-    message and hourly tables."""
+    """Run the notification pipeline over ``stream``: it always keeps the
+    de-duplicated message table; ``hourly_counts`` also keeps the hourly
+    counts, and ``landed`` also validates the announced drops. ``unit`` ('day'
+    or 'month') partitions the message and hourly tables."""
     if unit not in UNITS:
         raise ValueError(f"unit must be one of {UNITS}")
     return (
-        stream.writeStream.foreachBatch(_notification_batch(spark, landed, sink, zone, unit))
+        stream.writeStream.foreachBatch(_notification_batch(spark, landed, sink, zone, unit, hourly_counts))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
