@@ -57,14 +57,12 @@ def read_day_partitions(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(FACT_SCHEMA).option("basePath", root).parquet(root).select(*FACT_COLUMNS)
 
 
-def ensure_fact_table(spark: SparkSession, fact_root: str, replace: bool = False) -> DataFrame:
-    """Create an empty ``dt``-partitioned fact at ``fact_root`` unless one exists.
-
-    An existing table is kept as it is; ``replace=True`` empties it instead.
-    """
+def ensure_fact_table(spark: SparkSession, fact_root: str) -> DataFrame:
+    """Create an empty ``dt``-partitioned fact at ``fact_root`` unless one
+    exists; an existing table is kept as it is."""
     from order_lake.sources.storage import exists
 
-    if replace or not exists(spark, fact_root):
+    if not exists(spark, fact_root):
         empty = spark.createDataFrame([], FACT_SCHEMA)
         empty.write.mode("overwrite").partitionBy("dt").parquet(fact_root)
     return read_day_partitions(spark, fact_root)

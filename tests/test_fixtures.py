@@ -197,4 +197,3 @@ def test_creating_the_fact_keeps_an_existing_table(spark):
     )
     flows.load_append(spark, rows, layout.fact)
     assert sinks.ensure_fact_table(spark, layout.fact).count() == 1
-    assert sinks.ensure_fact_table(spark, layout.fact, replace=True).count() == 0
