@@ -478,3 +478,11 @@ def notification_markers(spark: SparkSession, root: str) -> DataFrame:
     """Current marker per raw folder as the notification stream leaves it:
     the verdict of the latest message that judged one of the folder's drops."""
     return notification_streams.read_markers(spark, _notification_run(spark, root, "notification_markers", True))
+
+
+def status_history_compaction(spark: SparkSession, root: str) -> DataFrame:
+    return validation.status_history_compaction(tables.read_status(spark, root))
+
+
+def feed_lateness_summary(spark: SparkSession, root: str) -> DataFrame:
+    return landing.feed_lateness_summary(_landed(spark, root))

@@ -94,3 +94,23 @@ def feed_coverage(landed: DataFrame, zone: paths.LandingZone = paths.LANDING) ->
         "days_ready",
         (F.datediff("last_dt", "first_dt") + 1 - F.col("days_delivered")).cast("int").alias("days_missing"),
     )
+
+
+def feed_lateness_summary(landed: DataFrame, zone: paths.LandingZone = paths.LANDING) -> DataFrame:
+    """Per feed and month of the drop date: drop versions landed, versions
+    late by more than a day, and the approximate median delay in days.
+
+    Every version of a drop path with a real folder date counts; the median is
+    a bounded-memory ``percentile_approx`` per group.
+    """
+    v = validation.drop_versions(landed.select("path", "modification_time"), zone).where(F.col("dt").isNotNull())
+    delay = F.datediff(utc_date(F.col("modification_time")), F.col("dt"))
+    return (
+        v.withColumn("delay_days", delay)
+        .groupBy("feed", F.date_format("dt", "yyyy-MM").alias("ym"))
+        .agg(
+            F.count(F.lit(1)).alias("drops"),
+            F.count(F.when(F.col("delay_days") > 1, F.lit(1))).alias("late_drops"),
+            F.percentile_approx("delay_days", 0.5, 10_000).cast("int").alias("median_delay_days"),
+        )
+    )

@@ -239,3 +239,18 @@ def corrected_reuploads(landed: DataFrame, zone: paths.LandingZone = paths.LANDI
             F.col("_latest.message").alias("latest_message"),
         )
     )
+
+
+def status_history_compaction(history: DataFrame) -> DataFrame:
+    """The status history collapsed to one row per folder: its current verdict
+    (latest check, ties prefer ok = false), how many checks it had, and its
+    first and last check time."""
+    latest = F.max_by(
+        F.struct("ok", "message"), F.struct(F.col("checked_at"), (~F.col("ok")).alias("failed"))
+    )
+    return history.groupBy("partition_prefix").agg(
+        latest.alias("_s"),
+        F.count(F.lit(1)).alias("checks"),
+        F.min("checked_at").alias("first_checked_at"),
+        F.max("checked_at").alias("last_checked_at"),
+    ).select("partition_prefix", "_s.ok", "_s.message", "checks", "first_checked_at", "last_checked_at")

@@ -260,3 +260,23 @@ def test_stream_daily_sales(spark, case):
             e[1].append(r[9])
     want = [(d, n, round(sum(s), 2) if s else None) for d, (n, s) in per_day.items()]
     assert_same_rows(rows_of(jobs.stream_daily_sales(spark, root)), want)
+
+
+def test_feed_lateness_summary(spark, case):
+    root, _, versions, _, _ = case
+    groups = {}
+    for v in versions:
+        if v["dt"] is None:
+            continue
+        delay = (v["modification_time"].date() - v["dt"]).days
+        groups.setdefault((v["feed"], f"{v['dt']:%Y-%m}"), []).append(delay)
+    got = {(r.feed, r.ym): r for r in jobs.feed_lateness_summary(spark, root).collect()}
+    assert set(got) == set(groups)
+    for key, delays in groups.items():
+        r = got[key]
+        assert r.drops == len(delays)
+        assert r.late_drops == sum(1 for d in delays if d > 1)
+        ordered = sorted(delays)
+        n = len(ordered)
+        ranks = [i + 1 for i, d in enumerate(ordered) if d == r.median_delay_days]
+        assert ranks and min(abs(k - 0.5 * n) for k in ranks) <= 0.01 * n + 1
