@@ -1,7 +1,8 @@
 """Document quality by nearest labelled neighbours in a latent-semantic space.
 
-Texts become tf-idf vectors over hashed byte trigrams and are projected on the
-leading singular directions of the labelled examples. Every document is compared
+Texts become tf-idf vectors over hashed byte trigrams, trigrams of character kinds
+and the share of word pairs that repeat. They are projected on the leading singular
+directions of the labelled examples. Every document is compared
 with every example, a block of documents at a time; the nearest ones vote with
 their labels, weighted by similarity.
 """
@@ -15,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from order_lake.llm.bytegrams import TERMS, counts
+from order_lake.llm.bytegrams import PIECE, TERMS, counts
 from order_lake.llm.frames import table, texts
+from order_lake.llm.shingles import ngram_hashes, word_hashes
 
 #: Labelled documents that serve as neighbours; the model that every task holds grows with it.
 MAX_EXAMPLES = 4096
@@ -27,10 +29,33 @@ SHARPNESS = 8
 BLOCK = 512
 THRESHOLD = 0.7
 
+#: Kinds of bytes: other ASCII, white space, lower case, upper case, digits, stops, symbols, beyond ASCII.
+_KIND = np.zeros(256, dtype=np.uint16)
+for _kind, _bytes in enumerate((b" \t\n\r", b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:!?", b"#*$%&|<>"), 1):
+    _KIND[list(_bytes)] = _kind
+_KIND[128:] = 7
+KIND_TERMS = 8**3
+REPEAT_LEVELS = 16
+#: Where each group of terms ends, and its share of a vector.
+GROUPS = ((0, TERMS, 1.0), (TERMS, TERMS + KIND_TERMS, 0.7), (TERMS + KIND_TERMS, TERMS + KIND_TERMS + REPEAT_LEVELS, 0.7))
+
+
+def terms(text: bytes | None) -> np.ndarray:
+    """Counts of all terms of a text, capped where two bytes end."""
+    kinds = np.zeros(KIND_TERMS, dtype=np.int64)
+    codes = np.frombuffer(text or b"", dtype=np.uint8)
+    for start in range(0, max(0, len(codes) - 2), PIECE):
+        x = _KIND[codes[start : start + PIECE + 2]]
+        kinds += np.bincount(x[:-2] * 64 + x[1:-1] * 8 + x[2:], minlength=KIND_TERMS)
+    repeats = np.zeros(REPEAT_LEVELS, dtype=np.int64)
+    if len(pairs := ngram_hashes(word_hashes(text), 2)):
+        repeats[int((REPEAT_LEVELS - 1) * (1 - len(np.unique(pairs)) / len(pairs)))] = 1
+    return np.minimum(np.concatenate([counts(text), kinds, repeats]), 65535).astype(np.uint16)
+
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [np.minimum(counts(text), 65535).astype(np.uint16).tobytes() for text in texts(batch)]
+        rows = [terms(text).tobytes() for text in texts(batch)]
         yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.binary())], ["label", "counts"])
 
 
@@ -49,7 +74,10 @@ class NeighbourModel:
 
     def _unit(self, term_counts: np.ndarray) -> np.ndarray:
         vectors = np.log1p(term_counts.astype(np.float32)) * self.weights
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+        for start, end, share in GROUPS:
+            group = vectors[:, start:end]
+            group *= share / np.maximum(np.linalg.norm(group, axis=1, keepdims=True), 1e-9)
+        return vectors
 
     def project(self, term_counts: np.ndarray) -> np.ndarray:
         latent = self._unit(term_counts) @ self.axes
@@ -74,7 +102,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1); rows with a null are ignored, and
     of several labels of one document the lowest counts. Only the term counts of the
-    examples reach Spark's driver, 4 KB each.
+    examples reach Spark's driver, 5 KB each.
     """
     chosen = (
         labels.where("doc_id is not null and label is not null")
@@ -93,7 +121,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     )
     data = b"".join(rows.column("counts").to_pylist())
     return NeighbourModel(
-        np.frombuffer(data, dtype=np.uint16).reshape(-1, TERMS), rows.column("label").to_numpy()
+        np.frombuffer(data, dtype=np.uint16).reshape(-1, GROUPS[-1][1]), rows.column("label").to_numpy()
     )
 
 
@@ -101,7 +129,7 @@ def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for start in range(0, batch.num_rows, BLOCK):
             block = batch.slice(start, BLOCK)
-            scores = model.value.score(np.stack([counts(text) for text in texts(block)]))
+            scores = model.value.score(np.stack([terms(text) for text in texts(block)]))
             yield block.drop_columns(["text"]).append_column("score", pa.array(scores, pa.float64()))
 
 
@@ -123,7 +151,7 @@ def keep_good(docs: DataFrame, model: NeighbourModel, threshold: float = THRESHO
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK):
                 block = batch.slice(start, BLOCK)
-                scores = shared.value.score(np.stack([counts(text) for text in texts(block)]))
+                scores = shared.value.score(np.stack([terms(text) for text in texts(block)]))
                 empty = np.array([not text for text in texts(block)])
                 yield block.filter(pa.array((scores >= threshold) | empty))
 
