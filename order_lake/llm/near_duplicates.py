@@ -267,6 +267,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
+def keep_originals(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document, that of the smallest ``doc_id``, of each near-duplicate group."""
+    copies = saved(near_duplicates(docs, words, percent).where("not kept").select("doc_id"), "copies")
+    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs.columns)
+
+
 def near_duplicate_documents(spark, tables_dir: str) -> DataFrame:
     """Near-duplicate classes of all documents on three-word shingles at a similarity of 0.85."""
     return near_duplicates(table(spark, tables_dir, "documents"), words=3, percent=85)
