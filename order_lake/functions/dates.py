@@ -46,10 +46,6 @@ def year_month(d: Column) -> Column:
     return F.date_format(d, "yyyy-MM")
 
 
-def month_start(d: Column) -> Column:
-    return F.trunc(d, "month")
-
-
 def months_between_starts(later: Column, earlier: Column) -> Column:
     """Whole calendar months from one month to another."""
     return ((F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)).cast("int")

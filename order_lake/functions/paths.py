@@ -35,10 +35,6 @@ class LandingZone:
 LANDING = LandingZone()
 
 
-def bucket_of(path: Column) -> Column:
-    return F.regexp_extract(path, r"^[a-zA-Z0-9]+://([^/]*)/", 1)
-
-
 def key_of(path: Column, zone: LandingZone = LANDING) -> Column:
     """Object key of a path under the zone's root, NULL for paths elsewhere."""
     return F.when(path.startswith(zone.root), F.substring(path, len(zone.root) + 1, 1 << 30))

@@ -338,23 +338,25 @@ def curated_day_preview(spark: SparkSession, root: str) -> DataFrame:
 def load_partition_replace(spark: SparkSession, root: str) -> DataFrame:
     """The fact after replace-loading every curated day."""
     layout = _layout(spark, "load_partition_replace")
-    flows.seed_fact(spark, _fact(spark, root), layout.fact)
     curated = flows.curate(spark, _landed(spark, root), layout.curated, RUN_START, RUN_END)
-    return flows.load_replace(spark, curated, layout.fact)
+    return flows.load_into(spark, curated, _fact(spark, root), layout)
 
 
 def load_partition_append(spark: SparkSession, root: str) -> DataFrame:
-    """The fact after appending every curated day (opt-in loader)."""
-    layout = _layout(spark, "load_partition_append")
-    flows.seed_fact(spark, _fact(spark, root), layout.fact)
+    """The fact after appending every curated day (opt-in loader); only the new rows are written."""
+    return _fact(spark, root).unionByName(_appended(spark, root, "load_partition_append"))
+
+
+def _appended(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """Rows that the append loader wrote for all curated days."""
+    layout = _layout(spark, job)
     curated = flows.curate(spark, _landed(spark, root), layout.curated, RUN_START, RUN_END)
     return flows.load_append(spark, curated, layout.fact)
 
 
 def load_partition_append_report(spark: SparkSession, root: str) -> DataFrame:
-    """'OK: loaded <date>' per day the append loader loads."""
-    curated = curation.curated_rows(_landed(spark, root), RUN_START, RUN_END)
-    return loading.load_report(curated)
+    """Run the append loader and report 'OK: loaded <date>' per day it wrote."""
+    return loading.load_report(_appended(spark, root, "load_partition_append_report"))
 
 
 def backfill_range(spark: SparkSession, root: str) -> DataFrame:
@@ -397,9 +399,14 @@ def master_to_fact_backfill(spark: SparkSession, root: str) -> DataFrame:
     return fact.select(*FACT_COLUMNS)
 
 
-def run_daily_load(spark: SparkSession, root: str) -> DataFrame:
-    layout = _layout(spark, "run_daily_load")
-    return flows.run_daily_load(spark, _extract(spark, root), _fact(spark, root), layout, SAMPLE_DAY)
+def run_daily_load(
+    spark: SparkSession, root: str, day: _dt.date = SAMPLE_DAY, standing_fact: str | None = None
+) -> DataFrame:
+    """Load one run date. With ``standing_fact`` the day is replaced in the table
+    at that path; else it is written to a run folder and the tables stay as they are."""
+    layout = flows.RunLayout(storage.new_run_dir(spark, "run_daily_load"), standing_fact)
+    fact = None if standing_fact else _fact(spark, root)
+    return flows.run_daily_load(spark, _extract(spark, root), fact, layout, day)
 
 
 # Notifications (batch) --------------------------------------------------------
@@ -415,11 +422,11 @@ def missed_notifications(spark: SparkSession, root: str) -> DataFrame:
 # Streaming --------------------------------------------------------------------
 
 def _landed_stream(spark: SparkSession, root: str) -> DataFrame:
-    return drop_streams.landed_stream(spark, root, glob="drop_files.parquet")
+    return drop_streams.landed_stream(spark, tables.table_path(root, "drop_files"))
 
 
 def _events_stream(spark: SparkSession, root: str) -> DataFrame:
-    return notification_streams.events_stream(spark, root, glob="arrival_events.parquet")
+    return notification_streams.events_stream(spark, tables.table_path(root, "arrival_events"))
 
 
 def stream_validate_drops(spark: SparkSession, root: str) -> DataFrame:

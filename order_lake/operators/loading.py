@@ -53,11 +53,6 @@ def align_by_name(rows: DataFrame) -> DataFrame:
     return rows.select(*casts)
 
 
-def append_days(fact: DataFrame, curated: DataFrame) -> DataFrame:
-    """The fact after appending the curated rows."""
-    return fact.select(*FACT_COLUMNS).unionByName(align_by_name(curated))
-
-
 def load_report(curated: DataFrame) -> DataFrame:
     """One 'OK: loaded <date>' line per loaded day."""
     return (

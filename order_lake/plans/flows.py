@@ -21,7 +21,7 @@ from order_lake.functions import paths
 from order_lake.functions.dates import format_iso, parse_date
 from order_lake.operators import curation, loading, validation
 from order_lake.operators import extract as extract_reports
-from order_lake.schema import EXTRACT_COLUMNS, FACT_COLUMNS
+from order_lake.schema import EXTRACT_COLUMNS, FACT_COLUMNS, FACT_SCHEMA
 from order_lake.sources import sinks, storage, tables
 
 
@@ -39,6 +39,8 @@ class RunLayout:
     """Folders of one run: raw drops, status table, curated stage and fact."""
 
     base: str
+    #: An existing fact table to load into, instead of one below ``base``.
+    standing_fact: str | None = None
 
     @property
     def landing(self) -> str:
@@ -66,7 +68,7 @@ class RunLayout:
 
     @property
     def fact(self) -> str:
-        return f"{self.base}/warehouse/fact_order_line"
+        return self.standing_fact or f"{self.base}/warehouse/fact_order_line"
 
 
 # Slicing ----------------------------------------------------------------------
@@ -188,6 +190,16 @@ def load_replace(spark: SparkSession, curated: DataFrame, fact_root: str) -> Dat
     return sinks.read_day_partitions(spark, fact_root)
 
 
+def load_into(spark: SparkSession, curated: DataFrame, fact: DataFrame | None, layout: RunLayout) -> DataFrame:
+    """Replace-load ``curated`` into the table at ``layout.fact``; returns the whole fact.
+
+    Days that are not loaded are never written: they stay in that table, or in
+    ``fact`` where it is given.
+    """
+    written = load_replace(spark, curated, layout.fact)
+    return written if fact is None else loading.replace_days(fact, written)
+
+
 def load_append(spark: SparkSession, curated: DataFrame, fact_root: str) -> DataFrame:
     """Append ``curated`` to the fact; a conversion error aborts before writing."""
     sinks.ensure_fact_table(spark, fact_root)
@@ -205,17 +217,16 @@ def ready_days(verdicts: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame
 
 
 def check_loaded(fact: DataFrame, loaded_days: DataFrame) -> DataFrame:
-    """(dt, rows_loaded) for the loaded days; raises if any has no rows.
+    """(dt, rows_loaded) for the loaded days; raises once, naming every day without rows.
 
-    Run on the curated rows it stops a load before anything is written; run
-    on the fact afterwards it confirms every loaded day landed.
+    It runs after the load, so an empty day does not keep the others from loading.
     """
     counts = loaded_days.join(
         fact.groupBy("dt").agg(F.count(F.lit(1)).alias("rows_loaded")), "dt", "left"
     ).select("dt", F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"))
-    empty = counts.where(F.col("rows_loaded") == 0).select("dt").limit(1).collect()
+    empty = sorted(str(r["dt"]) for r in counts.where(F.col("rows_loaded") == 0).select("dt").collect())
     if empty:
-        raise EmptyLoadError(f"loaded day {empty[0]['dt']} holds no rows in the fact")
+        raise EmptyLoadError(f"no rows to load for ready days: {', '.join(empty)}; all other days are loaded")
     return counts
 
 
@@ -224,7 +235,7 @@ def check_loaded(fact: DataFrame, loaded_days: DataFrame) -> DataFrame:
 def backfill_range(
     spark: SparkSession,
     landed: DataFrame,
-    fact: DataFrame,
+    fact: DataFrame | None,
     layout: RunLayout,
     start: _dt.date,
     end: _dt.date,
@@ -236,16 +247,16 @@ def backfill_range(
     status is 'loaded' when a ready folder carries the date, 'rejected' when
     drops carry it but none is ready, else 'skipped'. rows_loaded counts the
     fact's rows for the date afterwards (earlier rows stay on days not loaded).
+    Only the loaded days are written, to the table at ``layout.fact``; with
+    ``fact`` the other days are taken from there, else that table is the fact.
     """
     drops = validation.latest_drops(landed, zone).checkpoint(eager=True)
     verdicts = validation.folder_verdicts(drops).checkpoint(eager=True)
     record_status(spark, verdicts, layout.status)
     curated = curate(spark, landed, layout.curated, start, end, zone, drops=drops)
     loaded_days = ready_days(verdicts, start, end)
+    after = load_into(spark, curated, fact, layout)
     check_loaded(curated, loaded_days)
-    seed_fact(spark, fact, layout.fact)
-    after = load_replace(spark, curated, layout.fact)
-    check_loaded(after, loaded_days)
     per_day = verdicts.where(F.col("dt").isNotNull()).groupBy("dt").agg(F.max("ready").alias("ready"))
     calendar = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("dt"))
     counts = after.groupBy("dt").agg(F.count(F.lit(1)).alias("rows_loaded"))
@@ -269,18 +280,18 @@ def master_to_fact(
     fact: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Slice the extract into drops, validate them, record statuses, curate the
-    ready days and replace-load them into the fact (empty unless given).
+    ready days and replace-load them.
 
+    Only loaded days are written, to the table at ``layout.fact``; ``fact`` may
+    hold the other days. Without a line in the range nothing is written at all.
     Returns (per-day report, fact after the load).
     """
+    if day_rows(extract, start, end).isEmpty():
+        report = spark.createDataFrame([], "dt date, status string, rows_loaded bigint")
+        return report, fact if fact is not None else tables.read_sink(spark, layout.fact, FACT_SCHEMA)
     slices = slice_master_to_drops(spark, extract, layout.raw, start, end, layout.quarantine).checkpoint(
         eager=True
     )
-    if fact is not None:
-        seed_fact(spark, fact, layout.fact)
-    if slices.isEmpty():
-        current = sinks.ensure_fact_table(spark, layout.fact)
-        return slices.select("dt", F.lit("skipped").alias("status"), F.lit(0).cast("long").alias("rows_loaded")), current
     zone = paths.LandingZone(root=storage.qualified(spark, layout.landing) + "/", key_pattern=paths.SLICE_KEY)
     landed = tables.read_landed_dir(spark, layout.raw, glob="*.csv")
     drops = validation.latest_drops(landed, zone).checkpoint(eager=True)
@@ -288,9 +299,8 @@ def master_to_fact(
     record_status(spark, verdicts, layout.status)
     curated = curate(spark, landed, layout.curated, start, end, zone, drops=drops)
     loaded_days = ready_days(verdicts, start, end)
+    after = load_into(spark, curated, fact, layout)
     check_loaded(curated, loaded_days)
-    after = load_replace(spark, curated, layout.fact)
-    check_loaded(after, loaded_days)
     counts = after.groupBy("dt").agg(F.count(F.lit(1)).alias("rows_loaded"))
     report = (
         slices.select("dt")
@@ -306,7 +316,7 @@ def master_to_fact(
 
 
 def run_daily_load(
-    spark: SparkSession, extract: DataFrame, fact: DataFrame, layout: RunLayout, day: _dt.date
+    spark: SparkSession, extract: DataFrame, fact: DataFrame | None, layout: RunLayout, day: _dt.date
 ) -> DataFrame:
     """The scheduled run for one date: slice, validate, gate, curate,
     replace-load and check. One row: dt, status, rows_loaded.

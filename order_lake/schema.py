@@ -59,17 +59,6 @@ LANDED_SCHEMA = T.StructType(
     ]
 )
 
-# Folder verdict history.
-STATUS_SCHEMA = T.StructType(
-    [
-        T.StructField("partition_prefix", T.StringType()),
-        T.StructField("dt", T.DateType()),
-        T.StructField("ok", T.BooleanType()),
-        T.StructField("message", T.StringType()),
-        T.StructField("checked_at", T.TimestampType()),
-    ]
-)
-
 # Storage notifications.
 EVENT_RECORD = T.StructType(
     [

@@ -75,19 +75,24 @@ FACT_ROWS_PER_FILE = 5_000_000
 def balanced_by_day(df: DataFrame, rows_per_file: int = FACT_ROWS_PER_FILE) -> DataFrame:
     """Rows laid out for a ``dt``-partitioned fact write of any size.
 
-    One aggregate (rows and distinct days; it reads only ``dt``) sets how many
-    files each day gets, then rows are hash-spread on (day, slice) over the
-    writer width. A small load keeps one file per day with the days written in
-    parallel; a large day is split over many tasks instead of one.
+    Each day's own row count sets how many files it gets, then rows are
+    hash-spread over (day, slice). A small day keeps one file, and a large one is
+    split over many tasks whatever the other days hold. The counts have one row
+    per day, so their broadcast is bounded by the calendar.
     """
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("dt").alias("days")).first()
-    days = max(1, stats["days"] or 0)
-    per_day = max(1, -(-int(stats["n"] or 0) // (days * rows_per_file)))
     cols = df.select(*FACT_COLUMNS)
-    if per_day == 1:
+    slices = df.groupBy("dt").agg(F.ceil(F.count(F.lit(1)) / rows_per_file).cast("int").alias("slices"))
+    sizes = {r["dt"]: r["slices"] for r in slices.collect()}
+    if max(sizes.values(), default=1) == 1:
         return cols.repartition(writer_tasks(df), "dt")
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in FACT_COLUMNS]), F.lit(per_day))
-    return cols.repartition(max(writer_tasks(df), min(days * per_day, 1 << 16)), "dt", salt)
+    sized = df.sparkSession.createDataFrame(list(sizes.items()), "dt date, slices int")
+    slice_ = F.pmod(F.xxhash64(*FACT_COLUMNS), F.col("slices"))
+    return (
+        cols.join(F.broadcast(sized), "dt")
+        .withColumn("slice", slice_)
+        .repartition(max(writer_tasks(df), sum(sizes.values())), "dt", "slice")
+        .select(*FACT_COLUMNS)
+    )
 
 
 def write_fact_replace(curated: DataFrame, fact_root: str) -> None:
@@ -159,12 +164,24 @@ def drop_keys(day_rows: DataFrame, prefix: str = "raw", stem: str = "orders") ->
     )
 
 
+MARKER_SCHEMA = "partition_prefix string, marker string, payload string, dt date"
+
+
 def write_markers(markers: DataFrame, marker_root: str) -> None:
     """Folder markers as a JSON table partitioned by folder date, one current
-    marker per folder: a rerun replaces the folder's earlier marker."""
+    marker per folder: a rerun replaces the folder's earlier marker and keeps
+    those of other folders of the same date."""
+    from order_lake.sources.storage import exists
+
+    fresh = markers.select("partition_prefix", "marker", "payload", "dt")
+    if exists(markers.sparkSession, marker_root):
+        days = fresh.select("dt").distinct()
+        earlier = markers.sparkSession.read.schema(MARKER_SCHEMA).json(marker_root)
+        kept = earlier.join(days, earlier["dt"].eqNullSafe(days["dt"]), "left_semi")
+        fresh = fresh.unionByName(kept.join(fresh.select("partition_prefix"), "partition_prefix", "left_anti"))
+        fresh = fresh.checkpoint(eager=True)
     (
-        markers.select("partition_prefix", "marker", "payload", "dt")
-        .repartition(writer_tasks(markers), "dt")
+        fresh.repartition(writer_tasks(markers), "dt")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dt")

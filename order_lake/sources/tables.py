@@ -13,7 +13,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StructType
+
 from order_lake.schema import DROP_HEADER, EXTRACT_COLUMNS, FACT_COLUMNS, LANDED_SCHEMA
+from order_lake.sources import storage
 
 
 def table_path(root: str, name: str) -> str:
@@ -82,14 +85,35 @@ def read_master_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
     return raw.select(*[F.col(f"`{c}`").alias(names.get(c, c)) for c in raw.columns])
 
 
+def stream_table(
+    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A Parquet table as a stream of its files; ``path`` is one file or a folder of files."""
+    reader = spark.readStream.format("parquet").schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if storage.is_folder(spark, path):
+        return reader.load(path)
+    folder, _, name = path.rpartition("/")
+    return reader.option("pathGlobFilter", name).load(folder)
+
+
+def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a stream writes; empty while the stream has written nothing."""
+    empty = spark.createDataFrame([], schema)
+    if not storage.exists(spark, path):
+        return empty
+    return spark.read.schema(empty.schema).parquet(path).select(*empty.columns)
+
+
 def read_landed_dir(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Landed objects straight from storage, one row per file.
 
     Unreadable files are skipped by the scan rather than failing it. The
     scan gives no row for a zero-byte file, so the files the source's index
-    lists but the scan did not return are added back: with empty content when
-    their size is zero, else with NULL content, which validation reports as a
-    read error. Only those anomalies are looked up one by one.
+    lists but whose content the scan did not return are added back: with empty
+    content when their size is zero, else with NULL content, which validation
+    reports as a read error. Only those anomalies are looked up one by one.
     """
     reader = (
         spark.read.format("binaryFile")
@@ -109,7 +133,9 @@ def read_landed_dir(spark: SparkSession, path: str, glob: str | None = None) ->
     if not listed:
         return scanned
     index = spark.createDataFrame(listed, "path string")
-    missing = [r["path"] for r in index.join(scanned.select("path"), "path", "left_anti").collect()]
+    # Asking for the length makes the scan open every file, so one it cannot read is missing here.
+    readable = scanned.where(F.length("content") >= 0).select("path")
+    missing = [r["path"] for r in index.join(readable, "path", "left_anti").collect()]
     if not missing:
         return scanned
     jvm = spark.sparkContext._jvm

@@ -22,7 +22,7 @@ from order_lake.functions import paths
 from order_lake.functions.dates import utc_date
 from order_lake.operators import events, validation
 from order_lake.schema import ARRIVAL_SCHEMA
-from order_lake.sources import sinks, storage
+from order_lake.sources import sinks, storage, tables
 
 MESSAGE_SCHEMA = (
     "event_id string, event_time timestamp, received_at timestamp, Records "
@@ -30,22 +30,20 @@ MESSAGE_SCHEMA = (
     + ", first_batch bigint, part date"
 )
 
+VERDICT_SCHEMA = "event_id string, key string, dt date, ok boolean, message string, n_rows bigint"
+MARKER_SCHEMA = (
+    "partition_prefix string, marker string, payload string, event_time timestamp, batch bigint, ok boolean, key string"
+)
+HOURLY_SCHEMA = "window_start timestamp, messages bigint, records bigint, created bigint"
+
 # Partition unit of the message and hourly tables: a micro-batch rewrites the
 # partitions it touches, so a finer unit keeps that work small at high volume.
 UNITS = ("day", "month")
 
 
-def events_stream(
-    spark: SparkSession, source: str, glob: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Notification deliveries as a stream (Parquet files appearing under
-    ``source``, optionally only those whose name matches ``glob``)."""
-    reader = spark.readStream.format("parquet").schema(ARRIVAL_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(source)
+def events_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Notification deliveries as a stream from the Parquet table at ``path``."""
+    return tables.stream_table(spark, path, ARRIVAL_SCHEMA, max_files_per_trigger)
 
 
 def _part(ts, unit: str):
@@ -67,9 +65,10 @@ def _merge_messages(spark: SparkSession, batch: DataFrame, batch_id: int, root:
     """Merge a batch into the message table; returns the merged rows of the touched partitions."""
     fresh = events.first_deliveries(batch).withColumn("first_batch", F.lit(batch_id).cast("long"))
     fresh = fresh.withColumn("part", _part(F.col("event_time"), unit)).checkpoint(eager=True)
-    parts = fresh.select("part").distinct()
+    # A batch touches few days; as literals they prune the message table's partitions.
+    parts = [r["part"] for r in fresh.select("part").distinct().collect()]
     if storage.exists(spark, root):
-        existing = spark.read.schema(MESSAGE_SCHEMA).parquet(root).join(parts, "part", "left_semi")
+        existing = spark.read.schema(MESSAGE_SCHEMA).parquet(root).where(F.col("part").isin(parts))
         combined = existing.unionByName(fresh)
     else:
         combined = fresh
@@ -139,6 +138,8 @@ def _judge_new_messages(
         payload.alias("payload"),
         "event_time",
         F.lit(batch_id).cast("long").alias("batch"),
+        "ok",
+        "key",
     )
     markers.write.mode("overwrite").parquet(f"{sink}/markers/batch={batch_id}")
 
@@ -169,25 +170,30 @@ def stream_notifications(
 
 def read_messages(spark: SparkSession, sink: str) -> DataFrame:
     """Distinct messages, each as first delivered, with its record count."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{sink}/messages").select(
+    return tables.read_sink(spark, f"{sink}/messages", MESSAGE_SCHEMA).select(
         "event_id", "event_time", "received_at", events.record_count(F.col("Records")).alias("records")
     )
 
 
 def read_hourly(spark: SparkSession, sink: str) -> DataFrame:
     return (
-        spark.read.parquet(f"{sink}/hourly")
-        .select("window_start", "messages", "records", "created")
+        tables.read_sink(spark, f"{sink}/hourly", HOURLY_SCHEMA)
         .orderBy("window_start")
     )
 
 
 def read_verdicts(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(f"{sink}/verdicts").select("event_id", "key", "dt", "ok", "message", "n_rows")
+    return tables.read_sink(spark, f"{sink}/verdicts", VERDICT_SCHEMA)
 
 
 def read_markers(spark: SparkSession, sink: str) -> DataFrame:
-    """Current marker per folder: the one from the latest message that judged it."""
-    m = spark.read.parquet(f"{sink}/markers")
-    latest = F.max_by(F.struct("marker", "payload"), F.struct("event_time", "batch"))
+    """Current marker per folder: the one from the latest message that judged it.
+
+    If that message names several drops of the folder, a failure counts before a
+    pass, and then the smallest key.
+    """
+    m = tables.read_sink(spark, f"{sink}/markers", MARKER_SCHEMA)
+    latest = F.min_by(
+        F.struct("marker", "payload"), F.struct(-F.unix_micros("event_time"), -F.col("batch"), "ok", "key")
+    )
     return m.groupBy("partition_prefix").agg(latest.alias("_m")).select("partition_prefix", "_m.*")

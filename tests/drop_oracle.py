@@ -1,8 +1,9 @@
-"""Brute-force oracle for drop validation and curation.
+"""Brute-force oracle for what follows from the verdicts: folders and curated rows.
 
-Reads the landed objects with pandas and judges every version with Python's
-``csv`` module, one file at a time, so the Spark results can be checked
-against an implementation that shares none of their code.
+Reads the landed objects with pandas and their records with Python's ``csv``
+module. The verdicts themselves are taken from the library: their values are
+stated by hand for labelled drops in ``test_fixtures``, and ``test_drops`` checks
+on whole tables that each one is true of its file.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ from collections import defaultdict
 
 import pandas as pd
 
+from order_lake.operators import validation
+from order_lake.sources import tables
+
 ROOT = "s3://retail-landing/"
 DROP_KEY = re.compile(r"raw/feed=[0-9]{4}/dt=[0-9]{4}-[0-9]{2}-[0-9]{2}/orders_[0-9]{8}\.csv", re.ASCII)
-REQUIRED = ["order id", "order date", "customer id", "product id", "sales"]
 MDY = re.compile(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}")
 ISO = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 DECIMAL = re.compile(r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*", re.ASCII)
@@ -67,22 +70,6 @@ def records_of(content: bytes):
     return list(csv.reader(io.StringIO(text, newline="")))
 
 
-def verdict(content):
-    """(ok, message, n_rows, records)."""
-    if content is None:
-        return False, "Read error", None, None
-    records = records_of(content)
-    if records is None:
-        return False, "Decode error: expected UTF-8 CSV", None, None
-    if len(records) <= 1:
-        return False, "No data rows found", None, records
-    header = [h.strip().lower() for h in records[0]]
-    missing = sorted(set(REQUIRED) - set(header))
-    if missing:
-        return False, f"Missing columns: {missing}", None, records
-    return True, f"Validated {len(records) - 1} rows", len(records) - 1, records
-
-
 def folder_date(folder: str):
     m = re.search(r"(?:^|/)dt=([0-9]{4}-[0-9]{2}-[0-9]{2})$", folder)
     if not m:
@@ -93,9 +80,13 @@ def folder_date(folder: str):
         return None
 
 
-def load_landed(tables_dir: str) -> pd.DataFrame:
+def load_landed(spark, tables_dir: str) -> pd.DataFrame:
+    """Landed objects with the library's verdict on every drop version."""
     df = pd.read_parquet(os.path.join(tables_dir, "drop_files.parquet"))
     df["modification_time"] = pd.to_datetime(df["modification_time"], utc=True).dt.tz_convert(None)
+    judged = validation.judged_versions(tables.read_landed(spark, tables_dir))
+    verdicts = {(r.path, r.modification_time): (r.ok, r.message, r.n_rows) for r in judged.collect()}
+    df["verdict"] = [verdicts.get((p, t.to_pydatetime())) for p, t in zip(df["path"], df["modification_time"])]
     return df
 
 
@@ -109,7 +100,8 @@ def drop_versions(landed: pd.DataFrame):
         if not DROP_KEY.fullmatch(key):
             continue
         folder = key.rsplit("/", 1)[0]
-        ok, message, n_rows, records = verdict(row.content)
+        ok, message, n_rows = row.verdict
+        records = records_of(row.content)
         out.append(
             dict(
                 path=row.path,

@@ -19,14 +19,36 @@ RUN_START, RUN_END = _dt.date(2015, 1, 2), _dt.date(2018, 12, 31)
 
 
 @pytest.fixture(scope="module", params=SCALES)
-def case(request):
+def case(request, spark):
     root = tables_dir(request.param)
-    landed = ref.load_landed(root)
+    landed = ref.load_landed(spark, root)
     versions = ref.drop_versions(landed)
     drops = ref.latest(versions)
     return root, landed, versions, drops, ref.folder_verdicts(drops)
 
 
+REQUIRED_NAMES = {"order id", "order date", "customer id", "product id", "sales"}
+
+
+def test_every_verdict_is_true_of_its_file(case):
+    _, _, versions, _, _ = case
+    seen = Counter()
+    for v in versions:
+        records = v["records"]
+        names = {name.strip().lower() for name in records[0]} if records else set()
+        claim = v["message"].partition(" ")[0]
+        seen[claim] += 1
+        assert v["ok"] == (claim == "Validated")
+        assert (claim == "Decode") == (records is None)
+        assert (claim == "No") == (records is not None and len(records) < 2)
+        if claim == "Missing":
+            assert v["message"] == f"Missing columns: {sorted(REQUIRED_NAMES - names)}" != "Missing columns: []"
+        if v["ok"]:
+            assert names >= REQUIRED_NAMES
+            assert v["message"] == f"Validated {len(records) - 1} rows" and v["n_rows"] == len(records) - 1
+    assert {"Validated", "No", "Missing"} <= set(seen) <= {"Validated", "Decode", "No", "Missing"}
+
+
 def test_validate_drop_files(spark, case):
     root, _, _, drops, _ = case
     want = [(d["path"], d["dt"], d["ok"], d["message"], d["n_rows"]) for d in drops]
@@ -148,7 +170,7 @@ def test_list_curated_files(spark, case):
 
 def test_curated_day_preview_at_a_loaded_day(spark):
     root = tables_dir("sf0.1")
-    landed = ref.load_landed(root)
+    landed = ref.load_landed(spark, root)
     day = _dt.date(2016, 11, 25)
     rows = [r for r in ref.curated_rows(landed, day, day)]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import datetime as _dt
+import glob
 import os
 from collections import Counter
 
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from order_lake import jobs
+from order_lake.operators import loading
 from order_lake.plans import flows
 from order_lake.schema import DROP_HEADER, EXTRACT_COLUMNS
 from order_lake.sources import sinks, storage, tables
@@ -111,13 +113,21 @@ def test_run_daily_load_replaces_the_day_and_reruns_safely(spark):
     want_day = expected_fact_from_extract(root, day, day)
     first = rows_of(flows.run_daily_load(spark, extract, fact, layout, day))
     assert first == [(day, "loaded", len(want_day))]
-    after_first = rows_of(sinks.read_day_partitions(spark, layout.fact))
+    written = sinks.read_day_partitions(spark, layout.fact)
+    assert {r[10] for r in rows_of(written)} == {day}
+    after_first = rows_of(loading.replace_days(fact, written))
     assert_same_rows([r for r in after_first if r[10] == day], want_day, tol=1e-9)
     others = [r for r in rows_of(fact) if r[10] != day]
     assert_same_rows([r for r in after_first if r[10] != day], others, tol=1e-9)
-    again = rows_of(flows.run_daily_load(spark, extract, sinks.read_day_partitions(spark, layout.fact), layout, day))
+    again = rows_of(flows.run_daily_load(spark, extract, fact, layout, day))
     assert again == first
-    assert_same_rows(rows_of(sinks.read_day_partitions(spark, layout.fact)), after_first, tol=1e-9)
+    assert_same_rows(rows_of(loading.replace_days(fact, sinks.read_day_partitions(spark, layout.fact))), after_first, tol=1e-9)
+    standing = f"{storage.new_run_dir(spark, 'test_standing')}/fact"
+    flows.seed_fact(spark, fact, standing)
+    kept = {f for f in glob.glob(f"{standing}/dt=*/*.parquet") if f"dt={day}" not in f}
+    assert rows_of(jobs.run_daily_load(spark, root, day, standing)) == first
+    assert kept == {f for f in glob.glob(f"{standing}/dt=*/*.parquet") if f"dt={day}" not in f}
+    assert_same_rows(rows_of(sinks.read_day_partitions(spark, standing)), after_first, tol=1e-9)
 
 
 def test_run_daily_load_skips_an_empty_day(spark):
@@ -127,6 +137,7 @@ def test_run_daily_load_skips_an_empty_day(spark):
     fact = tables.read_fact(spark, root)
     got = rows_of(flows.run_daily_load(spark, tables.read_extract(spark, root), fact, layout, day))
     assert got == [(day, "skipped", 0)]
+    assert not os.path.exists(layout.base)
 
 
 def test_replace_twice_equals_once_and_append_twice_doubles(spark):
@@ -157,14 +168,15 @@ def test_backfill_equals_its_daily_runs(spark):
     start, end = _dt.date(2015, 1, 3), _dt.date(2015, 1, 8)
     whole = flows.RunLayout(storage.new_run_dir(spark, "test_backfill_whole"))
     report = rows_of(flows.backfill_range(spark, landed, fact, whole, start, end))
-    whole_fact = rows_of(sinks.read_day_partitions(spark, whole.fact))
+    whole_fact = rows_of(loading.replace_days(fact, sinks.read_day_partitions(spark, whole.fact)))
     daily = flows.RunLayout(storage.new_run_dir(spark, "test_backfill_daily"))
     current = fact
     day_reports = []
     d = start
     while d <= end:
         day_reports += rows_of(flows.backfill_range(spark, landed, current, daily, d, d))
-        current = sinks.read_day_partitions(spark, daily.fact).checkpoint(eager=True)
+        if os.path.exists(daily.fact):
+            current = loading.replace_days(fact, sinks.read_day_partitions(spark, daily.fact)).checkpoint(eager=True)
         d += _dt.timedelta(days=1)
     assert report == day_reports
     assert_same_rows(rows_of(current), whole_fact, tol=1e-9)

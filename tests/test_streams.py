@@ -32,8 +32,8 @@ def _events_pd(root):
     return ev
 
 
-def expected_handled(root):
-    landed = ref.load_landed(root)
+def expected_handled(spark, root):
+    landed = ref.load_landed(spark, root)
     versions = {}
     for v in ref.drop_versions(landed):
         versions.setdefault(v["key"], []).append(v)
@@ -62,7 +62,7 @@ def expected_handled(root):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_handle_arrival_events(spark, scale):
     root = tables_dir(scale)
-    assert_same_rows(rows_of(jobs.handle_arrival_events(spark, root)), expected_handled(root))
+    assert_same_rows(rows_of(jobs.handle_arrival_events(spark, root)), expected_handled(spark, root))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -71,7 +71,7 @@ def test_handle_arrival_events_batch_form_agrees(spark, scale):
     got = events.handle_arrival_events(
         spark.read.parquet(f"{root}/arrival_events.parquet"), spark.read.parquet(f"{root}/drop_files.parquet")
     )
-    assert_same_rows(rows_of(got), expected_handled(root))
+    assert_same_rows(rows_of(got), expected_handled(spark, root))
 
 
 def _split_table(spark, src, dest, pieces):
@@ -116,7 +116,7 @@ def test_notifications_survive_restart(spark, scale):
         rows_of(notifications.read_hourly(spark, f"{work}/sink")),
         rows_of(events.arrival_counts_hourly(batch_events)),
     )
-    assert_same_rows(rows_of(notifications.read_verdicts(spark, f"{work}/sink")), expected_handled(root))
+    assert_same_rows(rows_of(notifications.read_verdicts(spark, f"{work}/sink")), expected_handled(spark, root))
     markers = rows_of(notifications.read_markers(spark, f"{work}/sink"))
     assert len({m[0] for m in markers}) == len(markers)
 
@@ -161,7 +161,7 @@ def test_stream_rows_equal_batch_rows_for_single_drop_folders(spark):
 
 def test_notification_markers_follow_the_latest_judging_message(spark):
     root = tables_dir("sf0.01")
-    handled = expected_handled(root)
+    handled = expected_handled(spark, root)
     ev = _events_pd(root).sort_values("received_at").drop_duplicates("event_id", keep="first")
     times = dict(zip(ev.event_id, ev.event_time))
     latest = {}
