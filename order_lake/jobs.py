@@ -330,6 +330,15 @@ def list_curated_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def curated_file_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Day, name, rows and bytes of every Parquet file in the run's curated stage."""
+    layout = _layout(spark, "curated_file_sizes")
+    curated = flows.curate(spark, _landed(spark, root), layout.curated, RUN_START, RUN_END)
+    return curated.groupBy(
+        "dt", F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_size").alias("bytes")
+    ).agg(F.count(F.lit(1)).alias("rows")).select("dt", "file", "rows", "bytes")
+
+
 def curated_day_preview(spark: SparkSession, root: str) -> DataFrame:
     rows = curation.curated_rows(_landed(spark, root), SAMPLE_DAY, SAMPLE_DAY)
     return curation.curated_day_preview(rows, SAMPLE_DAY)
@@ -487,6 +496,10 @@ def notification_markers(spark: SparkSession, root: str) -> DataFrame:
     return notification_streams.read_markers(spark, _notification_run(spark, root, "notification_markers", True))
 
 
+def return_lines_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return fact_reports.return_lines_by_product(_fact(spark, root))
+
+
 def status_history_compaction(spark: SparkSession, root: str) -> DataFrame:
     return validation.status_history_compaction(tables.read_status(spark, root))
 

@@ -7,7 +7,7 @@ fixed memory per group, so they hold for any number of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from order_lake.functions.dates import year_month
@@ -40,22 +40,21 @@ def approx_sales_quantiles_by_state(fact: DataFrame, accuracy: int = 10_000) ->
     )
 
 
+#: Products that the heavy-hitter sketch tracks; its counts are off by well under 0.1% of all lines.
+TRACKED_PRODUCTS = 10_000
+
+
 def approx_top_products(fact: DataFrame, support: float = 0.01) -> DataFrame:
-    """Products holding at least ``support`` of all lines, with their line counts.
+    """Products holding about ``support`` of all lines or more, with estimated line counts.
 
-    Counts come from one partial-aggregated pass; the overall total is a
-    window over the per-product counts, whose number the product catalog
-    bounds.
+    One pass over the fact fills a sketch of bounded size per task. Estimates are
+    never too low, so no product at or above ``support`` is missed.
     """
-    counts = (
-        fact.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("lines_est"))
-    )
-    total = F.sum("lines_est").over(Window.partitionBy())
+    top = F.expr(f"approx_top_k(product_id, {int(2 / support)}, {TRACKED_PRODUCTS})")
+    found = fact.where(F.col("product_id").isNotNull()).agg(F.count(F.lit(1)).alias("n"), top.alias("top"))
     return (
-        counts.withColumn("n", total)
-        .where(F.col("lines_est") >= F.lit(support) * F.col("n"))
-        .select("product_id", "lines_est")
+        found.select("n", F.explode("top").alias("t"))
+        .where(F.col("t.count") >= F.lit(support) * F.col("n"))
+        .select(F.col("t.item").alias("product_id"), F.col("t.count").alias("lines_est"))
         .orderBy(F.desc("lines_est"), "product_id")
     )

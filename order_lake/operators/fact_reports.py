@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from order_lake.functions.amounts import round2, sales_total
@@ -95,3 +95,25 @@ def ship_lag_by_mode(fact: DataFrame) -> DataFrame:
 def ship_before_order_lines(fact: DataFrame) -> DataFrame:
     """Every line shipped before it was ordered, with its (negative) lag."""
     return with_lag_days(fact).where(F.col("lag_days") < 0).select(*FACT_COLUMNS, "lag_days")
+
+
+def return_lines_by_product(fact: DataFrame) -> DataFrame:
+    """Returned lines per product and month of ``dt``, their value as a positive number,
+    and the share of all the product's positive sales that they reverse.
+
+    One pass sums lines per product and month; a product's total is the sum of its months.
+    """
+    returned = F.col("sales") < 0
+    months = fact.groupBy("product_id", F.date_format("dt", "yyyy-MM").alias("ym")).agg(
+        F.count_if(returned).alias("return_lines"),
+        F.sum(F.when(returned, -F.col("sales"))).alias("returned"),
+        F.sum(F.when(F.col("sales") > 0, F.col("sales"))).alias("sold"),
+    )
+    total = F.sum("sold").over(Window.partitionBy("product_id"))
+    return months.withColumn("total", total).where("return_lines > 0").select(
+        "product_id",
+        "ym",
+        "return_lines",
+        round2(F.col("returned")).alias("returned_sales"),
+        (100 * F.col("returned") / F.col("total")).alias("share_pct"),
+    )
