@@ -25,7 +25,7 @@ MIN_WORDS = 50
 GRAM = 5
 REACH = 16
 #: Suffixes that one task sorts, and documents of one seed that stay together.
-CELL_ROWS = 50_000
+CELL_ROWS = 20_000
 SEED_DOCS = 5_000
 
 _SUFFIX = "seed long, slice int, text_key long, word int, left binary, right binary"
@@ -48,14 +48,22 @@ def seeds(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     starts = minimisers(ngram_hashes(words, GRAM))
     hashes = ngram_hashes(words, length)
     starts = starts[starts < len(hashes)]
-    return starts, hashes[starts].view(np.int64)
+    if not len(starts):
+        return starts, starts
+    found = hashes[starts].view(np.int64)
+    # Words that repeat without end give equal seeds in a row; one in every REACH words and the last cover them.
+    new = np.r_[True, found[1:] != found[:-1]]
+    block = (starts - starts[new][np.cumsum(new) - 1]) // REACH
+    kept = new | np.r_[True, block[1:] != block[:-1]] | np.r_[new[1:], True]
+    return starts[kept], found[kept]
 
 
 def _seed_rows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [np.unique(seeds(word_hashes(text), min_words)[1]) for text in texts(batch)]
-        keys = np.repeat(batch.column("text_key").to_numpy(), [len(x) for x in found])
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([keys[:0], *found])), pa.array(keys)], ["seed", "text_key"])
+        found = [np.unique(seeds(word_hashes(text), min_words)[1], return_counts=True) for text in texts(batch)]
+        keys = np.repeat(batch.column("text_key").to_numpy(), [len(hashes) for hashes, _ in found])
+        hashes, times = (np.concatenate([keys[:0], *(x[i] for x in found)]) for i in (0, 1))
+        yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(keys), pa.array(times)], ["seed", "text_key", "times"])
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
@@ -167,10 +175,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .select("text_key", F.col("copies").isNotNull().alias("copied"), "text")
     )
     found = saved(
-        once.select("text_key", "text").mapInArrow(lambda rows: _seed_rows(rows, min_words), "seed long, text_key long"),
+        once.select("text_key", "text").mapInArrow(lambda rows: _seed_rows(rows, min_words), "seed long, text_key long, times long"),
         "seeds",
     )
-    shared = saved(found.groupBy("seed").agg(F.count("*").alias("texts")).where("texts > 1"), "shared")
+    shared = saved(found.groupBy("seed").agg(F.count("*").alias("texts"), F.sum("times").alias("times")).where("texts > 1"), "shared")
     slices = F.ceil(F.col("texts") / SEED_DOCS).cast("int").alias("slices")
     by_text = saved(
         found.join(shared, "seed").groupBy("text_key").agg(F.collect_list(F.struct("seed", slices)).alias("seeds")), "by_text"
@@ -178,7 +186,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     wanted = saved(by_text.select("text_key").union(copies.select("text_key")).distinct(), "wanted")
     passages = saved(once.join(broadcast_if_small(wanted), "text_key").dropDuplicates(["text_key"]), "texts")
 
-    cells = cells_for(shared.agg(F.sum("texts")).first()[0] or 0, CELL_ROWS)
+    cells = cells_for(shared.agg(F.sum("times")).first()[0] or 0, CELL_ROWS)
     matches = (
         passages.join(by_text, "text_key").select("text_key", "seeds", "text")
         .mapInArrow(lambda rows: _suffixes(rows, min_words), _SUFFIX)
