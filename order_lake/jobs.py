@@ -438,12 +438,17 @@ def _events_stream(spark: SparkSession, root: str) -> DataFrame:
     return notification_streams.events_stream(spark, tables.table_path(root, "arrival_events"))
 
 
+def _verdict_log(spark: SparkSession, root: str, run: str) -> str:
+    """Judge all landed drop versions as a stream; returns the folder of the verdicts."""
+    log = f"{run}/drop_verdicts"
+    drop_streams.stream_validate(_landed_stream(spark, root), log, f"{run}/drop_checkpoint").awaitTermination()
+    return log
+
+
 def stream_validate_drops(spark: SparkSession, root: str) -> DataFrame:
     """Verdict per drop version, judged as versions stream in."""
     run = storage.new_run_dir(spark, "stream_validate_drops")
-    q = drop_streams.stream_validate(_landed_stream(spark, root), f"{run}/verdicts", f"{run}/checkpoint")
-    q.awaitTermination()
-    return drop_streams.read_verdicts(spark, f"{run}/verdicts")
+    return drop_streams.read_verdicts(spark, _verdict_log(spark, root, run))
 
 
 def _curate_stream(spark: SparkSession, root: str, job: str) -> str:
@@ -465,9 +470,9 @@ def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def _notification_run(spark: SparkSession, root: str, job: str, with_drops: bool, hourly: bool = False) -> str:
     run = storage.new_run_dir(spark, job)
-    landed = _landed(spark, root) if with_drops else None
+    log = _verdict_log(spark, root, run) if with_drops else None
     q = notification_streams.stream_notifications(
-        spark, _events_stream(spark, root), f"{run}/sink", f"{run}/checkpoint", landed, hourly_counts=hourly
+        spark, _events_stream(spark, root), f"{run}/sink", f"{run}/checkpoint", log, hourly_counts=hourly
     )
     q.awaitTermination()
     return f"{run}/sink"

@@ -78,25 +78,26 @@ def rows_from_drops(
     )
 
 
-def ready_drop_keys(
-    landed: DataFrame,
-    start: _dt.date | None = None,
-    end: _dt.date | None = None,
-    zone: paths.LandingZone = paths.LANDING,
-    drops: DataFrame | None = None,
+def between_dates(
+    landed: DataFrame, start: _dt.date | None, end: _dt.date | None, zone: paths.LandingZone = paths.LANDING
 ) -> DataFrame:
-    """(path, modification_time, dt) of the current drops of ready folders
-    whose date lies in [start, end]. ``drops`` may pass judged current drops
-    (``validation.latest_drops``) already computed for the same objects."""
-    if drops is None:
-        drops = validation.latest_drops(landed, zone)
-    ready = validation.folder_verdicts(drops).where("ready").select(F.col("partition_prefix").alias("folder"))
-    keys = drops.join(ready, "folder", "left_semi").select("path", "modification_time", "dt")
+    """Objects whose folder names a date in [start, end]; an open end does not limit.
+
+    A folder has one date, so this decides on whole folders, and from the path
+    alone: the contents of other days are not parsed.
+    """
+    day = paths.folder_date(paths.folder_of(paths.key_of(F.col("path"), zone)))
     if start is not None:
-        keys = keys.where(F.col("dt") >= F.lit(start))
+        landed = landed.where(day >= F.lit(start))
     if end is not None:
-        keys = keys.where(F.col("dt") <= F.lit(end))
-    return keys
+        landed = landed.where(day <= F.lit(end))
+    return landed
+
+
+def ready_drop_keys(drops: DataFrame) -> DataFrame:
+    """(path, modification_time, dt) of the judged current ``drops`` that lie in ready folders."""
+    ready = validation.folder_verdicts(drops).where("ready").select(F.col("partition_prefix").alias("folder"))
+    return drops.join(ready, "folder", "left_semi").select("path", "modification_time", "dt")
 
 
 def curated_rows(
@@ -106,8 +107,14 @@ def curated_rows(
     zone: paths.LandingZone = paths.LANDING,
     drops: DataFrame | None = None,
 ) -> DataFrame:
-    """Typed rows of every ready drop with folder date in [start, end]."""
-    keys = bounded_broadcast(ready_drop_keys(landed, start, end, zone, drops), BROADCAST_KEY_ROWS)
+    """Typed rows of every ready drop with folder date in [start, end].
+
+    ``drops`` may pass judged current drops (``validation.latest_drops``) already
+    computed for the same objects.
+    """
+    landed = between_dates(landed, start, end, zone)
+    drops = validation.latest_drops(landed, zone) if drops is None else between_dates(drops, start, end, zone)
+    keys = bounded_broadcast(ready_drop_keys(drops), BROADCAST_KEY_ROWS)
     chosen = landed.select("path", "modification_time", "content").join(keys, ["path", "modification_time"])
     return rows_from_drops(chosen).select(*FACT_COLUMNS)
 

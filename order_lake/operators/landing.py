@@ -44,16 +44,19 @@ def misnamed_objects(landed: DataFrame, zone: paths.LandingZone = paths.LANDING)
 
 
 def header_variants(landed: DataFrame, zone: paths.LandingZone = paths.LANDING) -> DataFrame:
-    """Current drops counted by the exact shape of their header record."""
-    current = validation.latest_per_path(
-        validation.drop_versions(landed, zone).select("path", "modification_time", "feed", "content")
+    """Current drops counted by the exact shape of their header record.
+
+    The header is cut out where a version is read; contents are not shuffled.
+    """
+    parsed = validation.with_parsed_text(validation.drop_versions(landed, zone))
+    fields = F.when(
+        F.col("_utf8") & (F.size("_records") >= 1), csvtext.split_fields(F.try_element_at("_records", F.lit(1)))
     )
-    parsed = validation.with_parsed_text(current)
-    header_fields = csvtext.split_fields(F.try_element_at("_records", F.lit(1)))
-    shaped = parsed.where(F.col("_utf8") & (F.size("_records") >= 1)).select(
+    current = validation.latest_per_path(parsed.select("path", "modification_time", "feed", fields.alias("fields")))
+    shaped = current.where(F.col("fields").isNotNull()).select(
         "feed",
-        F.array_join(header_fields, "|").alias("header"),
-        F.array_join(csvtext.normalize_header(header_fields), "|").alias("normalized"),
+        F.array_join("fields", "|").alias("header"),
+        F.array_join(csvtext.normalize_header(F.col("fields")), "|").alias("normalized"),
     )
     return shaped.groupBy("header").agg(
         F.count(F.lit(1)).alias("drops"),

@@ -94,11 +94,10 @@ def _monthly_sums(fact: DataFrame) -> DataFrame:
 
 
 def _growth(fact: DataFrame, months_back: int, prior_name: str) -> DataFrame:
-    cur = _monthly_sums(fact).alias("c")
-    prior = _monthly_sums(fact).select(
-        (F.col("m") + months_back).alias("pm"), F.col("s").alias("ps")
-    )
-    joined = cur.join(prior, F.col("c.m") == F.col("pm"), "left")
+    """Monthly sums beside those of exactly ``months_back`` months earlier; a
+    gap in the calendar leaves the prior value NULL."""
+    earlier = Window.orderBy("m").rangeBetween(-months_back, -months_back)
+    joined = _monthly_sums(fact).withColumn("ps", F.when(F.col("m").isNotNull(), F.sum("s").over(earlier)))
     growth = F.when(
         (F.col("ps") != 0) & F.col("s").isNotNull(),
         F.round(F.lit(100.0) * (F.col("s") - F.col("ps")) / F.col("ps"), 2),
@@ -125,28 +124,39 @@ def _day_sums(fact: DataFrame) -> DataFrame:
     return fact.groupBy("dt").agg(F.sum("sales").alias("s"))
 
 
+def _every_date(days: DataFrame, days_after: int = 0) -> DataFrame:
+    """Day sums with a row for every calendar date from the first day to
+    ``days_after`` days past the last: dt, s (NULL where added) and ``past``
+    (the date is not after the last day)."""
+    following = F.lead("dt").over(Window.orderBy("dt"))
+    until = F.coalesce(F.date_sub(following, 1), F.date_add("dt", days_after))
+    return (
+        days.where(F.col("dt").isNotNull())
+        .select("s", F.col("dt").alias("day"), following.isNotNull().alias("inner"), until.alias("until"))
+        .select("s", "day", "inner", F.explode(F.sequence("day", "until")).alias("dt"))
+        .select(
+            "dt",
+            F.when(F.col("dt") == F.col("day"), F.col("s")).alias("s"),
+            (F.col("inner") | (F.col("dt") == F.col("day"))).alias("past"),
+        )
+    )
+
+
+def _days_back(first: int, last: int):
+    """Window over the calendar days from ``first`` to ``last`` days before a row's own."""
+    return Window.orderBy(F.unix_date("dt")).rangeBetween(-first, -last)
+
+
 def rolling_7day_sales(fact: DataFrame) -> DataFrame:
     """Per calendar date from the first to the last load date: that day's sales
-    and the sales of the seven days ending on it.
-
-    Each day's sum is spread to the seven dates whose window holds it and
-    summed there, so no step needs one ordered partition.
-    """
-    days = _day_sums(fact)
-    span = days.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi"))
-    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("dt"), "hi")
-    spread = (
-        days.select(F.explode(F.sequence(F.col("dt"), F.date_add("dt", 6))).alias("dt"), "s")
-        .groupBy("dt")
-        .agg(F.sum("s").alias("s7"))
-    )
+    and the sales of the seven days ending on it."""
+    week = F.sum("s").over(_days_back(6, 0))
     return (
-        calendar.join(days, "dt", "left")
-        .join(spread, "dt", "left")
+        _every_date(_day_sums(fact))
         .select(
             "dt",
             round2(F.col("s")).alias("day_sales"),
-            F.coalesce(round2(F.col("s7")), F.lit(0.0)).alias("sales_7d"),
+            F.coalesce(round2(week), F.lit(0.0)).alias("sales_7d"),
         )
         .orderBy("dt")
     )
@@ -165,82 +175,79 @@ def sales_anomaly_days(
     fact: DataFrame, lookback_days: int = 28, min_days: int = 14, threshold: float = 3.0
 ) -> DataFrame:
     """Load dates whose sales stray more than ``threshold`` sample standard
-    deviations from the previous ``lookback_days`` days that have sales.
-
-    Each day's sum is copied to the dates whose baseline holds it, then the
-    baseline statistics are plain grouped aggregates.
-    """
-    days = _day_sums(fact).where(F.col("s").isNotNull())
+    deviations from the previous ``lookback_days`` days that have sales."""
+    before = _days_back(lookback_days, 1)
     baseline = (
-        days.select(
-            F.explode(F.sequence(F.date_add("dt", 1), F.date_add("dt", lookback_days))).alias("dt"),
-            "s",
-        )
-        .groupBy("dt")
-        .agg(
-            F.count("s").alias("n"),
-            F.avg("s").alias("baseline_mean"),
-            F.stddev_samp("s").alias("baseline_sd"),
-        )
+        _day_sums(fact)
+        .where(F.col("s").isNotNull() & F.col("dt").isNotNull())
+        .withColumn("n", F.count("s").over(before))
+        .withColumn("baseline_mean", F.avg("s").over(before))
+        .withColumn("baseline_sd", F.stddev_samp("s").over(before))
     )
-    z = (F.col("s") - F.col("baseline_mean")) / F.col("baseline_sd")
+    distance = F.col("s") - F.col("baseline_mean")
     return (
-        days.join(baseline, "dt")
-        .where(
+        baseline.where(
             (F.col("n") >= min_days)
             & (F.col("baseline_sd") > 0)
-            & (F.abs(F.col("s") - F.col("baseline_mean")) > threshold * F.col("baseline_sd"))
+            & (F.abs(distance) > threshold * F.col("baseline_sd"))
+        )
+        .select(
+            "dt",
+            F.col("s").alias("total_sales"),
+            "baseline_mean",
+            "baseline_sd",
+            (distance / F.col("baseline_sd")).alias("z"),
         )
-        .select("dt", F.col("s").alias("total_sales"), "baseline_mean", "baseline_sd", z.alias("z"))
         .orderBy("dt")
     )
 
 
-def forecast_daily_sales(fact: DataFrame, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
+def forecast_daily_sales(fact: DataFrame, horizon_days: int = 28, level_days: int = 364) -> DataFrame:
     """Forecast daily sales for ``horizon_days`` after the last load date.
 
-    Model: the weekday profile of the trailing ``history_weeks`` weeks (days
-    without rows count as zero sales), scaled by the ratio of the latest four
-    weeks to the whole history window, with a 95% band from the weekday's
-    spread. Columns: dt, weekday, forecast_sales, lower_sales, upper_sales,
-    basis_days.
+    All days since the first load date count, those without rows as zero sales.
+    A forecast is the level of the last ``level_days`` days times the share that its
+    month and its weekday have of an average day over the whole history (1 for a
+    month not seen yet). The 95% band comes from how far past days of the same
+    weekday lie from that profile. Columns: dt, weekday, forecast_sales,
+    lower_sales, upper_sales, basis_days (past days with that weekday).
     """
-    days = _day_sums(fact).select("dt", F.coalesce("s", F.lit(0.0)).alias("s"))
-    last = days.agg(F.max("dt").alias("last"))
-    history_days = history_weeks * 7
-    window = last.select(
-        "last", F.explode(F.sequence(F.date_sub("last", history_days - 1), F.col("last"))).alias("dt")
-    )
-    hist = window.join(days, "dt", "left").select(
-        "dt", "last", F.coalesce("s", F.lit(0.0)).alias("s"), F.dayofweek("dt").alias("weekday")
-    )
-    recent = F.col("dt") > F.date_sub("last", 28)
-    profile = hist.groupBy("weekday").agg(
-        F.avg("s").alias("mean"),
-        F.coalesce(F.stddev_samp("s"), F.lit(0.0)).alias("sd"),
-        F.count(F.lit(1)).alias("basis_days"),
-        F.sum("s").alias("sum_all"),
-        F.sum(F.when(recent, F.col("s"))).alias("sum_recent"),
-        F.count(F.when(recent, F.lit(1))).alias("n_recent"),
-    )
-    everything = Window.partitionBy()
-    window_mean = F.sum("sum_all").over(everything) / F.sum("basis_days").over(everything)
-    recent_mean = F.sum("sum_recent").over(everything) / F.sum("n_recent").over(everything)
-    profile = profile.withColumn(
-        "trend", F.when(window_mean > 0, recent_mean / window_mean).otherwise(F.lit(1.0))
-    )
-    future = last.select(
-        F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon_days))).alias("dt")
-    ).withColumn("weekday", F.dayofweek("dt"))
-    point = F.col("mean") * F.col("trend")
+    calendar = _every_date(_day_sums(fact), horizon_days).select(
+        "dt",
+        "past",
+        F.when(F.col("past"), F.coalesce("s", F.lit(0.0))).alias("s"),
+        F.month("dt").alias("month"),
+        F.dayofweek("dt").alias("weekday"),
+    )
+    everything, weekday = Window.partitionBy(), Window.partitionBy("weekday")
+
+    def share(of: Column) -> Column:
+        return F.when(F.col("overall") > 0, F.coalesce(of / F.col("overall"), F.lit(1.0))).otherwise(1.0)
+
+    shaped = (
+        calendar.withColumn("overall", F.avg("s").over(everything))
+        .withColumn("last", F.max(F.when(F.col("past"), F.col("dt"))).over(everything))
+        .withColumn("season", share(F.avg("s").over(Window.partitionBy("month"))))
+        .withColumn("shape", F.col("season") * share(F.avg("s").over(weekday)))
+    )
+    recent = F.col("past") & (F.col("dt") > F.date_sub("last", level_days))
+    recent_sales = F.sum(F.when(recent, F.col("s"))).over(everything)
+    recent_season = F.sum(F.when(recent, F.col("season"))).over(everything)
+    fitted = (
+        shaped.withColumn("level", F.when(recent_season > 0, recent_sales / recent_season).otherwise(0.0))
+        .withColumn("sd", F.stddev_samp(F.col("s") - F.col("overall") * F.col("shape")).over(weekday))
+        .withColumn("basis_days", F.count("s").over(weekday))
+    )
+    point = F.greatest(F.col("level") * F.col("shape"), F.lit(0.0))
+    band = 1.96 * F.coalesce("sd", F.lit(0.0))
     return (
-        future.join(profile, "weekday", "left")
+        fitted.where(~F.col("past"))
         .select(
             "dt",
             "weekday",
             round2(point).alias("forecast_sales"),
-            round2(F.greatest(point - 1.96 * F.col("sd"), F.lit(0.0))).alias("lower_sales"),
-            round2(point + 1.96 * F.col("sd")).alias("upper_sales"),
+            round2(F.greatest(point - band, F.lit(0.0))).alias("lower_sales"),
+            round2(point + band).alias("upper_sales"),
             F.col("basis_days").cast("int").alias("basis_days"),
         )
         .orderBy("dt")

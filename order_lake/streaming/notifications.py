@@ -7,9 +7,10 @@ a batch works on. The merge keeps each message's earliest delivery and the
 batch it was first seen in, so a replayed batch rebuilds the same partitions
 and finds the same new messages. From the merged days the batch also rewrites
 the hourly counts of those partitions, so late messages are counted however late
-they arrive, and it validates the drops named by messages seen for the first
-time, writing one verdict row per (message, key) and the current marker of
-each folder.
+they arrive. For messages seen for the first time it looks up the drops they name
+in the log of verdicts that ``drops.stream_validate`` keeps, one row per drop
+version, and writes one verdict row per (message, key) and the current marker
+of each folder. Contents are thus read once per version, not once per batch.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from order_lake.functions.dates import utc_date
 from order_lake.operators import events, validation
 from order_lake.schema import ARRIVAL_SCHEMA
 from order_lake.sources import sinks, storage, tables
+from order_lake.streaming import drops
 
 MESSAGE_SCHEMA = (
     "event_id string, event_time timestamp, received_at timestamp, Records "
@@ -89,7 +91,7 @@ def _merge_messages(spark: SparkSession, batch: DataFrame, batch_id: int, root:
 
 def _notification_batch(
     spark: SparkSession,
-    landed: DataFrame | None,
+    verdict_log: str | None,
     sink: str,
     zone: paths.LandingZone,
     unit: str,
@@ -99,8 +101,8 @@ def _notification_batch(
         merged = _merge_messages(spark, batch, batch_id, f"{sink}/messages", unit)
         if hourly_counts:
             _write_hourly(merged, sink, unit)
-        if landed is not None:
-            _judge_new_messages(merged, batch_id, landed, sink, zone)
+        if verdict_log is not None:
+            _judge_new_messages(merged, batch_id, drops.read_verdicts(spark, verdict_log), sink, zone)
 
     return handle
 
@@ -121,13 +123,11 @@ def _write_hourly(merged: DataFrame, sink: str, unit: str) -> None:
 
 
 def _judge_new_messages(
-    merged: DataFrame, batch_id: int, landed: DataFrame, sink: str, zone: paths.LandingZone
+    merged: DataFrame, batch_id: int, versions: DataFrame, sink: str, zone: paths.LandingZone
 ) -> None:
-    """Validate the drops named by messages first seen in this batch."""
+    """Report on the drops named by messages first seen in this batch, from their judged ``versions``."""
     new = merged.where(F.col("first_batch") == batch_id)
     notices = events.drop_notifications(new, zone)
-    wanted = notices.select(F.concat(F.lit(zone.root), F.col("key")).alias("path")).distinct()
-    versions = validation.judged_versions(landed.join(wanted, "path", "left_semi"), zone)
     verdicts = events.judge_notified(notices, versions, zone).checkpoint(eager=True)
     verdicts.write.mode("overwrite").parquet(f"{sink}/verdicts/batch={batch_id}")
     folder = paths.folder_of(F.col("key"))
@@ -149,19 +149,21 @@ def stream_notifications(
     stream: DataFrame,
     sink: str,
     checkpoint: str,
-    landed: DataFrame | None = None,
+    verdict_log: str | None = None,
     zone: paths.LandingZone = paths.LANDING,
     unit: str = "day",
     hourly_counts: bool = True,
 ) -> StreamingQuery:
     """Run the notification pipeline over ``stream``: it always keeps the
     de-duplicated message table; ``hourly_counts`` also keeps the hourly
-    counts, and ``landed`` also validates the announced drops. ``unit`` ('day'
-    or 'month') partitions the message and hourly tables."""
+    counts, and with ``verdict_log``, the sink of ``drops.stream_validate``, it also
+    reports on the announced drops. Bring that log up to date first: a drop without
+    a verdict counts as unreadable. ``unit`` ('day' or 'month') partitions the
+    message and hourly tables."""
     if unit not in UNITS:
         raise ValueError(f"unit must be one of {UNITS}")
     return (
-        stream.writeStream.foreachBatch(_notification_batch(spark, landed, sink, zone, unit, hourly_counts))
+        stream.writeStream.foreachBatch(_notification_batch(spark, verdict_log, sink, zone, unit, hourly_counts))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

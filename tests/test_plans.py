@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from order_lake import jobs
+from order_lake.operators import curation, landing, validation
 from order_lake.plans import flows
 from order_lake.sources import sinks, storage, tables
 
@@ -67,3 +68,30 @@ FACT_REPORTS = [
 def test_no_python_evaluation(spark, name):
     text = plan(getattr(jobs, name)(spark, tables_dir("sf0.001")))
     assert not any(node in text for node in PYTHON_NODES)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["yoy_monthly_growth", "mom_monthly_growth", "rolling_7day_sales", "sales_anomaly_days", "forecast_daily_sales"],
+)
+def test_trend_reports_scan_the_fact_once(spark, name):
+    initial = plan(getattr(jobs, name)(spark, tables_dir("sf0.001"))).split("Initial Plan")[-1]
+    assert initial.count("FileScan parquet") == 1
+
+
+def test_header_report_does_not_shuffle_contents(spark):
+    shuffled = landing.header_variants(spark.read.parquet(f"{tables_dir('sf0.001')}/drop_files.parquet"))
+    text = shuffled._jdf.queryExecution().optimizedPlan().toString()
+    latest = text.index("Aggregate [path")
+    assert "content#" not in text[latest:].splitlines()[0]
+
+
+def test_a_dated_curation_filters_paths_in_the_scan(spark):
+    landed = spark.read.parquet(f"{tables_dir('sf0.001')}/drop_files.parquet")
+    day = _dt.date(2016, 11, 25)
+    text = curation.between_dates(landed, day, day)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter" in text
+    parsed = validation.latest_drops(curation.between_dates(landed, day, day))
+    lines = parsed._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    # The date decides in the step just above the scan, below all parsing.
+    assert "Relation" in lines[-1] and "Filter" in lines[-2] and "2016-11-25" in lines[-2]

@@ -100,11 +100,12 @@ def _run_in_two_phases(spark, src_table, pieces, start_query):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_notifications_survive_restart(spark, scale):
     root = tables_dir(scale)
-    landed = spark.read.parquet(f"{root}/drop_files.parquet")
+    drops = drop_streams.landed_stream(spark, f"{root}/drop_files.parquet")
 
     def start(source, work):
+        drop_streams.stream_validate(drops, f"{work}/log", f"{work}/log-cp").awaitTermination()
         stream = notifications.events_stream(spark, source, max_files_per_trigger=1)
-        return notifications.stream_notifications(spark, stream, f"{work}/sink", f"{work}/cp", landed)
+        return notifications.stream_notifications(spark, stream, f"{work}/sink", f"{work}/cp", f"{work}/log")
 
     work = _run_in_two_phases(spark, f"{root}/arrival_events.parquet", 6, start)
     batch_events = spark.read.parquet(f"{root}/arrival_events.parquet")
