@@ -14,6 +14,7 @@ set is broadcast when its checked row count allows.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +63,12 @@ def rows_from_drops(
         v = F.when(i > 0, F.try_element_at("_f", i.cast("int")))
         return F.when(v != "", v)
 
-    return fields.select(
+    return fields.select(*_typed(value), "dt", *keep)
+
+
+def _typed(value: Callable[[str], Column]) -> list[Column]:
+    """The fact's columns but ``dt``, from the text that ``value`` gives for an extract column."""
+    return [
         value("order_id").alias("order_id"),
         date_key(parse_date(value("order_date"))).alias("order_date_key"),
         date_key(parse_date(value("ship_date"))).alias("ship_date_key"),
@@ -73,9 +79,12 @@ def rows_from_drops(
         value("state").alias("state"),
         value("postal_code").alias("postal_code"),
         parse_amount(value("sales")).alias("sales"),
-        F.col("dt"),
-        *keep,
-    )
+    ]
+
+
+def rows_from_lines(lines: DataFrame) -> DataFrame:
+    """Typed fact rows from extract lines, every column text, with their run date ``dt``."""
+    return lines.select(*_typed(lambda name: F.when(F.col(name) != "", F.col(name))), "dt")
 
 
 def between_dates(

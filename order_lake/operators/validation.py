@@ -117,6 +117,24 @@ def latest_drops(landed: DataFrame, zone: paths.LandingZone = paths.LANDING) ->
     return latest_per_path(judged_versions(landed, zone))
 
 
+def judged_slices(lines: DataFrame) -> DataFrame:
+    """Verdict per daily CSV that the slicer wrote, from its lines as Spark's CSV source reads them.
+
+    The source has checked the header by then, and a file without lines gives no row.
+    """
+    return (
+        lines.groupBy(
+            "dt",
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_modification_time").alias("modification_time"),
+        )
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .withColumn("folder", paths.folder_of(paths.drop_key_for(F.col("dt"))))
+        .withColumn("ok", F.lit(True))
+        .withColumn("message", F.format_string("Validated %d rows", F.col("n_rows")))
+    )
+
+
 def validate_drop_files(landed: DataFrame, zone: paths.LandingZone = paths.LANDING) -> DataFrame:
     """One verdict per drop (current version of each drop path)."""
     return latest_drops(landed, zone).select("path", "dt", "ok", "message", "n_rows")

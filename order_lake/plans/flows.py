@@ -175,7 +175,12 @@ def curate(
     ``drops`` may pass the judged current drops when they are already known."""
     rows = curation.curated_rows(landed, start, end, zone, drops)
     sinks.write_curated(rows, curated_root, files_per_day)
-    return sinks.read_day_partitions(spark, curated_root)
+    return curated_days(spark, curated_root, start, end)
+
+
+def curated_days(spark: SparkSession, curated_root: str, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Curated rows of [start, end]; other days in the stage are not read, so a load leaves them alone."""
+    return sinks.read_day_partitions(spark, curated_root).where(F.col("dt").between(F.lit(start), F.lit(end)))
 
 
 def seed_fact(spark: SparkSession, fact: DataFrame, fact_root: str) -> None:
@@ -292,13 +297,14 @@ def master_to_fact(
     slices = slice_master_to_drops(spark, extract, layout.raw, start, end, layout.quarantine).checkpoint(
         eager=True
     )
-    zone = paths.LandingZone(root=storage.qualified(spark, layout.landing) + "/", key_pattern=paths.SLICE_KEY)
-    landed = tables.read_landed_dir(spark, layout.raw, glob="*.csv")
-    drops = validation.latest_drops(landed, zone).checkpoint(eager=True)
-    verdicts = validation.folder_verdicts(drops).checkpoint(eager=True)
+    lines = tables.read_master_csv(spark, layout.raw).where(F.col("dt").between(F.lit(start), F.lit(end)))
+    verdicts = validation.folder_verdicts(validation.judged_slices(lines)).checkpoint(eager=True)
     record_status(spark, verdicts, layout.status)
-    curated = curate(spark, landed, layout.curated, start, end, zone, drops=drops)
     loaded_days = ready_days(verdicts, start, end)
+    # One row per day at most, so the broadcast is bounded by the calendar.
+    ready_lines = lines.join(F.broadcast(loaded_days), "dt", "left_semi")
+    sinks.write_curated(curation.rows_from_lines(ready_lines), layout.curated)
+    curated = curated_days(spark, layout.curated, start, end)
     after = load_into(spark, curated, fact, layout)
     check_loaded(curated, loaded_days)
     counts = after.groupBy("dt").agg(F.count(F.lit(1)).alias("rows_loaded"))

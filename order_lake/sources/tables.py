@@ -65,14 +65,16 @@ def read_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_master_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Master extract from a headered CSV file, every column kept as text.
+    """Extract lines from a headered CSV file or a folder of such files, as text.
 
     Quotes are escaped by doubling, and quoted fields may hold line breaks.
     A large extract without embedded line breaks can pass ``multi_line=False``
-    so the file splits across tasks.
+    so the file splits across tasks. In a folder all files must have the same
+    header; another one fails the read. ``dt=`` folders add their date as ``dt``.
     """
     raw = (
         spark.read.option("header", True)
+        .option("enforceSchema", False)
         .option("escape", '"')
         .option("multiLine", multi_line)
         .option("inferSchema", False)

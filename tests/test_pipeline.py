@@ -104,6 +104,24 @@ def test_master_to_fact_backfill(spark, scale):
     assert_same_rows(got, expected_fact_from_extract(root), tol=1e-9)
 
 
+def test_the_flow_runs_from_a_master_csv_file(spark):
+    root = tables_dir("odd")
+    path = f"{storage.new_run_dir(spark, 'test_master_file')}/master.csv"
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w", encoding="utf-8", newline="") as out:
+        writer = csv.writer(out)
+        writer.writerow(DROP_HEADER)
+        writer.writerows([_none(v) for v in row] for row in _extract_pd(root)[EXTRACT_COLUMNS].itertuples(index=False))
+    layout = flows.RunLayout(storage.new_run_dir(spark, "test_from_csv"))
+    report, fact = flows.master_to_fact(spark, tables.read_master_csv(spark, path), layout, RUN_START, RUN_END)
+    want = expected_fact_from_extract(root)
+    assert_same_rows(rows_of(fact), want, tol=1e-9)
+    per_day = Counter(r[10] for r in want)
+    assert_same_rows(rows_of(report), [(day, "loaded", n) for day, n in per_day.items()])
+    status = spark.read.parquet(layout.status).select("partition_prefix", "ok", "message")
+    assert_same_rows(rows_of(status), [(f"raw/dt={day}", True, f"Validated {n} rows") for day, n in per_day.items()])
+
+
 def test_run_daily_load_replaces_the_day_and_reruns_safely(spark):
     root = tables_dir("sf0.01")
     day = _dt.date(2016, 11, 25)
