@@ -317,16 +317,9 @@ def list_curated_files(spark: SparkSession, root: str) -> DataFrame:
     """Parquet files and rows per curated day, as a loader would list them."""
     layout = _layout(spark, "list_curated_files")
     curated = flows.curate(spark, _landed(spark, root), layout.curated, RUN_START, RUN_END)
-    files = (
-        tables.read_landed_dir(spark, layout.curated, glob="*.parquet")
-        .select(F.regexp_extract("path", r"/dt=(\d{4}-\d{2}-\d{2})/[^/]*\z", 1).alias("d"))
-        .select(F.to_date("d").alias("dt"))
-        .groupBy("dt")
-        .agg(F.count(F.lit(1)).cast("int").alias("parquet_files"))
-    )
-    rows = curated.groupBy("dt").agg(F.count(F.lit(1)).alias("rows"))
-    return files.join(rows, "dt", "left").select(
-        "dt", "parquet_files", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
+    files = curated.groupBy("dt", F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+    return files.groupBy("dt").agg(
+        F.count(F.lit(1)).cast("int").alias("parquet_files"), F.sum("rows").alias("rows")
     )
 
 
