@@ -146,3 +146,12 @@ def test_packing_holds_every_word_and_keeps_like_texts_apart(spark):
     for members in bins.values():
         assert sum(r["n_words"] for r in members) <= 500
         assert len({source[r["doc_id"]] for r in members}) == len(members) == len({text[r["doc_id"]] for r in members})
+
+
+def test_packed_pieces_hold_the_whole_text(spark):
+    rows = [(1, " a\tb\n\nc é  d\n"), (1, " a\tb\n\nc é  d\n"), (1, "other"), (2, ""), (3, None), (None, "x y z")]
+    found = pack(documents(spark, rows), capacity=2).collect()
+    assert all(len((r["text"] or "").split()) == r["n_words"] for r in found)
+    texts = Counter((r["doc_id"], r["piece"], r["text"]) for r in found)
+    cut = {(1, 0, " a\tb\n\n"): 2, (1, 1, "c é  "): 2, (1, 2, "d\n"): 2, (1, 0, "other"): 1}
+    assert texts == cut | {(2, 0, ""): 1, (3, 0, None): 1, (None, 0, "x y "): 1, (None, 1, "z"): 1}
