@@ -2,7 +2,7 @@
 
 Everything is computed by DataFrame functions. Lines are compared by the hash of
 their normalised form; a line that more distinct texts of a host hold than the limit
-allows counts as boilerplate, and a document that consists mostly of it is rejected.
+allows counts as boilerplate and is removed. A document is judged by what remains.
 """
 
 from __future__ import annotations
@@ -22,6 +22,11 @@ MIN_REMAINING = 0.5
 _SPACES = " \t\n\x0b\x0c\r"
 
 
+def _line_key(line: Column) -> Column:
+    """Hash of a line without regard to case, outer white space and numbers."""
+    return F.xxhash64(F.regexp_replace(F.lower(F.btrim(line, F.lit(_SPACES))), "[0-9]+", "0"))
+
+
 def _windows(hashes: str) -> Column:
     """One hash per run of five words."""
     starts = F.sequence(F.lit(1), F.size(hashes) - WINDOW_WORDS + 1)
@@ -78,29 +83,35 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.transform(
             "lines",
             lambda line: F.struct(
-                F.xxhash64(F.regexp_replace(F.lower(F.btrim(line, F.lit(_SPACES))), "[0-9]+", "0")).alias("line"),
+                _line_key(line).alias("line"),
                 F.length(line).alias("chars"),
             ),
         ).alias("lines"),
     )
 
 
+def _failed() -> Column:
+    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+
+
 def judge_documents(docs: DataFrame, max_share: float = MAX_SHARE, max_texts: int = MAX_TEXTS) -> DataFrame:
-    """Measures and verdict for every row of ``docs``.
+    """Measures, verdict and cleaned text for every row of ``docs``.
 
     ``docs`` has ``doc_id``, ``text`` and ``source`` (the host); other columns are
-    ignored. ``base_failed`` marks texts of under ten words or with over a fifth of
-    their words in repeated five-word windows. ``kept`` is false for these and for
-    texts of which less than half remains without boilerplate lines
-    (``boilerplate_chars`` of ``line_chars``). Equal texts of a host count once, so a
-    much-copied document is no boilerplate. Rows without a source form one host.
+    ignored. ``clean_text`` is the text without its boilerplate lines. ``base_failed``
+    marks texts of under ten words or with over a fifth of their words in repeated
+    five-word windows. ``kept`` is false for these, for texts whose cleaned text fails
+    in the same way, and for texts of which less than half remains
+    (``boilerplate_chars`` of ``line_chars`` are removed). Equal texts of a host count
+    once, so a much-copied document is no boilerplate. Rows without a source form one
+    host.
     """
-    narrow = docs.select("doc_id", "text", F.coalesce("source", F.lit("")).alias("host"))
-    measured = saved(
-        text_measures(narrow).withColumn("text_key", F.xxhash64("text")).drop("text")
-        .withColumn("row", F.monotonically_increasing_id()),
-        "measures",
+    keys = ["id_key", "host", "text_key"]
+    narrow = docs.select(
+        "doc_id", "text", F.coalesce("source", F.lit("")).alias("host"),
+        F.xxhash64("doc_id").alias("id_key"), F.xxhash64("text").alias("text_key"),
     )
+    measured = saved(text_measures(narrow).drop("doc_id", "text"), "measures")
     distinct = measured.select("host", "text_key", F.array_distinct("lines.line").alias("lines")).dropDuplicates(["host", "text_key"])
     limits = distinct.groupBy("host").agg(F.greatest(F.lit(max_texts), F.count("*") * max_share).alias("limit"))
     common = saved(
@@ -110,22 +121,43 @@ def judge_documents(docs: DataFrame, max_share: float = MAX_SHARE, max_texts: in
         "boilerplate",
     )
     removed = (
-        measured.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.*")
+        measured.select(*keys, F.explode("lines.line").alias("line"))
         .join(broadcast_if_small(common), ["host", "line"])
-        .groupBy("row").agg(F.sum("chars").alias("boilerplate_chars"))
+        .groupBy(keys).agg(F.collect_set("line").alias("removed"))
+    )
+
+    def chars(lines: Column) -> Column:
+        return F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + line["chars"])
+
+    boilerplate = F.filter("lines", lambda line: F.array_contains("removed", line["line"]))
+    # Rows that agree in all keys have the same measures, so one of them serves all.
+    measures = (
+        measured.dropDuplicates(keys).join(removed, keys, "left")
+        .withColumn("line_chars", chars(F.col("lines")))
+        .withColumn("boilerplate_chars", F.coalesce(chars(boilerplate), F.lit(0)))
+        .withColumn("base_failed", _failed())
+        .drop("lines")
+    )
+    remaining = F.filter(
+        F.split("text", "\n"),
+        lambda line: (F.btrim(line, F.lit(_SPACES)) == "") | ~F.array_contains("removed", _line_key(line)),
+    )
+    cleaned = narrow.join(measures, keys).withColumn(
+        "clean_text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(remaining, "\n"))
     )
-    line_chars = F.aggregate("lines.chars", F.lit(0).cast("long"), lambda total, chars: total + chars)
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    enough = F.col("line_chars") - F.col("boilerplate_chars") >= MIN_REMAINING * F.col("line_chars")
-    return (
-        measured.withColumn("line_chars", line_chars).drop("lines", "host", "text_key")
-        .join(removed, "row", "left").drop("row")
-        .withColumn("boilerplate_chars", F.coalesce("boilerplate_chars", F.lit(0)))
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & enough)
+    facts = [c for c in measures.columns if c not in (*keys, "removed")]
+    changed = F.col("removed").isNotNull()
+    again = text_measures(
+        cleaned.select(
+            F.struct("doc_id", *facts, "clean_text").alias("row"), changed.alias("changed"),
+            F.when(changed, F.col("clean_text")).alias("text"),
+        )
     )
+    enough = F.col("row.line_chars") - F.col("row.boilerplate_chars") >= MIN_REMAINING * F.col("row.line_chars")
+    kept = ~F.col("row.base_failed") & enough & ~(F.col("changed") & _failed())
+    return again.select("row.*", kept.alias("kept"))
 
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rule measures and verdict of every document."""
+    """Rule measures, verdict and cleaned text of every document."""
     return judge_documents(table(spark, tables_dir, "documents"))

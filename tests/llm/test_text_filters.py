@@ -116,6 +116,15 @@ def test_line_rules_measure_and_reject_boilerplate(spark):
     assert [found[i]["kept"] for i in (100, 200, 300)] == [False, True, True]
 
 
+def test_boilerplate_lines_are_removed_from_the_text(spark):
+    banner = "Read more: 17 comments"
+    rows = [(i, f"{banner.replace('17', str(i))}\n\n{prose(i, 30)}\n{banner.upper()} ") for i in range(30)]
+    rows += [(3, rows[3][1]), (50, f"{prose(50, 30)}\n"), (51, f"{prose(51, 8)}\n{banner}"), (52, None)]
+    found = sorted((r["doc_id"], r["clean_text"], r["kept"]) for r in judge_documents(documents(spark, rows)).collect() if r["doc_id"] != 52)
+    want = [(i, f"\n{prose(i, 30)}", True) for i in [*range(30), 3]]
+    assert found == sorted([*want, (50, f"{prose(50, 30)}\n", True), (51, prose(51, 8), False)])
+
+
 def test_shards_are_exact_and_mixed(spark):
     matrix = communication_matrix([5, 0, 1000, 17], 8, seed=3)
     assert matrix.sum(axis=1).tolist() == [5, 0, 1000, 17] and np.ptp(matrix.sum(axis=0)) <= 1
