@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from order_lake.llm.frames import cells_for, saved, table, texts
+from order_lake.llm.near_duplicates import near_duplicates
 from order_lake.llm.shingles import word_spans
 
 #: Words of one training sequence.
@@ -62,12 +63,17 @@ def best_fit(pieces: Iterable[tuple[int, int, int]], capacity: int) -> list[tupl
 
 def _pack(group: pa.Table, capacity: int) -> pa.Table:
     group = group.sort_by([("n_words", "descending"), ("doc_id", "ascending"), ("piece", "ascending"), ("text_key", "ascending")])
-    number = {name: {} for name in ("source", "text_key")}
-    bits = {
-        name: [1 << seen.setdefault(value, len(seen)) for value in group.column(name).to_pylist()]
-        for name, seen in number.items()
-    }
-    placed = best_fit(zip(group.column("n_words").to_pylist(), bits["source"], bits["text_key"]), capacity)
+    sources, likes = {}, {}
+
+    def bit(seen: dict, value) -> int:
+        return 1 << seen.setdefault(value, len(seen))
+
+    source = [bit(sources, value) for value in group.column("source").to_pylist()]
+    like = [bit(likes, ("text", value)) for value in group.column("text_key").to_pylist()]
+    for i, clusters in enumerate(group.column("clusters").to_pylist()):
+        for value in clusters or ():
+            like[i] |= bit(likes, value)
+    placed = best_fit(zip(group.column("n_words").to_pylist(), source, like), capacity)
     first = group.column("group")[0].as_py() << 32
     bins, places = np.array(placed, dtype=np.int64).T
     return group.select(["doc_id", "piece", "first_word", "n_words", "text_key"]).append_column(
@@ -98,7 +104,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def pack(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack(docs: DataFrame, capacity: int = CAPACITY, clusters: DataFrame | None = None) -> DataFrame:
     """Place whole documents in sequences of at most ``capacity`` words.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored. A text
@@ -107,13 +113,19 @@ def pack(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     say which words of the given text these are, ``sequence_id`` and ``place`` where they
     go. No sequence holds
     two pieces of one source or two equal texts; rows without a source count as one
-    source. A text without words takes a place of length 0.
+    source. A text without words takes a place of length 0. ``clusters`` (``doc_id``,
+    ``component_id``) names groups of documents that are kept apart like equal texts.
     """
     words = F.size(F.split(F.trim(F.translate("text", "\t\n\x0b\x0c\r", "     ")), " +"))
     words = F.when(F.trim(F.translate("text", "\t\n\x0b\x0c\r", "     ")) != "", words).otherwise(0)
     measured = saved(
         docs.select("doc_id", "source", F.xxhash64("text").alias("text_key"), words.alias("total")), "lengths"
     )
+    if clusters is None:
+        measured = measured.withColumn("clusters", F.lit(None).cast("array<long>"))
+    else:
+        own = clusters.groupBy("doc_id").agg(F.collect_set("component_id").alias("clusters"))
+        measured = saved(measured.join(own, "doc_id", "left"), "clustered")
     pieces = measured.withColumn(
         "piece", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("total") / capacity).cast("int") - 1, F.lit(0))))
     ).withColumn("first_word", F.col("piece").cast("long") * capacity)
@@ -134,5 +146,6 @@ def pack(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2,048 words."""
-    return pack(table(spark, tables_dir, "documents"))
+    """All documents packed into sequences of 2,048 words, near duplicates apart."""
+    docs = table(spark, tables_dir, "documents")
+    return pack(docs, clusters=near_duplicates(docs))

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from order_lake.llm.language import identify_languages
 from order_lake.llm.line_rules import judge_documents
-from order_lake.llm.packing import best_fit, pack
+from order_lake.llm.packing import best_fit, pack, packed_documents
 from order_lake.llm.personal_data import find_spans, luhn, redact_text
 from order_lake.llm.quality_model import fit, quality_scores
 from order_lake.llm.sharding import communication_matrix, shuffle_into_shards
 from order_lake.llm.url_rules import PAGE_RULES, judge_urls, site_rule, word_rule
 
-from .samples import documents, prose
+from .samples import changed, documents, prose
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -164,3 +164,10 @@ def test_packed_pieces_hold_the_whole_text(spark):
     texts = Counter((r["doc_id"], r["piece"], r["text"]) for r in found)
     cut = {(1, 0, " a\tb\n\n"): 2, (1, 1, "c é  "): 2, (1, 2, "d\n"): 2, (1, 0, "other"): 1}
     assert texts == cut | {(2, 0, ""): 1, (3, 0, None): 1, (None, 0, "x y "): 1, (None, 1, "z"): 1}
+
+
+def test_near_copies_of_different_sources_never_share_a_sequence(spark, tmp_path):
+    rows = [(10 * i + k, changed(prose(i, 100), k, k % 2), f"s{k}") for i in range(5) for k in range(6)]
+    documents(spark, [*rows, (None, prose(1, 100), "s9")]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = [(r["sequence_id"], r["doc_id"] // 10) for r in packed_documents(spark, str(tmp_path)).collect() if r["doc_id"] is not None]
+    assert len(found) == len(set(found)) == len(rows)
