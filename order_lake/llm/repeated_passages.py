@@ -10,7 +10,7 @@ compared, and each match is extended to the right and to the left.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +24,11 @@ MIN_WORDS = 50
 #: Words of the n-grams that select positions, and n-grams of which one is selected.
 GRAM = 5
 REACH = 16
-#: Suffixes that one task sorts, and documents of one seed that stay together.
+#: Suffixes that one task sorts, and documents up to which a seed stays in one task.
 CELL_ROWS = 20_000
 SEED_DOCS = 5_000
 
-_SUFFIX = "seed long, slice int, text_key long, word int, left binary, right binary"
+_SUFFIX = "seed long, text_key long, word int, left binary, right binary"
 _SPAN = "text_key long, first_word int, n_words int, start int, end int"
 
 
@@ -69,20 +69,20 @@ def _seed_rows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa
 def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     """Suffixes with a shared seed, and the words on both sides as 4-byte hashes, nearest first."""
     length = min_words - REACH + 1
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
     for batch in batches:
         rows = []
         for key, shared, text in zip(batch.column("text_key").to_pylist(), batch.column("seeds").to_pylist(), texts(batch)):
             words = word_hashes(text)
-            slices = {x["seed"]: key % x["slices"] for x in shared}
+            shared = set(shared)
             short = (words >> np.uint64(32)).astype(">u4")
             for start, seed in zip(*(x.tolist() for x in seeds(words, min_words))):
-                if seed in slices:
+                if seed in shared:
                     left = short[max(0, start - min_words) : start][::-1]
                     right = short[start + length : start + length + min_words]
-                    rows.append((seed, slices[seed], key, start, left.tobytes(), right.tobytes()))
-        columns = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 6, kinds)]
-        yield pa.RecordBatch.from_arrays(columns, ["seed", "slice", "text_key", "word", "left", "right"])
+                    rows.append((seed, key, start, left.tobytes(), right.tobytes()))
+        columns = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 5, kinds)]
+        yield pa.RecordBatch.from_arrays(columns, ["seed", "text_key", "word", "left", "right"])
 
 
 def _words(column: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -101,25 +101,24 @@ def _common(words: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(differ.any(axis=1), differ.argmax(axis=1), words.shape[1])
 
 
-def _match(cell: pa.Table, min_words: int) -> pa.Table:
+def _match(cell: pa.Table, min_words: int, sides: Iterable[str]) -> pa.Table:
     """Compare sorted neighbours of different texts and extend what they share."""
     length = min_words - REACH + 1
     word = cell.column("word").to_numpy()
     left, right = _words(cell.column("left"), min_words), _words(cell.column("right"), min_words)
     first, last = word.copy(), word.copy()
     numbered = cell.append_column("at", pa.array(np.arange(len(word))))
-    for side in ("right", "left"):
-        ordered = numbered.sort_by([(name, "ascending") for name in ("seed", "slice", side, "text_key", "word")])
-        at, *group, text = (ordered.column(name).to_numpy() for name in ("at", "seed", "slice", "text_key"))
+    for side in sides:
+        ordered = numbered.sort_by([(name, "ascending") for name in ("seed", side, "text_key", "word")])
+        at, seed, text = (ordered.column(name).to_numpy() for name in ("at", "seed", "text_key"))
         changed = np.zeros(len(at), dtype=bool)
-        for column in (*group, text):
+        for column in (seed, text):
             changed[1:] |= column[1:] != column[:-1]
         runs = np.r_[0, np.flatnonzero(changed), len(at)]
         run = np.cumsum(changed)
         for other in (runs[run] - 1, runs[run + 1]):
             here = np.flatnonzero((other >= 0) & (other < len(at)))
-            for column in group:
-                here = here[column[here] == column[other[here]]]
+            here = here[seed[here] == seed[other[here]]]
             a, b = at[here], at[other[here]]
             back, ahead = _common(left, a, b), _common(right, a, b)
             found = back + length + ahead >= min_words
@@ -129,6 +128,39 @@ def _match(cell: pa.Table, min_words: int) -> pa.Table:
     return pa.table({"text_key": cell.column("text_key").filter(pa.array(found)), "first": first[found], "last": last[found]})
 
 
+def _nearest_others(cells: list[tuple]) -> list:
+    """For each cell the nearest earlier row of another text than its edge row.
+
+    A cell is its edge row, its far row, and the row of another text nearest to the far one.
+    """
+    found, seen = [], []
+    for edge, far, other in cells:
+        found.append(next((row for row in seen if row["text_key"] != edge["text_key"]), None))
+        other = other or next((row for row in seen if row["text_key"] != far["text_key"]), None)
+        seen = [far, other] if other else [far]
+    return found
+
+
+def _ranges(suffixes: DataFrame, side: str, cells: int) -> DataFrame:
+    """Suffixes in ranges of their order by ``side``, each with the neighbours beyond both its ends."""
+    order = ["seed", side, "text_key", "word"]
+    dealt = saved(suffixes.repartitionByRange(cells, *order).withColumn("cell", F.spark_partition_id().cast("long")), side)
+    row = F.struct(*order, "left" if side == "right" else "right")
+    ends = saved(dealt.groupBy("cell").agg(F.min(row).alias("low"), F.max(row).alias("high")), "ends")
+    inner = dealt.join(F.broadcast(ends), "cell").groupBy("cell").agg(
+        F.min(F.when(F.col("text_key") != F.col("low.text_key"), row)).alias("above_low"),
+        F.max(F.when(F.col("text_key") != F.col("high.text_key"), row)).alias("below_high"),
+    )
+    found = ends.join(inner, "cell").orderBy("cell").collect()
+    before = _nearest_others([(r["low"], r["high"], r["below_high"]) for r in found])
+    after = _nearest_others([(r["high"], r["low"], r["above_low"]) for r in reversed(found)])[::-1]
+    border = [
+        (*(row[name] for name in ("seed", "text_key", "word", "left", "right")), r["cell"])
+        for r, *rows in zip(found, before, after) for row in rows if row
+    ]
+    return dealt.unionByName(dealt.sparkSession.createDataFrame(border, f"{_SUFFIX}, cell long"))
+
+
 def _spans(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     """Overlapping matches of a text joined, with their place in code points; a copied text as a whole."""
     for batch in batches:
@@ -179,22 +211,32 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         "seeds",
     )
     shared = saved(found.groupBy("seed").agg(F.count("*").alias("texts"), F.sum("times").alias("times")).where("texts > 1"), "shared")
-    slices = F.ceil(F.col("texts") / SEED_DOCS).cast("int").alias("slices")
+    frequent = F.col("texts") > SEED_DOCS
     by_text = saved(
-        found.join(shared, "seed").groupBy("text_key").agg(F.collect_list(F.struct("seed", slices)).alias("seeds")), "by_text"
+        found.join(shared, "seed").groupBy("text_key").agg(F.collect_list(F.struct("seed", frequent.alias("frequent"))).alias("seeds")), "by_text"
     )
     wanted = saved(by_text.select("text_key").union(copies.select("text_key")).distinct(), "wanted")
     passages = saved(once.join(broadcast_if_small(wanted), "text_key").dropDuplicates(["text_key"]), "texts")
 
+    def suffixes(often: bool) -> DataFrame:
+        own = F.filter("seeds", lambda x: x["frequent"] == F.lit(often))["seed"]
+        chosen = by_text.select("text_key", own.alias("seeds")).where("size(seeds) > 0")
+        return passages.join(chosen, "text_key").select("text_key", "seeds", "text").mapInArrow(
+            lambda rows: _suffixes(rows, min_words), _SUFFIX
+        )
+
+    def matched(dealt: DataFrame, *sides: str) -> DataFrame:
+        return dealt.groupBy("cell").applyInArrow(
+            lambda cell: _match(cell, min_words, sides), "text_key long, first int, last int"
+        )
+
     cells = cells_for(shared.agg(F.sum("times")).first()[0] or 0, CELL_ROWS)
-    matches = (
-        passages.join(by_text, "text_key").select("text_key", "seeds", "text")
-        .mapInArrow(lambda rows: _suffixes(rows, min_words), _SUFFIX)
-        .withColumn("cell", F.pmod(F.xxhash64("seed", "slice"), F.lit(cells)))
-        .groupBy("cell")
-        .applyInArrow(lambda cell: _match(cell, min_words), "text_key long, first int, last int")
-        .groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("matches"))
-    )
+    matches = matched(suffixes(False).withColumn("cell", F.pmod(F.xxhash64("seed"), F.lit(cells))), "right", "left")
+    if times := shared.where(frequent).agg(F.sum("times")).first()[0]:
+        often = saved(suffixes(True), "frequent")
+        for side in ("right", "left"):
+            matches = matches.union(matched(_ranges(often, side, cells_for(times, CELL_ROWS)), side))
+    matches = matches.groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("matches"))
     spans = passages.join(matches, "text_key", "left").where("copied or matches is not null").mapInArrow(
         lambda rows: _spans(rows, min_words), _SPAN
     )

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from order_lake.llm import repeated_passages as passages
 from order_lake.llm.components import connected_components
 from order_lake.llm.decontamination import benchmark_matches
 from order_lake.llm.near_duplicates import near_duplicates
@@ -70,6 +71,15 @@ def test_repeated_passages_cover_all_shared_windows(spark):
         assert texts[r["doc_id"]][r["start"] : r["end"]].split() == words
 
 
+def test_longer_matches_around_a_frequent_seed_are_found(spark, monkeypatch):
+    monkeypatch.setattr(passages, "SEED_DOCS", 20)
+    monkeypatch.setattr(passages, "CELL_ROWS", 50)
+    common = prose(1, 48)
+    rows = [(i, f"{prose(1000 + i, 30)} {common} {prose(5000 + i // 2 if i < 60 else 7000 + i, 4)} {prose(9000 + i, 30)}") for i in range(300)]
+    found = repeated_passages(documents(spark, rows)).collect()
+    assert sorted((r["doc_id"], r["first_word"], r["n_words"]) for r in found) == [(i, 30, 52) for i in range(60)]
+
+
 def test_benchmark_items_are_found_inside_long_documents(spark):
     items = [(i, prose(700 + i, n)) for i, n in enumerate((5, 6, 9, 15, 33, 64, 65, 200))]
     rows = [(i, f"{prose(i, 3000)} {text}, {prose(50 + i, 40 * i)}") for i, text in items]
