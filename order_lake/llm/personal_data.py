@@ -39,9 +39,20 @@ _NUMBERS = {
     "card": re.compile(r"[0-9](?:[ -]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
-_LOGIN = re.compile(r"[^\s/:@]{1,64}:[^\s/@]{1,64}(?=@)")
-_SECRET = re.compile(r"""["']?\s{0,3}[=:]\s{0,3}["']?([A-Za-z0-9_+/=-]{12,})""")
-_IBAN = re.compile(r"\W{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+_LOGIN = re.compile(r"[^\s/:@]++:[^\s/@]++(?=@)")
+_SECRET = re.compile(
+    r"""["']?\s{0,3}[=:]\s{0,3}(?:(?i:bearer|basic)\s+)?(?:"(?=[^"\n]+")|'(?=[^'\n]+')|["']?)"""
+    r"""((?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|[^\s"']\S*)"""
+)
+_IBAN = re.compile(r"\W{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
+#: Characters of an IBAN by country.
+_IBAN_LENGTHS = {entry[:2]: int(entry[2:]) for entry in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 "
+    "DK18 DO28 EE20 EG29 ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 "
+    "IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 "
+    "MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 "
+    "SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30"
+).split()}
 
 _SPANS = "doc_id long, spans array<struct<kind:string,start:int,end:int>>"
 _SPANS_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -80,9 +91,14 @@ def _valid(kind: str, text: str) -> bool:
     return 12 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
 
 
-def _iban(text: str) -> bool:
-    text = text.replace(" ", "")
-    return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97 == 1
+def _iban_end(text: str, start: int, end: int) -> int | None:
+    """Where the IBAN at ``start`` ends by its country's length, if its check digits are right."""
+    places = [i for i in range(start, end) if text[i] != " "][: _IBAN_LENGTHS.get(text[start : start + 2])]
+    end = places[-1] + 1
+    if len(places) < _IBAN_LENGTHS.get(text[start : start + 2], 0) or re.match("[A-Za-z0-9]", text[end : end + 1]):
+        return None
+    code = "".join(text[i] for i in places)
+    return end if int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1 else None
 
 
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:
@@ -110,9 +126,11 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
         elif cue == "login" and (found := _LOGIN.match(text, at + 1)):
             spans.append((cue, *found.span()))
         elif cue == "secret" and (found := _SECRET.match(text, at + 1)):
-            spans.append((cue, *found.span(1)))
-        elif cue == "account" and (found := _IBAN.match(text, at + 1)) and _iban(found[1]):
-            spans.append((cue, *found.span(1)))
+            quoted = text[found.end() : found.end() + 1] in ('"', "'")
+            value = found[1] if quoted else found[1].rstrip(".,;)]}\"'") or found[1]
+            spans.append((cue, found.start(1), found.start(1) + len(value)))
+        elif cue == "account" and (found := _IBAN.match(text, at + 1)) and (end := _iban_end(text, *found.span(1))):
+            spans.append((cue, found.start(1), end))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 

@@ -61,6 +61,21 @@ def test_spans_of_every_kind_and_redaction():
     assert redact_text(None) is None and redact_text("") == ""
 
 
+def test_long_logins_short_passwords_tokens_and_accounts_are_redacted_whole():
+    # All names, passwords, tokens and accounts here are made up for the test.
+    long = "u" * 80
+    cases = {
+        "IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX": "IBAN <account> BIC COBADEFFXXX",
+        "IBAN DE89 3704 0044 0532 0130 01 BIC": "IBAN DE89 3704 0044 0532 0130 01 BIC",
+        "password: hi!7, then": "password: <secret>, then",
+        'password="two words" x': 'password="<secret>" x',
+        '{"token":"eyJh.eyJz.c2ln","n":1}': '{"token":"<secret>","n":1}',
+        "token: Bearer eyJh.eyJz.c2ln.": "token: Bearer <secret>.",
+        f"ftp://{long}:{long}@/x": "ftp://<login>@/x",
+    }
+    assert {text: redact_text(text) for text in cases} == cases
+
+
 def test_address_rules(spark):
     urls = {
         "http://a.net/x": ("net/", "block"), "https://www.Example.NET/en/1?q": ("example.net/en/", "allow"),
