@@ -21,7 +21,6 @@ from order_lake.llm.frames import broadcast_if_small, saved, table, texts
 from order_lake.llm.shingles import ngram_hashes, word_hashes
 
 MINIMA = 48
-SMALLEST = 4
 #: Items that every task holds at once, a few dozen megabytes; more items take more passes.
 ITEMS_PER_PASS = 20_000
 #: Shingles of a document that are hashed at once.
@@ -49,7 +48,7 @@ class ItemIndex:
         self.items = [(item, shingles) for item, shingles in sets if len(shingles)]
         parts: dict[int, list[int]] = {}
         for i, (_, shingles) in enumerate(self.items):
-            parts.setdefault(max(SMALLEST, int(len(shingles) - 1).bit_length()), []).append(i)
+            parts.setdefault(int(len(shingles) - 1).bit_length(), []).append(i)
         self.parts = {}
         for size, members in sorted(parts.items()):
             minima = np.concatenate([(self.items[i][1] * _FACTORS[:, None]).min(axis=1) for i in members])

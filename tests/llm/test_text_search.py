@@ -8,7 +8,7 @@ import pytest
 
 from order_lake.llm import repeated_passages as passages
 from order_lake.llm.components import connected_components
-from order_lake.llm.decontamination import benchmark_matches
+from order_lake.llm.decontamination import ItemIndex, _shingles, benchmark_matches
 from order_lake.llm.near_duplicates import near_duplicates
 from order_lake.llm.repeated_passages import repeated_passages
 
@@ -92,3 +92,10 @@ def test_benchmark_items_are_found_inside_long_documents(spark):
     found = benchmark_matches(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r["doc_id"], r["item_id"]): r["n_shared"] for r in found} == want
     assert len(want) > len(items) - 2
+
+
+def test_items_of_one_or_two_shingles_are_never_overlooked():
+    items = [(i, prose(i, 5 + i % 2).encode()) for i in range(300)]
+    index = ItemIndex(items, 5)
+    for i, text in items:
+        assert i in index.candidates(_shingles(f"{prose(1000 + i, 300)} {text.decode()} {prose(2000 + i, 300)}".encode(), 5))
