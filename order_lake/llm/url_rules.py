@@ -21,8 +21,31 @@ from order_lake.llm.frames import table
 #: Publisher rules of the page report: verdict and host with path prefix.
 PAGE_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
-#: Words that mark unwanted sites when they stand alone in a host or path.
-UNWANTED_WORDS = ("casino", "poker", "betting", "porn", "xxx", "viagra", "escort", "malware", "torrent", "warez")
+#: Words that mark unwanted sites, by subject: alone in a host or path, alone in a host, or anywhere in a host.
+#: The first two also count in the plural.
+UNWANTED = {
+    "gambling": (
+        "casino poker betting gambling roulette blackjack baccarat sportsbook bookmaker jackpot bingo",
+        "bet gamble gambler wager slot lotto lottery", "casino sportsbet sportsbook pokerstar onlinepoker freebet",
+    ),
+    "adult": (
+        "porn porno xxx escort hentai camgirl milf nsfw striptease hardcore-sex",
+        "sex sexy nude erotic adult fetish hookup", "porno xxxvideo sexcam livesex hentai",
+    ),
+    "pharmacy": (
+        "viagra cialis levitra tramadol xanax phentermine sildenafil tadalafil",
+        "pill pharmacy pharmacies drugstore steroid meds", "viagra onlinepharmacy cheapmeds cheappills",
+    ),
+    "spam": (
+        "spam spammer phishing malware spyware ransomware clickbait scam payday-loan",
+        "backlink linkfarm giveaway replica doorway", "spamfarm linkfarm freemoney replicawatch paydayloan",
+    ),
+    "advertising": (
+        "adserver adservice adclick adtracker popunder doubleclick clicktrack",
+        "ad advert adx banner tracker tracking telemetry affiliate popup", "adserver adservice adtrack doubleclick clicktrack",
+    ),
+    "piracy": ("torrent warez keygen cracked-software", "crack nulled serialz", "torrent warez keygen"),
+}
 
 #: Rules are held by every task; this many stay within a few megabytes.
 MAX_RULES = 100_000
@@ -53,7 +76,26 @@ def site_rule(verdict: str, site: str) -> Rule:
 
 def word_rule(word: str) -> Rule:
     """A rule that blocks addresses in which ``word`` stands alone."""
-    return Rule(word, "block", rf"(?i)(?<![a-z0-9]){re.escape(word)}(?![a-z0-9])", (word.lower(),))
+    return Rule(word, "block", rf"(?i)(?<![a-z0-9]){re.escape(word)}(?![a-z0-9])", tuple(_TOKEN.findall(word.lower())))
+
+
+def host_rule(word: str, part: bool = False) -> Rule:
+    """A rule that blocks hosts in which ``word`` stands alone, or as any ``part`` of a name."""
+    if part:
+        return Rule(f"*{word}*/", "block", rf"^[^/]*{re.escape(word)}", ())
+    return Rule(f"{word}/", "block", rf"^(?:[^/]*[^a-z0-9/])?{re.escape(word)}(?![a-z0-9])", (word,))
+
+
+def unwanted_rules() -> list[Rule]:
+    """The general rules for unwanted sites of every subject."""
+    rules = {}
+    for anywhere, in_host, within in UNWANTED.values():
+        for make, words in ((word_rule, anywhere), (host_rule, in_host)):
+            for word in words.split():
+                for form in (word, f"{word}s"):
+                    rules[make(form).name] = make(form)
+        rules |= {rule.name: rule for rule in (host_rule(word, part=True) for word in within.split())}
+    return list(rules.values())
 
 
 def split_url(url: str | None) -> tuple[str, str]:
@@ -88,7 +130,7 @@ def _judge(batches: Iterator[pa.RecordBatch], rules: list[Rule], filed: dict[str
 def judge_urls(pages: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     """A verdict for every row of ``pages`` (``page_id``, ``url``; other columns are ignored).
 
-    Publisher rules come before word rules; among them the longest name wins, and of
+    Publisher rules come before general ones; among them the longest name wins, and of
     two equally long ones the blocking one. Without a match the verdict is ``allow``.
     ``rule`` names the publisher rule that decided, ``pattern`` any rule that did. A
     null address, or one without ``://``, has empty parts and is allowed.
@@ -109,6 +151,6 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule]) -> DataFrame:
 
 
 def page_verdicts(spark, tables_dir: str) -> DataFrame:
-    """Verdicts for the addresses of all pages by the publisher rules and the unwanted words."""
-    rules = [*(site_rule(*rule) for rule in PAGE_RULES), *map(word_rule, UNWANTED_WORDS)]
+    """Verdicts for the addresses of all pages by the publisher rules and the general rules."""
+    rules = [*(site_rule(*rule) for rule in PAGE_RULES), *unwanted_rules()]
     return judge_urls(table(spark, tables_dir, "pages"), rules)

@@ -14,7 +14,7 @@ from order_lake.llm.packing import best_fit, pack, packed_documents
 from order_lake.llm.personal_data import find_spans, luhn, redact_text
 from order_lake.llm.quality_model import fit, quality_scores
 from order_lake.llm.sharding import communication_matrix, shuffle_into_shards
-from order_lake.llm.url_rules import PAGE_RULES, judge_urls, site_rule, word_rule
+from order_lake.llm.url_rules import PAGE_RULES, judge_urls, site_rule, unwanted_rules, word_rule
 
 from .samples import changed, documents, prose
 
@@ -90,6 +90,15 @@ def test_address_rules(spark):
     assert found == dict(enumerate(urls.values()))
 
 
+def test_general_rules_block_unwanted_hosts_and_word_forms(spark):
+    # The addresses are made up for the test.
+    bad = ["free-bets.com/a", "best-casinos.org/", "mycasino24.com/", "cheap-pills.net/", "spam-farm.com/x", "ads-track.io/p", "a.com/torrents/1"]
+    good = ["news.example.com/adult-education", "alphabet.com/", "specialist.org/", "shadows.com/", "a.com/pills-and-health", "middlesex.ac.uk/"]
+    pages = spark.createDataFrame(list(enumerate(f"http://{url}" for url in bad + good)), "page_id long, url string")
+    found = {r["page_id"]: r["verdict"] for r in judge_urls(pages, unwanted_rules()).collect()}
+    assert [found[i] for i in range(len(found))] == ["block"] * len(bad) + ["allow"] * len(good)
+
+
 def test_language_leans_on_markup_and_host_when_the_text_is_silent(spark):
     words = {"en": "the house and the tree with water ", "de": "das haus und der baum mit wasser "}
     docs = spark.createDataFrame([(text * 20, lang) for lang, text in words.items()], "text string, lang string")
