@@ -37,7 +37,7 @@ def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:
 
 
 def _hypergeometric(random: np.random.Generator, good: int, bad: int, draws: int) -> int:
-    """Good balls among ``draws``; beyond numpy's range of 10**9 by halving the urn's draws."""
+    """Good balls among ``draws``; from 10**9 balls, numpy's limit, a rounded normal draw of equal mean and spread."""
     if not good or not draws:
         return 0
     if not bad:
