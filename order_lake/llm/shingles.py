@@ -48,6 +48,16 @@ def word_spans(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def count_words(data: bytes | None) -> int:
+    """How many words ``data`` has, without a copy of them."""
+    codes, total, gap_before = np.frombuffer(data or b"", dtype=np.uint8), 0, True
+    for start in range(0, len(codes), PIECE_BYTES):
+        gap = _SPACE[codes[start : start + PIECE_BYTES]]
+        total += int(np.count_nonzero(gap[:-1] > gap[1:])) + bool(gap_before and not gap[0])
+        gap_before = gap[-1]
+    return total
+
+
 def _pieces(data: bytes):
     """The bytes cut behind white space into pieces of about a megabyte."""
     start = 0
