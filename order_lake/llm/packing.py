@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from order_lake.llm.frames import cells_for, saved, table, texts
 from order_lake.llm.near_duplicates import near_duplicates
-from order_lake.llm.shingles import word_spans
+from order_lake.llm.shingles import count_words, word_spans
 
 #: Words of one training sequence.
 CAPACITY = 2048
@@ -81,6 +81,12 @@ def _pack(group: pa.Table, capacity: int) -> pa.Table:
     ).append_column("place", pa.array(places.astype(np.int32)))
 
 
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        total = pa.array([count_words(text) for text in texts(batch)], pa.int64())
+        yield batch.select(["doc_id", "source", "text_key"]).append_column("total", total)
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per piece with its text; the pieces of a document in order give its text, white space included."""
     schema = pa.schema([
@@ -116,10 +122,10 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, clusters: DataFrame | None =
     source. A text without words takes a place of length 0. ``clusters`` (``doc_id``,
     ``component_id``) names groups of documents that are kept apart like equal texts.
     """
-    words = F.size(F.split(F.trim(F.translate("text", "\t\n\x0b\x0c\r", "     ")), " +"))
-    words = F.when(F.trim(F.translate("text", "\t\n\x0b\x0c\r", "     ")) != "", words).otherwise(0)
     measured = saved(
-        docs.select("doc_id", "source", F.xxhash64("text").alias("text_key"), words.alias("total")), "lengths"
+        docs.select("doc_id", F.col("source").cast("string"), F.xxhash64("text").alias("text_key"), "text")
+        .mapInArrow(_measure, "doc_id long, source string, text_key long, total long"),
+        "lengths",
     )
     if clusters is None:
         measured = measured.withColumn("clusters", F.lit(None).cast("array<long>"))

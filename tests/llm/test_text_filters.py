@@ -165,6 +165,30 @@ def test_best_fit_takes_the_tightest_compatible_bin():
     assert best_fit(pieces, 100) == [(0, 0), (1, 0), (1, 1), (0, 1), (2, 0), (3, 0)]
 
 
+def plain_best_fit(pieces, capacity):
+    """Look at every open bin for each piece."""
+    bins, placed = [], []
+    for length, source, cluster in pieces:
+        fits = [
+            (left, i) for i, (left, sources, clusters, _) in enumerate(bins)
+            if left >= length and left and not sources & source and not clusters & cluster
+        ]
+        at = min(fits)[1] if fits else len(bins)
+        if not fits:
+            bins.append((capacity, 0, 0, 0))
+        left, sources, clusters, held = bins[at]
+        placed.append((at, held))
+        bins[at] = (left - length, sources | source, clusters | cluster, held + 1)
+    return placed
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 20), st.integers(0, 3), st.integers(0, 5)), max_size=60))
+def test_best_fit_equals_a_linear_search(rows):
+    pieces = [(length, 1 << source, 1 << cluster) for length, source, cluster in rows]
+    assert best_fit(pieces, 20) == plain_best_fit(pieces, 20)
+
+
 def test_packing_holds_every_word_and_keeps_like_texts_apart(spark):
     rows = [(i, prose(i % 150, 20 + 7 * (i % 90)), f"s{i % 7}") for i in range(300)] + [(900, prose(900, 1234), "s0"), (901, "", "s1")]
     found = pack(documents(spark, rows), capacity=500).collect()
