@@ -31,6 +31,10 @@ RECORD = rf"(?=[\s\S])({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\r?\z)"
 FIELD = rf"(?:^|(?<=,))((?:{_QUOTED})?+[^,]*+)"
 _UNQUOTE = r'^"([^"]*+(?:""[^"]*+)*+)"?([\s\S]*)\z'
 
+# A field that ends before the end of its line, and one whose quote is still open there.
+_CLOSED = r'(?:"[^"]*+(?:""[^"]*+)*+"[^,]*+|(?!")[^,]*+)'
+_OPEN = r'"[^"]*+(?:""[^"]*+)*+\z'
+
 BOM = "﻿"
 
 
@@ -49,6 +53,33 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(RECORD), 1)
 
 
+def count_records(text: Column) -> Column:
+    """How many records :func:`split_records` gives, without building them.
+
+    Outside quotes every line break ends a record, so quoted parts are taken out first.
+    """
+    unquoted = F.when(
+        text.contains('"'), F.regexp_replace(text, rf'(?<![^,\n]){_QUOTED}', "q")
+    ).otherwise(text)
+    breaks = F.length(unquoted) - F.length(F.replace(unquoted, F.lit("\n"), F.lit("")))
+    return breaks + F.when((unquoted != "") & ~unquoted.endswith("\n"), 1).otherwise(0)
+
+
+def first_record(text: Column) -> Column:
+    """The first record string, NULL for an empty text."""
+    return F.when(text != "", F.regexp_extract(text, RECORD, 1))
+
+
+def opens_quote(line: Column) -> Column:
+    """A line that begins outside quotes ends inside a quoted field."""
+    return line.rlike(f"^(?:{_CLOSED},)*+{_OPEN}")
+
+
+def stays_quoted(line: Column) -> Column:
+    """A line that begins inside a quoted field ends inside one, the same or another."""
+    return line.rlike(rf'^[^"]*+(?:""[^"]*+)*+(?:\z|"[^,]*+(?:,{_CLOSED})*+,{_OPEN})')
+
+
 def unquote(field: Column) -> Column:
     """Value of one raw field."""
     return F.when(

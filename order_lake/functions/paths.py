@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 LANDING_BUCKET = "retail-landing"
 # Drops delivered by store feeds into the landing bucket.
 DROP_KEY = r"^raw/feed=\d{4}/dt=\d{4}-\d{2}-\d{2}/orders_\d{8}\.csv\z"
-# Drops cut from the master extract by the daily slicer.
-SLICE_KEY = r"^raw/dt=\d{4}-\d{2}-\d{2}/orders_\d{8}\.csv\z"
+# Feed of the drops that the daily slicer cuts from the master extract.
+MASTER_FEED = "9999"
 DT_SEGMENT = r"^dt=\d{4}-\d{2}-\d{2}\z"
 
 
@@ -65,8 +65,8 @@ def feed_of(key: Column) -> Column:
     return F.regexp_extract(key, r"(?:^|/)feed=(\d{4})/", 1)
 
 
-def drop_key_for(d: Column, prefix: str = "raw", stem: str = "orders") -> Column:
-    """Key of the daily drop written for run date ``d``."""
+def drop_key_for(d: Column, feed: str = MASTER_FEED) -> Column:
+    """Key of the drop that ``feed`` delivers for run date ``d``."""
     return F.format_string(
-        f"{prefix}/dt=%s/{stem}_%s.csv", F.date_format(d, "yyyy-MM-dd"), F.date_format(d, "yyyyMMdd")
+        f"raw/feed={feed}/dt=%s/orders_%s.csv", F.date_format(d, "yyyy-MM-dd"), F.date_format(d, "yyyyMMdd")
     )

@@ -43,9 +43,9 @@ def rows_from_drops(
 
     Each data record (every record after the header that is not blank) gives
     one row; repeats stay. Columns named in ``keep`` ride along after ``dt``.
-    Drops already parsed by ``validation.with_parsed_text`` are not parsed again.
     """
-    parsed = drops if "_records" in drops.columns else validation.with_parsed_text(drops, content)
+    parsed = drops.withColumn("_records", csvtext.split_records(csvtext.decode_text(F.col(content))))
+    parsed = parsed.withColumn("_header", validation.header_names(F.try_element_at("_records", F.lit(1))))
     names = {col: F.array_position("_header", name) for col, name in FACT_TEXT_SOURCES.items()}
     names["order_date"] = F.array_position("_header", "order date")
     names["ship_date"] = F.array_position("_header", "ship date")

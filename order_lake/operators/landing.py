@@ -48,11 +48,10 @@ def header_variants(landed: DataFrame, zone: paths.LandingZone = paths.LANDING)
 
     The header is cut out where a version is read; contents are not shuffled.
     """
-    parsed = validation.with_parsed_text(validation.drop_versions(landed, zone))
-    fields = F.when(
-        F.col("_utf8") & (F.size("_records") >= 1), csvtext.split_fields(F.try_element_at("_records", F.lit(1)))
-    )
-    current = validation.latest_per_path(parsed.select("path", "modification_time", "feed", fields.alias("fields")))
+    text = F.when(csvtext.is_utf8(F.col("content")), csvtext.decode_text(F.col("content")))
+    fields = csvtext.split_fields(csvtext.first_record(text))
+    versions = validation.drop_versions(landed, zone)
+    current = validation.latest_per_path(versions.select("path", "modification_time", "feed", fields.alias("fields")))
     shaped = current.where(F.col("fields").isNotNull()).select(
         "feed",
         F.array_join("fields", "|").alias("header"),

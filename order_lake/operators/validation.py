@@ -48,53 +48,44 @@ def missing_names_text(missing: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]"))
 
 
-def with_parsed_text(df: DataFrame, content: str = "content") -> DataFrame:
-    """Add ``_utf8``, ``_records`` (record strings) and ``_header`` (normalised names)."""
-    return (
-        df.withColumn("_utf8", csvtext.is_utf8(F.col(content)))
-        .withColumn(
-            "_records",
-            F.when(F.col("_utf8"), csvtext.split_records(csvtext.decode_text(F.col(content)))),
-        )
-        .withColumn(
-            "_header",
-            csvtext.normalize_header(csvtext.split_fields(F.try_element_at("_records", F.lit(1)))),
-        )
-    )
+def header_names(first_record: Column) -> Column:
+    """Normalised column names of a header record."""
+    return csvtext.normalize_header(csvtext.split_fields(first_record))
+
 
+def with_verdict(df: DataFrame, utf8: Column, records: Column, missing: Column) -> DataFrame:
+    """Add ``ok``, ``message`` and ``n_rows`` from what is known of each file.
 
-def verdict_columns(
-    content: str = "content", required: Sequence[str] = REQUIRED_COLUMNS
-) -> tuple[Column, Column, Column]:
-    """(ok, message, n_rows) over the columns added by :func:`with_parsed_text`."""
-    n_records = F.size("_records")
-    missing = F.array_sort(F.array_except(F.array(*[F.lit(r) for r in required]), F.col("_header")))
+    ``utf8`` is NULL for a file that could not be read, ``records`` counts the header too,
+    and ``missing`` lists the required names that the header lacks.
+    """
+    facts = df.withColumns({"_utf8": utf8, "_n": records, "_missing": F.array_sort(missing)})
+    n, absent = F.col("_n"), F.col("_missing")
     message = (
-        F.when(F.col(content).isNull(), F.lit(READ_ERROR))
+        F.when(F.col("_utf8").isNull(), F.lit(READ_ERROR))
         .when(~F.col("_utf8"), F.lit(DECODE_ERROR))
-        .when(n_records < 2, F.lit(NO_ROWS))
-        .when(F.size(missing) > 0, F.concat(F.lit("Missing columns: "), missing_names_text(missing)))
-        .otherwise(F.format_string("Validated %d rows", n_records - 1))
-    )
-    ok = F.coalesce(F.col(content).isNotNull() & F.col("_utf8"), F.lit(False)) & F.coalesce(
-        (n_records >= 2) & (F.size(missing) == 0), F.lit(False)
+        .when(n < 2, F.lit(NO_ROWS))
+        .when(F.size(absent) > 0, F.concat(F.lit("Missing columns: "), missing_names_text(absent)))
     )
-    n_rows = F.when(ok, (n_records - 1).cast("long"))
-    return ok, message, n_rows
-
-
-def judge(df: DataFrame, content: str = "content", keep_parsed: bool = False) -> DataFrame:
-    """Add ``ok``, ``message`` and ``n_rows`` to rows holding object bytes."""
-    ok, message, n_rows = verdict_columns(content)
-    judged = (
-        with_parsed_text(df, content)
-        .withColumn("ok", ok)
-        .withColumn("message", message)
-        .withColumn("n_rows", n_rows)
+    return (
+        facts.withColumn("_failure", message)
+        .withColumn("ok", F.col("_failure").isNull())
+        .withColumn("message", F.coalesce("_failure", F.format_string("Validated %d rows", n - 1)))
+        .withColumn("n_rows", F.when(F.col("ok"), (n - 1).cast("long")))
+        .drop("_utf8", "_n", "_missing", "_failure")
     )
-    if not keep_parsed:
-        judged = judged.drop("_utf8", "_records", "_header")
-    return judged
+
+
+def judge(df: DataFrame, content: str = "content", required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """Add ``ok``, ``message`` and ``n_rows`` to rows holding object bytes.
+
+    Records are counted and the header is read, but no other record is taken apart.
+    """
+    utf8 = csvtext.is_utf8(F.col(content))
+    text = F.when(utf8, csvtext.decode_text(F.col(content)))
+    names = header_names(csvtext.first_record(F.col("_text")))
+    missing = F.array_except(F.array(*[F.lit(r) for r in required]), names)
+    return with_verdict(df.withColumn("_text", text), utf8, csvtext.count_records(F.col("_text")), missing).drop("_text")
 
 
 def judged_versions(landed: DataFrame, zone: paths.LandingZone = paths.LANDING) -> DataFrame:
@@ -117,24 +108,6 @@ def latest_drops(landed: DataFrame, zone: paths.LandingZone = paths.LANDING) ->
     return latest_per_path(judged_versions(landed, zone))
 
 
-def judged_slices(lines: DataFrame) -> DataFrame:
-    """Verdict per daily CSV that the slicer wrote, from its lines as Spark's CSV source reads them.
-
-    The source has checked the header by then, and a file without lines gives no row.
-    """
-    return (
-        lines.groupBy(
-            "dt",
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("modification_time"),
-        )
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .withColumn("folder", paths.folder_of(paths.drop_key_for(F.col("dt"))))
-        .withColumn("ok", F.lit(True))
-        .withColumn("message", F.format_string("Validated %d rows", F.col("n_rows")))
-    )
-
-
 def validate_drop_files(landed: DataFrame, zone: paths.LandingZone = paths.LANDING) -> DataFrame:
     """One verdict per drop (current version of each drop path)."""
     return latest_drops(landed, zone).select("path", "dt", "ok", "message", "n_rows")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from order_lake.functions import paths
 from order_lake.functions.dates import format_iso, parse_date
-from order_lake.operators import curation, loading, validation
+from order_lake.operators import curation, file_checks, loading, validation
 from order_lake.operators import extract as extract_reports
 from order_lake.schema import EXTRACT_COLUMNS, FACT_COLUMNS, FACT_SCHEMA
 from order_lake.sources import sinks, storage, tables
@@ -48,7 +48,8 @@ class RunLayout:
 
     @property
     def raw(self) -> str:
-        return f"{self.landing}/raw"
+        """Drops cut from the master extract."""
+        return f"{self.landing}/raw/feed={paths.MASTER_FEED}"
 
     @property
     def status(self) -> str:
@@ -158,6 +159,30 @@ def record_status(spark: SparkSession, verdicts: DataFrame, status_root: str) ->
     return spark.read.schema(STATUS_TABLE_SCHEMA).parquet(status_root).drop("month")
 
 
+def judge_slices(spark: SparkSession, slices: DataFrame, raw_root: str) -> DataFrame:
+    """Judged drops of the slicer, from the files as they lie below ``raw_root``.
+
+    ``slices`` are the days and keys it wrote. A file of which nothing is left fails like any other empty drop.
+    """
+    name = paths.file_name_of(F.col("key"))
+    found = file_checks.judge_files(spark, raw_root).withColumn("name", paths.file_name_of(F.col("path")))
+    empty = F.col("path").isNull()
+    return slices.join(found, name == F.col("name"), "left").select(
+        F.coalesce("path", "key").alias("path"),
+        paths.folder_of(F.col("key")).alias("folder"),
+        "dt",
+        F.coalesce("modification_time", F.current_timestamp()).alias("modification_time"),
+        (~empty & F.col("ok")).alias("ok"),
+        F.when(empty, F.lit(validation.NO_ROWS)).otherwise(F.col("message")).alias("message"),
+        "n_rows",
+    )
+
+
+def folders_of_days(root: str, days: DataFrame) -> list[str]:
+    """The ``dt=`` folders of ``days`` below ``root``; one per day, so bounded by the calendar."""
+    return [f"{root}/dt={r['dt']:%Y-%m-%d}" for r in days.select("dt").distinct().orderBy("dt").collect()]
+
+
 # Curation and load ------------------------------------------------------------
 
 def curate(
@@ -178,6 +203,17 @@ def curate(
     return curated_days(spark, curated_root, start, end)
 
 
+def curate_slices(spark: SparkSession, layout: RunLayout, days: DataFrame) -> DataFrame:
+    """Curate the slicer's drops of the ready ``days``; only their files are read."""
+    ready = folders_of_days(layout.raw, days)
+    if not ready:
+        return spark.createDataFrame([], FACT_SCHEMA)
+    lines = tables.read_master_csv(spark, ready, base=layout.raw)
+    sinks.write_curated(curation.rows_from_lines(lines), layout.curated)
+    curated = sinks.read_day_partitions(spark, layout.curated)
+    return curated.join(F.broadcast(days), "dt", "left_semi").select(*FACT_COLUMNS)
+
+
 def curated_days(spark: SparkSession, curated_root: str, start: _dt.date, end: _dt.date) -> DataFrame:
     """Curated rows of [start, end]; other days in the stage are not read, so a load leaves them alone."""
     return sinks.read_day_partitions(spark, curated_root).where(F.col("dt").between(F.lit(start), F.lit(end)))
@@ -297,14 +333,10 @@ def master_to_fact(
     slices = slice_master_to_drops(spark, extract, layout.raw, start, end, layout.quarantine).checkpoint(
         eager=True
     )
-    lines = tables.read_master_csv(spark, layout.raw).where(F.col("dt").between(F.lit(start), F.lit(end)))
-    verdicts = validation.folder_verdicts(validation.judged_slices(lines)).checkpoint(eager=True)
+    verdicts = validation.folder_verdicts(judge_slices(spark, slices, layout.raw)).checkpoint(eager=True)
     record_status(spark, verdicts, layout.status)
     loaded_days = ready_days(verdicts, start, end)
-    # One row per day at most, so the broadcast is bounded by the calendar.
-    ready_lines = lines.join(F.broadcast(loaded_days), "dt", "left_semi")
-    sinks.write_curated(curation.rows_from_lines(ready_lines), layout.curated)
-    curated = curated_days(spark, layout.curated, start, end)
+    curated = curate_slices(spark, layout, loaded_days)
     after = load_into(spark, curated, fact, layout)
     check_loaded(curated, loaded_days)
     counts = after.groupBy("dt").agg(F.count(F.lit(1)).alias("rows_loaded"))

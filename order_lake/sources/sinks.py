@@ -155,12 +155,12 @@ def name_daily_drops(spark: SparkSession, raw_root: str, stem: str = "orders") -
             fs.rename(part, target)
 
 
-def drop_keys(day_rows: DataFrame, prefix: str = "raw", stem: str = "orders") -> DataFrame:
+def drop_keys(day_rows: DataFrame) -> DataFrame:
     """(dt, key, rows_written) for the days a slice writes."""
     return (
         day_rows.groupBy("dt")
         .agg(F.count(F.lit(1)).alias("rows_written"))
-        .select("dt", drop_key_for(F.col("dt"), prefix, stem).alias("key"), "rows_written")
+        .select("dt", drop_key_for(F.col("dt")).alias("key"), "rows_written")
     )
 
 

@@ -64,16 +64,20 @@ def read_events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "arrival_events")
 
 
-def read_master_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_master_csv(
+    spark: SparkSession, path: str | list[str], multi_line: bool = True, base: str | None = None
+) -> DataFrame:
     """Extract lines from a headered CSV file or a folder of such files, as text.
 
     Quotes are escaped by doubling, and quoted fields may hold line breaks.
     A large extract without embedded line breaks can pass ``multi_line=False``
     so the file splits across tasks. In a folder all files must have the same
-    header; another one fails the read. ``dt=`` folders add their date as ``dt``.
+    header; another one fails the read. ``dt=`` folders add their date as ``dt``,
+    also where ``path`` names some of those below ``base``.
     """
+    reader = spark.read.option("basePath", base) if base else spark.read
     raw = (
-        spark.read.option("header", True)
+        reader.option("header", True)
         .option("enforceSchema", False)
         .option("escape", '"')
         .option("multiLine", multi_line)

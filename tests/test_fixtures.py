@@ -159,14 +159,14 @@ def test_landed_folder_keeps_zero_byte_files(spark):
     from order_lake.sources import tables
 
     base = tempfile.mkdtemp(prefix="order-lake-landing-")
-    day = os.path.join(base, "raw", "dt=2015-01-04")
+    day = os.path.join(base, "raw", "feed=9999", "dt=2015-01-04")
     os.makedirs(day)
     # Made-up drops: one good file and one zero-byte upload.
     with open(os.path.join(day, "orders_20150104.csv"), "wb") as fh:
         fh.write(DROPS["lf"][0])
     open(os.path.join(day, "orders_20150105.csv"), "wb").close()
     landed = tables.read_landed_dir(spark, os.path.join(base, "raw"), glob="*.csv")
-    zone = paths.LandingZone(root=storage.qualified(spark, base) + "/", key_pattern=paths.SLICE_KEY)
+    zone = paths.LandingZone(root=storage.qualified(spark, base) + "/")
     got = {r.path.rsplit("/", 1)[-1]: (r.ok, r.message) for r in validation.validate_drop_files(landed, zone).collect()}
     assert got == {
         "orders_20150104.csv": (True, "Validated 2 rows"),

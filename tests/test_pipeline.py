@@ -72,7 +72,7 @@ def test_slice_master_to_drops(spark, scale):
     unreadable = [r for r in _extract_pd(root).itertuples(index=False) if ref.parse_date(_none(r.order_date)) is None]
     assert quarantined.count() == len(unreadable)
     per_day = Counter(r[10] for r in expected_fact_from_extract(root))
-    want = [(d, f"raw/dt={d:%Y-%m-%d}/orders_{d:%Y%m%d}.csv", n) for d, n in per_day.items()]
+    want = [(d, f"raw/feed=9999/dt={d:%Y-%m-%d}/orders_{d:%Y%m%d}.csv", n) for d, n in per_day.items()]
     assert_same_rows(got, want)
     # Every day is one named CSV whose records give back the extract's text.
     ext = _extract_pd(root)
@@ -119,7 +119,46 @@ def test_the_flow_runs_from_a_master_csv_file(spark):
     per_day = Counter(r[10] for r in want)
     assert_same_rows(rows_of(report), [(day, "loaded", n) for day, n in per_day.items()])
     status = spark.read.parquet(layout.status).select("partition_prefix", "ok", "message")
-    assert_same_rows(rows_of(status), [(f"raw/dt={day}", True, f"Validated {n} rows") for day, n in per_day.items()])
+    assert_same_rows(rows_of(status), [(f"raw/feed=9999/dt={day}", True, f"Validated {n} rows") for day, n in per_day.items()])
+
+
+def test_a_damaged_daily_file_keeps_only_its_own_day_out(spark, monkeypatch):
+    # Made-up lines of five days; the files of four are damaged after slicing.
+    start = _dt.date(2016, 3, 1)
+    days = [start + _dt.timedelta(days=i) for i in range(5)]
+    lines = [[f"{i}-{n}"] + ["x"] * 16 for i in range(5) for n in range(3)]
+    for line in lines:
+        line[2] = f"{days[int(line[0][0])]:%Y-%m-%d}"
+    extract = spark.createDataFrame(lines, ", ".join(f"{c} string" for c in EXTRACT_COLUMNS))
+    layout = flows.RunLayout(storage.new_run_dir(spark, "test_damaged"))
+    damage = {
+        days[1]: lambda data: data.replace(b"x", b"\xff", 1), days[2]: lambda data: data.replace(b"Order ID", b"Order No"),
+        days[3]: lambda data: data.split(b"\n")[0], days[4]: lambda data: b"",
+    }
+    named = sinks.name_daily_drops
+
+    def damaged(*args):
+        named(*args)
+        for day, change in damage.items():
+            path = f"{layout.raw}/dt={day}/orders_{day:%Y%m%d}.csv"
+            with open(path, "rb") as file:
+                data = change(file.read())
+            with open(path, "wb") as file:
+                file.write(data)
+            crc = f"{layout.raw}/dt={day}/.orders_{day:%Y%m%d}.csv.crc"
+            if os.path.exists(crc):
+                os.remove(crc)
+
+    monkeypatch.setattr(sinks, "name_daily_drops", damaged)
+    report, fact = flows.master_to_fact(spark, extract, layout, days[0], days[-1])
+    status = {r["dt"]: r["status"] for r in report.collect()}
+    assert status == {day: "rejected" if day in damage else "loaded" for day in days}
+    assert {r[10] for r in rows_of(fact)} == {days[0]} and fact.count() == 3
+    messages = {r["dt"]: r["message"] for r in spark.read.parquet(layout.status).collect()}
+    assert messages == {
+        days[0]: "Validated 3 rows", days[1]: "Decode error: expected UTF-8 CSV", days[2]: "Missing columns: ['order id']",
+        days[3]: "No data rows found", days[4]: "No data rows found",
+    }
 
 
 def test_run_daily_load_replaces_the_day_and_reruns_safely(spark):
