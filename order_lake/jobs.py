@@ -20,6 +20,7 @@ from order_lake.operators import (
     approx,
     curation,
     customers,
+    dimensions,
     events,
     extract,
     fact_reports,
@@ -27,13 +28,15 @@ from order_lake.operators import (
     loading,
     orders,
     quality,
+    repairs,
     sales,
     validation,
 )
 from order_lake.plans import flows
-from order_lake.schema import FACT_COLUMNS
-from order_lake.sources import sinks, storage, tables
+from order_lake.schema import FACT_COLUMNS, FACT_SCHEMA
+from order_lake.sources import catalog, sinks, storage, tables
 from order_lake.streaming import drops as drop_streams
+from order_lake.streaming import loads
 from order_lake.streaming import notifications as notification_streams
 
 # Calendar the daily checks report on, and the span missing loads are sought in.
@@ -385,6 +388,39 @@ def reconcile_drops_to_fact(spark: SparkSession, root: str) -> DataFrame:
     ).where((F.col("curated_rows") > 0) | (F.col("fact_rows") > 0))
 
 
+# The standing fact: naming, repairing and describing it ------------------------
+
+def publish_fact_table(spark: SparkSession, root: str) -> DataFrame:
+    """Set up the named fact table, fill it, set it up again, and report how well its columns are filled."""
+    location = f"{storage.new_run_dir(spark, 'publish_fact_table')}/fact_order_line"
+    catalog.set_up_fact_table(spark, location)
+    catalog.fill_fact_table(_fact(spark, root))
+    return catalog.column_fill(catalog.set_up_fact_table(spark))
+
+
+def repair_reloaded_days(spark: SparkSession, root: str) -> DataFrame:
+    """The fact with every day loaded once; only days loaded several times are written again."""
+    fact = _fact(spark, root)
+    days = repairs.times_loaded(fact).checkpoint(eager=True)
+    if days.isEmpty():
+        return fact
+    return flows.load_into(spark, repairs.single_loads(fact, days), fact, _layout(spark, "repair_reloaded_days"))
+
+
+def conform_fact_text(spark: SparkSession, root: str) -> DataFrame:
+    return repairs.conform_fact_text(_fact(spark, root))
+
+
+def fact_with_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """The fact joined to customer, state and product dimensions, which are written to the run folder."""
+    run = storage.new_run_dir(spark, "fact_with_dimensions")
+    paths = {name: f"{run}/dim_{name}" for name in dimensions.DIMENSIONS}
+    for name, path in paths.items():
+        dimensions.dimension(_extract(spark, root), name).write.parquet(path)
+    written = {name: spark.read.parquet(path) for name, path in paths.items()}
+    return dimensions.fact_with_dimensions(_fact(spark, root), written)
+
+
 # Master extract to fact -------------------------------------------------------
 
 def slice_master_to_drops(spark: SparkSession, root: str) -> DataFrame:
@@ -488,6 +524,17 @@ def handle_arrival_events(spark: SparkSession, root: str) -> DataFrame:
     return notification_streams.read_verdicts(spark, _notification_run(spark, root, "handle_arrival_events", True))
 
 
+def stream_notified_loads(spark: SparkSession, root: str) -> DataFrame:
+    """The fact as the notification stream leaves it, from an empty start."""
+    run = storage.new_run_dir(spark, "stream_notified_loads")
+    log = _verdict_log(spark, root, run)
+    layout = flows.RunLayout(run)
+    loads.stream_loads(
+        spark, _events_stream(spark, root), _landed(spark, root), log, layout, f"{run}/checkpoint", RUN_START, RUN_END
+    ).awaitTermination()
+    return tables.read_sink(spark, layout.fact, FACT_SCHEMA)
+
+
 def notification_markers(spark: SparkSession, root: str) -> DataFrame:
     """Current marker per raw folder as the notification stream leaves it:
     the verdict of the latest message that judged one of the folder's drops."""

@@ -124,13 +124,14 @@ def judge_notified(
     ``versions`` are judged drop versions (path, modification_time, ok,
     message, n_rows). The as-of match joins on the path, which few versions
     share, keeps versions written at or before the message and takes the
-    latest; a key with no such version is a read error.
+    latest; a key with no such version is a read error. ``modification_time`` tells the
+    version.
     """
     keyed = notices.withColumn("path", F.concat(F.lit(zone.root), F.col("key")))
     candidates = keyed.join(
         versions.select("path", "modification_time", "ok", "message", "n_rows"), "path", "left"
     ).where(F.col("modification_time").isNull() | (F.col("modification_time") <= F.col("event_time")))
-    pick = F.max_by(F.struct("ok", "message", "n_rows"), "modification_time")
+    pick = F.max_by(F.struct("ok", "message", "n_rows", "modification_time"), "modification_time")
     chosen = candidates.groupBy("event_id", "key").agg(pick.alias("_v"))
     all_keys = keyed.select("event_id", "key")
     with_verdict = all_keys.join(chosen, ["event_id", "key"], "left")
@@ -142,6 +143,7 @@ def judge_notified(
         F.when(found, F.col("_v.ok")).otherwise(F.lit(False)).alias("ok"),
         F.when(found, F.col("_v.message")).otherwise(F.lit(validation.READ_ERROR)).alias("message"),
         F.when(found, F.col("_v.n_rows")).alias("n_rows"),
+        F.col("_v.modification_time").alias("modification_time"),
     )
 
 
@@ -149,4 +151,5 @@ def handle_arrival_events(
     events: DataFrame, landed: DataFrame, zone: paths.LandingZone = paths.LANDING
 ) -> DataFrame:
     """Validate the drops named by creation notifications (batch form)."""
-    return judge_notified(drop_notifications(events, zone), validation.judged_versions(landed, zone), zone)
+    judged = judge_notified(drop_notifications(events, zone), validation.judged_versions(landed, zone), zone)
+    return judged.drop("modification_time")

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from order_lake.functions import csvtext
 from order_lake.operators import validation
-from order_lake.schema import REQUIRED_COLUMNS
+from order_lake.schema import DROP_HEADER, EXTRACT_COLUMNS, REQUIRED_COLUMNS
+from order_lake.sources import tables
 
 
 def _states(rows: DataFrame, by: list[str], order: str) -> DataFrame:
@@ -43,8 +44,8 @@ def _states(rows: DataFrame, by: list[str], order: str) -> DataFrame:
 def judge_files(spark: SparkSession, path: str | list[str], required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """One verdict per CSV file at ``path`` (files or folders), by the rules of ``validation``.
 
-    Returns ``path``, ``modification_time``, ``ok``, ``message`` and ``n_rows``. The header is the
-    first line. No task holds more than one line of a file at once; a file without any
+    Returns ``path``, ``modification_time``, ``ok``, ``message``, ``n_rows`` and ``lines``, which are more
+    than the records where a quoted field holds a line break. The header is the first line. No task holds more than one line of a file at once; a file without any
     byte has no line and gives no row.
     """
     names = sorted(required)
@@ -95,7 +96,7 @@ def judge_files(spark: SparkSession, path: str | list[str], required: Sequence[s
         return before + F.col(f"inner_{state}") + F.when(F.col(state), 0).otherwise(rest)
 
     joined = chunks.join(counted, ["path", "block"], "left").select(
-        "path", "modification_time", "block", "utf8", "present",
+        "path", "modification_time", "block", "utf8", "present", (F.col("last") - F.col("first") + 1).alias("lines"),
         F.coalesce("outside", F.lit(False)).alias("outside"),
         F.coalesce("inside", F.lit(True)).alias("inside"),
         F.coalesce(starts(F.col("turn") - F.col("first") + 1, "outside"), F.col("last") - F.col("first") + 1).alias("n_outside"),
@@ -110,6 +111,7 @@ def judge_files(spark: SparkSession, path: str | list[str], required: Sequence[s
             F.min("utf8").alias("utf8"),
             F.sum(F.when(F.col("open"), F.col("n_inside")).otherwise(F.col("n_outside"))).alias("records"),
             F.min_by("present", "block").alias("present"),
+            F.sum("lines").alias("lines"),
         )
     )
     missing = F.filter(
@@ -117,4 +119,42 @@ def judge_files(spark: SparkSession, path: str | list[str], required: Sequence[s
         lambda name: name.isNotNull(),
     )
     judged = validation.with_verdict(files, F.col("utf8") == 1, F.col("records"), missing)
-    return judged.select("path", "modification_time", "ok", "message", "n_rows")
+    return judged.select("path", "modification_time", "ok", "message", "n_rows", "lines")
+
+
+def read_judged(spark: SparkSession, path: str) -> tuple[Row | None, DataFrame]:
+    """Verdict of one master CSV file, and its lines as text.
+
+    The file is split over tasks unless a quoted field holds a line break.
+    """
+    verdict = judge_files(spark, path).first()
+    whole = verdict is None or not verdict["ok"] or verdict["lines"] > verdict["n_rows"] + 1
+    return verdict, tables.read_master_csv(spark, path, multi_line=whole)
+
+
+def check_master_file(spark: SparkSession, path: str) -> DataFrame:
+    """The verdict on one master CSV file, and how well each of its columns is filled.
+
+    One row per column: ``position``, ``column_name`` as in the header, ``ok``, ``message``, ``records``,
+    ``filled`` (fields that are not empty) and ``longest`` (most characters of a field).
+    """
+    verdict, lines = read_judged(spark, path)
+    ok, message, records = (verdict["ok"], verdict["message"], verdict["n_rows"]) if verdict else (False, validation.NO_ROWS, 0)
+    sizes = {name: F.char_length(F.col(f"`{name}`")) for name in lines.columns}
+    totals = lines.agg(
+        F.count(F.lit(1)).alias("n"),
+        *(F.count(F.when(size > 0, 1)).alias(f"filled{i}") for i, size in enumerate(sizes.values())),
+        *(F.coalesce(F.max(size), F.lit(0)).alias(f"longest{i}") for i, size in enumerate(sizes.values())),
+    )
+    headers = dict(zip(EXTRACT_COLUMNS, DROP_HEADER))
+    columns = F.array(*(
+        F.struct(
+            F.lit(i + 1).alias("position"), F.lit(headers.get(name, name)).alias("column_name"),
+            F.col(f"filled{i}").alias("filled"), F.col(f"longest{i}").alias("longest"),
+        )
+        for i, name in enumerate(lines.columns)
+    ))
+    return totals.select("n", F.inline(columns)).select(
+        "position", "column_name", F.lit(ok).alias("ok"), F.lit(message).alias("message"),
+        F.coalesce(F.lit(records).cast("long"), "n").alias("records"), "filled", "longest",
+    )

@@ -106,6 +106,13 @@ def write_fact_replace(curated: DataFrame, fact_root: str) -> None:
     )
 
 
+def empty_days(spark: SparkSession, fact_root: str, days: list) -> None:
+    """Leave no row in the given ``dt`` partitions of the fact; a replacing write only reaches days that have rows."""
+    for day in days:
+        rows = spark.createDataFrame([], FACT_SCHEMA).drop("dt")
+        rows.write.mode("overwrite").parquet(f"{fact_root}/dt={day:%Y-%m-%d}")
+
+
 def write_fact_append(rows: DataFrame, fact_root: str) -> None:
     """Append rows to the fact, days loaded before included."""
     balanced_by_day(rows).write.mode("append").partitionBy("dt").parquet(fact_root)

@@ -128,7 +128,7 @@ def _judge_new_messages(
     """Report on the drops named by messages first seen in this batch, from their judged ``versions``."""
     new = merged.where(F.col("first_batch") == batch_id)
     notices = events.drop_notifications(new, zone)
-    verdicts = events.judge_notified(notices, versions, zone).checkpoint(eager=True)
+    verdicts = events.judge_notified(notices, versions, zone).drop("modification_time").checkpoint(eager=True)
     verdicts.write.mode("overwrite").parquet(f"{sink}/verdicts/batch={batch_id}")
     folder = paths.folder_of(F.col("key"))
     name, payload = validation.marker_columns(F.col("ok"), F.col("message"), folder)
