@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 from order_lake.llm.bytegrams import TERMS, counts
 from order_lake.llm.frames import saved, table, texts
 
-#: Most frequent languages that the model tells apart.
-MAX_LANGUAGES = 200
 #: Trigrams that count as independent evidence; longer texts are scaled down to it.
 FULL_EVIDENCE = 60
 #: Pages that a prior of the level above weighs.
 PRIOR_PAGES = 5.0
 
-_MARKUP = re.compile(rb"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
+_OPENING = re.compile(rb"(?i)<(?:(script|style)\b|(!--))?")
+_CLOSING = {b"script": re.compile(rb"(?i)</script\s*>"), b"style": re.compile(rb"(?i)</style\s*>"), b"!--": re.compile(rb"-->")}
 _PARTIAL = "lang string, term int, n long"
 
 
@@ -45,22 +44,35 @@ def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def train(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages of ``docs`` (``text``, ``lang``) and the log-likelihood of each term in each.
 
-    All rows with a language are counted; beyond ``MAX_LANGUAGES`` the rarest are left out.
+    All rows with a language are counted. The driver receives one number per language and term.
     """
     found = docs.where("lang is not null").select("lang", "text").mapInArrow(_partial_counts, _PARTIAL)
     found = saved(found.groupBy("lang", "term").agg(F.sum("n").alias("n")), "trigrams")
-    size = found.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES)
-    languages = sorted(row["lang"] for row in size.collect())
+    languages = sorted(row["lang"] for row in found.select("lang").distinct().collect())
     likelihood = np.full((len(languages), TERMS), 0.5)
     number = {lang: i for i, lang in enumerate(languages)}
-    for row in found.where(F.col("lang").isin(languages)).collect():
+    for row in found.collect():
         likelihood[number[row["lang"]], row["term"]] += row["n"]
     return languages, np.log(likelihood / likelihood.sum(axis=1, keepdims=True))
 
 
 def visible_text(html: bytes | None) -> bytes:
-    """A page without scripts, styles, comments and tags."""
-    return _MARKUP.sub(b" ", html or b"")
+    """A page without scripts, styles, comments and tags; what is never closed stays as text."""
+    html = html or b""
+    parts, at, unclosed = [], 0, set()
+    while opening := _OPENING.search(html, at):
+        kind = (opening[1] or opening[2] or b"").lower()
+        end = None
+        if kind and kind not in unclosed:
+            closing = _CLOSING[kind].search(html, opening.end())
+            end = closing.end() if closing else unclosed.add(kind)
+        if end is None:
+            end = html.find(b">", opening.start()) + 1
+            if not end:
+                break
+        parts.append(html[at : opening.start()])
+        at = end
+    return b" ".join([*parts, html[at:]])
 
 
 def _likelihoods(batches: Iterator[pa.RecordBatch], model: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -78,13 +90,9 @@ def _counts_by_language(guess: str, languages: list[str]) -> Column:
     return F.array(*(F.count_if(F.col(guess) == lang).cast("double") for lang in languages))
 
 
-def _evidence(pages: DataFrame, key: str, languages: list[str]) -> DataFrame:
-    """Log-likelihood of every value of ``key`` given the language, from the text's verdicts on all pages."""
-    totals = pages.agg(_counts_by_language("guess", languages).alias("n"), F.count_distinct(key).alias("values")).first()
-    of_language = F.array(*map(F.lit, totals["n"]))
-    return pages.where(F.col(key).isNotNull()).groupBy(key).agg(_counts_by_language("guess", languages).alias("n")).select(
-        key, F.zip_with("n", of_language, lambda n, all_: F.log((n + 0.5) / (all_ + 0.5 * (totals["values"] + 1)))).alias(f"{key}_evidence")
-    )
+def _less(counts_: Column, own: Column) -> Column:
+    """Counts of pages by language without the page itself, whose text is judged already."""
+    return F.zip_with(counts_, own, lambda n, one: n - one)
 
 
 def _smoothed(own: Column, above: Column) -> Column:
@@ -135,12 +143,20 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     domains = hosts.groupBy("domain").agg(
         F.array(*(F.sum(F.get("host_pages", F.lit(i))) for i in range(len(languages)))).alias("domain_pages")
     )
-    priors = hosts.join(domains, "domain").select("host", _smoothed(F.col("host_pages"), _smoothed(F.col("domain_pages"), every)).alias("prior"))
-    fused = judged.join(priors, "host")
-    total = F.zip_with("text", "prior", lambda text, prior: text + F.log(prior))
+    own = F.transform(names, lambda name: name.eqNullSafe(F.col("guess")).cast("double"))
+    fused = judged.join(hosts.join(domains, "domain").select("host", "host_pages", "domain_pages"), "host").withColumn("own", own)
+    prior = _smoothed(_less(F.col("host_pages"), F.col("own")), _smoothed(_less(F.col("domain_pages"), F.col("own")), every))
+    total = F.zip_with("text", prior, lambda text, share: text + F.log(share))
     for key in ("declared", "address"):
-        fused = fused.join(_evidence(judged, key, languages), key, "left")
-        total = F.zip_with(total, F.coalesce(f"{key}_evidence", F.array_repeat(F.lit(0.0), len(languages))), lambda a, b: a + b)
+        # Likelihood of the value given the language, from the text's verdicts on all other pages.
+        pages_with = judged.where(F.col(key).isNotNull()).groupBy(key).agg(_counts_by_language("guess", languages).alias(f"{key}_pages"))
+        values = judged.agg(F.count_distinct(key)).first()[0]
+        others = _less(F.array(*map(F.lit, overall)), F.col("own"))
+        evidence = F.zip_with(
+            _less(F.col(f"{key}_pages"), F.col("own")), others, lambda n, all_: F.log((n + 0.5) / (all_ + 0.5 * (values + 1)))
+        )
+        fused = fused.join(pages_with, key, "left")
+        total = F.zip_with(total, F.coalesce(evidence, F.array_repeat(F.lit(0.0), len(languages))), lambda a, b: a + b)
     odds = F.aggregate("total", F.lit(0.0), lambda sum_, score: sum_ + F.exp(score - F.array_max("total")))
     return fused.withColumn("total", total).select(
         "page_id", best("total").alias("lang"), (1 / odds).alias("probability"), F.col("guess").alias("text_lang"),

@@ -41,7 +41,7 @@ GROUPS = ((0, TERMS, 1.0), (TERMS, TERMS + KIND_TERMS, 0.7), (TERMS + KIND_TERMS
 
 
 def terms(text: bytes | None) -> np.ndarray:
-    """Counts of all terms of a text, capped where two bytes end."""
+    """Logarithms of one plus the counts of all terms of a text."""
     kinds = np.zeros(KIND_TERMS, dtype=np.int64)
     codes = np.frombuffer(text or b"", dtype=np.uint8)
     for start in range(0, max(0, len(codes) - 2), PIECE):
@@ -50,7 +50,7 @@ def terms(text: bytes | None) -> np.ndarray:
     repeats = np.zeros(REPEAT_LEVELS, dtype=np.int64)
     if len(pairs := ngram_hashes(word_hashes(text), 2)):
         repeats[int((REPEAT_LEVELS - 1) * (1 - len(np.unique(pairs)) / len(pairs)))] = 1
-    return np.minimum(np.concatenate([counts(text), kinds, repeats]), 65535).astype(np.uint16)
+    return np.log1p(np.concatenate([counts(text), kinds, repeats])).astype(np.float16)
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +73,7 @@ class NeighbourModel:
         self.examples = self.project(term_counts)
 
     def _unit(self, term_counts: np.ndarray) -> np.ndarray:
-        vectors = np.log1p(term_counts.astype(np.float32)) * self.weights
+        vectors = term_counts.astype(np.float32) * self.weights
         for start, end, share in GROUPS:
             group = vectors[:, start:end]
             group *= share / np.maximum(np.linalg.norm(group, axis=1, keepdims=True), 1e-9)
@@ -121,7 +121,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     )
     data = b"".join(rows.column("counts").to_pylist())
     return NeighbourModel(
-        np.frombuffer(data, dtype=np.uint16).reshape(-1, GROUPS[-1][1]), rows.column("label").to_numpy()
+        np.frombuffer(data, dtype=np.float16).reshape(-1, GROUPS[-1][1]), rows.column("label").to_numpy()
     )
 
 

@@ -8,6 +8,8 @@ permutes what it received. Row data is handled by DataFrame functions only.
 
 from __future__ import annotations
 
+from math import lgamma, log, log1p
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,17 +38,47 @@ def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:
     return matrix
 
 
+def _rise(n: int, by: int) -> float:
+    """Logarithm of ``(n + by)! / n!``, without the loss of subtracting two large logarithms."""
+    a, b = n + 1, n + by + 1
+    if min(a, b) < 1000:
+        return lgamma(b) - lgamma(a)
+    return (b - 0.5) * log1p(by / a) + by * (log(a) - 1) + (1 / b - 1 / a) / 12
+
+
+def draw_good(random: np.random.Generator, good: int, bad: int, draws: int) -> int:
+    """Good balls among ``draws`` from an urn of any size, by rejection from a hat around the mode.
+
+    Chances of such counts are log-concave, so with ``top`` the chance of the likeliest one, none is
+    above ``top``, or above ``top * exp(1 - top * distance)``.
+    """
+    least, most = max(0, draws - bad), min(good, draws)
+    mode = min(max((draws + 1) * (good + 1) // (good + bad + 2), least), most)
+
+    def relative(k: int) -> float:
+        step = k - mode
+        return -(_rise(mode, step) + _rise(good - mode, -step) + _rise(draws - mode, -step) + _rise(bad - draws + mode, step))
+
+    variance = draws * good / (good + bad) * bad / (good + bad) * (good + bad - draws) / max(1, good + bad - 1)
+    # No distribution on the integers has a smaller highest chance; a lower one only widens the hat.
+    top = (1 + 12 * variance) ** -0.5
+    flat = 1 + top / 2
+    while True:
+        far = random.exponential() if random.random() * (1 + flat) > flat else None
+        distance = (flat + far if far is not None else flat * random.random()) / top
+        k = mode + round(distance) * (1 if random.random() < 0.5 else -1)
+        height = log(1 - random.random()) - (far or 0.0)
+        if least <= k <= most and height <= relative(k):
+            return k
+
+
 def _hypergeometric(random: np.random.Generator, good: int, bad: int, draws: int) -> int:
-    """Good balls among ``draws``; from 10**9 balls, numpy's limit, a rounded normal draw of equal mean and spread."""
+    """Good balls among ``draws``; numpy draws from fewer than 10**9 balls only."""
     if not good or not draws:
         return 0
     if not bad:
         return draws
-    if good + bad < 10**9:
-        return int(random.hypergeometric(good, bad, draws))
-    share = good / (good + bad)
-    spread = (draws * share * (1 - share) * (good + bad - draws) / (good + bad - 1)) ** 0.5
-    return int(min(max(round(random.normal(draws * share, spread)), draws - bad, 0), good, draws))
+    return int(random.hypergeometric(good, bad, draws)) if good + bad < 10**9 else draw_good(random, good, bad, draws)
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:

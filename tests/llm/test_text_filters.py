@@ -2,18 +2,20 @@
 
 import re
 from collections import Counter
+from math import comb
+from time import perf_counter
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from order_lake.llm.language import identify_languages
+from order_lake.llm.language import identify_languages, visible_text
 from order_lake.llm.line_rules import judge_documents
 from order_lake.llm.packing import best_fit, pack, packed_documents
 from order_lake.llm.personal_data import find_spans, luhn, redact_text
 from order_lake.llm.quality_model import fit, quality_scores
-from order_lake.llm.sharding import communication_matrix, shuffle_into_shards
+from order_lake.llm.sharding import communication_matrix, draw_good, shuffle_into_shards
 from order_lake.llm.url_rules import PAGE_RULES, judge_urls, site_rule, unwanted_rules, word_rule
 
 from .samples import changed, documents, prose
@@ -219,3 +221,33 @@ def test_near_copies_of_different_sources_never_share_a_sequence(spark, tmp_path
     documents(spark, [*rows, (None, prose(1, 100), "s9")]).write.parquet(f"{tmp_path}/documents.parquet")
     found = [(r["sequence_id"], r["doc_id"] // 10) for r in packed_documents(spark, str(tmp_path)).collect() if r["doc_id"] is not None]
     assert len(found) == len(set(found)) == len(rows)
+
+
+def test_draws_from_an_urn_follow_the_exact_chances():
+    random = np.random.default_rng(4)
+    for good, bad, draws in ((30, 50, 20), (3, 4000, 900), (5, 2, 6)):
+        found = Counter(draw_good(random, good, bad, draws) for _ in range(20_000))
+        for k in range(max(0, draws - bad), min(good, draws) + 1):
+            chance = comb(good, k) * comb(bad, draws - k) / comb(good + bad, draws)
+            assert abs(found[k] / 20_000 - chance) < 5 * (chance / 20_000) ** 0.5 + 1e-4
+
+
+def test_draws_from_a_very_large_urn():
+    good, bad, draws = 10**12, 7 * 10**12, 10**10
+    found = np.array([draw_good(np.random.default_rng(seed), good, bad, draws) for seed in range(3000)], dtype=float)
+    spread = (draws * (1 / 8) * (7 / 8) * (1 - draws / (good + bad))) ** 0.5
+    assert abs(found.mean() - draws / 8) < 4 * spread / 3000**0.5 and abs(found.std() / spread - 1) < 0.06
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(["<", ">", "a", "<script", "</script >", "<!--", "-->", "<STYLE>", "</style>", " ", "scripts"]), max_size=25).map("".join))
+def test_markup_is_removed_as_by_one_pattern(html):
+    pattern = rb"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
+    assert visible_text(html.encode()) == re.sub(pattern, b" ", html.encode())
+
+
+def test_damaged_markup_takes_linear_time():
+    start = perf_counter()
+    for part in (b"<", b"<script", b"<!--", b"<script>"):
+        visible_text(part * 1_000_000)
+    assert perf_counter() - start < 20
