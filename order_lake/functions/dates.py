@@ -18,12 +18,15 @@ MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def parse_date(text: Column) -> Column:
-    """Readable date of a text value, else NULL (never an error)."""
-    return (
-        F.when(text.rlike(MONTH_FIRST), F.try_to_date(text, "M/d/yyyy"))
-        .when(text.rlike(ISO), F.try_to_date(text, "yyyy-MM-dd"))
-    )
+def parse_date(text: Column, day_first: Column | None = None) -> Column:
+    """Readable date of a text value, else NULL (never an error).
+
+    Where ``day_first`` is true, dates with slashes are read ``d/M/yyyy``.
+    """
+    slashes = F.try_to_date(text, "M/d/yyyy")
+    if day_first is not None:
+        slashes = F.when(day_first, F.try_to_date(text, "d/M/yyyy")).otherwise(slashes)
+    return F.when(text.rlike(MONTH_FIRST), slashes).when(text.rlike(ISO), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def date_key(d: Column) -> Column:

@@ -20,6 +20,7 @@ from order_lake.operators import (
     approx,
     curation,
     customers,
+    date_orders,
     dimensions,
     events,
     extract,
@@ -30,6 +31,7 @@ from order_lake.operators import (
     quality,
     repairs,
     sales,
+    summaries,
     validation,
 )
 from order_lake.plans import flows
@@ -308,6 +310,15 @@ def feed_coverage(spark: SparkSession, root: str) -> DataFrame:
     return landing.feed_coverage(_landed(spark, root))
 
 
+def feed_date_order(spark: SparkSession, root: str) -> DataFrame:
+    """How each feed writes its dates; all lines are curated with their own feed's order."""
+    run = storage.new_run_dir(spark, "feed_date_order")
+    lines = date_orders.lines_by_feed(_extract(spark, root), _landed(spark, root))
+    found = date_orders.date_orders(lines).checkpoint(eager=True)
+    sinks.write_curated(date_orders.curate_by_feed(lines, found), f"{run}/curated")
+    return found
+
+
 # Curation and loading ---------------------------------------------------------
 
 def curate_partition(spark: SparkSession, root: str) -> DataFrame:
@@ -407,6 +418,17 @@ def repair_reloaded_days(spark: SparkSession, root: str) -> DataFrame:
     return flows.load_into(spark, repairs.single_loads(fact, days), fact, _layout(spark, "repair_reloaded_days"))
 
 
+def refresh_sales_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Stored sales reports after a replace load, of which only the loaded days are counted again."""
+    layout = _layout(spark, "refresh_sales_summaries")
+    store, fact = f"{layout.base}/summaries", _fact(spark, root)
+    summaries.refresh(fact, store)
+    curated = flows.curate(spark, _landed(spark, root), layout.curated, RUN_START, RUN_END)
+    loaded = [r["dt"] for r in curated.select("dt").distinct().collect()]
+    summaries.refresh(flows.load_into(spark, curated, fact, layout), store, loaded)
+    return summaries.reports(spark, store)
+
+
 def conform_fact_text(spark: SparkSession, root: str) -> DataFrame:
     return repairs.conform_fact_text(_fact(spark, root))
 

@@ -39,7 +39,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 def rows_from_drops(
     drops: DataFrame, content: str = "content", keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Typed fact rows from drops carrying bytes and a folder date ``dt``.
+    """Typed fact rows from drops carrying bytes and a folder date ``dt``; see :func:`lines_from_drops`."""
+    return lines_from_drops(drops, content, keep).select(*_typed(F.col), "dt", *keep)
+
+
+def lines_from_drops(drops: DataFrame, content: str = "content", keep: tuple[str, ...] = ()) -> DataFrame:
+    """The extract columns that the fact uses, as text, from drops carrying bytes and ``dt``.
 
     Each data record (every record after the header that is not blank) gives
     one row; repeats stay. Columns named in ``keep`` ride along after ``dt``.
@@ -63,15 +68,15 @@ def rows_from_drops(
         v = F.when(i > 0, F.try_element_at("_f", i.cast("int")))
         return F.when(v != "", v)
 
-    return fields.select(*_typed(value), "dt", *keep)
+    return fields.select(*(value(name).alias(name) for name in names), "dt", *keep)
 
 
-def _typed(value: Callable[[str], Column]) -> list[Column]:
+def _typed(value: Callable[[str], Column], day_first: Column | None = None) -> list[Column]:
     """The fact's columns but ``dt``, from the text that ``value`` gives for an extract column."""
     return [
         value("order_id").alias("order_id"),
-        date_key(parse_date(value("order_date"))).alias("order_date_key"),
-        date_key(parse_date(value("ship_date"))).alias("ship_date_key"),
+        date_key(parse_date(value("order_date"), day_first)).alias("order_date_key"),
+        date_key(parse_date(value("ship_date"), day_first)).alias("ship_date_key"),
         value("customer_id").alias("customer_id"),
         value("product_id").alias("product_id"),
         value("ship_mode").alias("ship_mode"),
@@ -82,9 +87,9 @@ def _typed(value: Callable[[str], Column]) -> list[Column]:
     ]
 
 
-def rows_from_lines(lines: DataFrame) -> DataFrame:
+def rows_from_lines(lines: DataFrame, day_first: Column | None = None) -> DataFrame:
     """Typed fact rows from extract lines, every column text, with their run date ``dt``."""
-    return lines.select(*_typed(lambda name: F.when(F.col(name) != "", F.col(name))), "dt")
+    return lines.select(*_typed(lambda name: F.when(F.col(name) != "", F.col(name)), day_first), "dt")
 
 
 def between_dates(

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from order_lake.functions.paths import drop_key_for
 from order_lake.schema import DROP_HEADER, EXTRACT_COLUMNS, FACT_COLUMNS, FACT_SCHEMA
+from order_lake.sources import storage
 
 
 def writer_tasks(df: DataFrame) -> int:
@@ -60,9 +62,7 @@ def read_day_partitions(spark: SparkSession, root: str) -> DataFrame:
 def ensure_fact_table(spark: SparkSession, fact_root: str) -> DataFrame:
     """Create an empty ``dt``-partitioned fact at ``fact_root`` unless one
     exists; an existing table is kept as it is."""
-    from order_lake.sources.storage import exists
-
-    if not exists(spark, fact_root):
+    if not storage.exists(spark, fact_root):
         empty = spark.createDataFrame([], FACT_SCHEMA)
         empty.write.mode("overwrite").partitionBy("dt").parquet(fact_root)
     return read_day_partitions(spark, fact_root)
@@ -106,11 +106,12 @@ def write_fact_replace(curated: DataFrame, fact_root: str) -> None:
     )
 
 
-def empty_days(spark: SparkSession, fact_root: str, days: list) -> None:
-    """Leave no row in the given ``dt`` partitions of the fact; a replacing write only reaches days that have rows."""
+def empty_days(spark: SparkSession, root: str, days: list, schema: StructType | str = FACT_SCHEMA) -> None:
+    """Leave no row in those of the given ``dt`` partitions that exist; a replacing write only reaches days with rows."""
+    rows = spark.createDataFrame([], schema).drop("dt")
     for day in days:
-        rows = spark.createDataFrame([], FACT_SCHEMA).drop("dt")
-        rows.write.mode("overwrite").parquet(f"{fact_root}/dt={day:%Y-%m-%d}")
+        if storage.exists(spark, path := f"{root}/dt={day:%Y-%m-%d}"):
+            rows.write.mode("overwrite").parquet(path)
 
 
 def write_fact_append(rows: DataFrame, fact_root: str) -> None:
@@ -178,10 +179,8 @@ def write_markers(markers: DataFrame, marker_root: str) -> None:
     """Folder markers as a JSON table partitioned by folder date, one current
     marker per folder: a rerun replaces the folder's earlier marker and keeps
     those of other folders of the same date."""
-    from order_lake.sources.storage import exists
-
     fresh = markers.select("partition_prefix", "marker", "payload", "dt")
-    if exists(markers.sparkSession, marker_root):
+    if storage.exists(markers.sparkSession, marker_root):
         days = fresh.select("dt").distinct()
         earlier = markers.sparkSession.read.schema(MARKER_SCHEMA).json(marker_root)
         kept = earlier.join(days, earlier["dt"].eqNullSafe(days["dt"]), "left_semi")

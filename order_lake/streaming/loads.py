@@ -20,7 +20,7 @@ from order_lake.functions import paths
 from order_lake.operators import curation, events, validation
 from order_lake.plans import flows
 from order_lake.schema import FACT_COLUMNS
-from order_lake.sources import sinks, storage, tables
+from order_lake.sources import sinks, tables
 from order_lake.streaming import drops
 
 DECISION_SCHEMA = (
@@ -89,10 +89,7 @@ def _load_batch(
         rows = rows.checkpoint(eager=True)
         filled = {r["dt"] for r in rows.select("dt").distinct().collect()}
         sinks.write_fact_replace(rows, layout.fact)
-        sinks.empty_days(
-            spark, layout.fact,
-            [d for d in touched if d not in filled and storage.exists(spark, f"{layout.fact}/dt={d:%Y-%m-%d}")],
-        )
+        sinks.empty_days(spark, layout.fact, [day for day in touched if day not in filled])
 
     return handle
 
