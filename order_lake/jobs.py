@@ -34,9 +34,9 @@ from order_lake.operators import (
     summaries,
     validation,
 )
-from order_lake.plans import flows
+from order_lake.plans import flows, raw_zone
 from order_lake.schema import FACT_COLUMNS, FACT_SCHEMA
-from order_lake.sources import catalog, sinks, storage, tables
+from order_lake.sources import catalog, named_files, sinks, storage, tables
 from order_lake.streaming import drops as drop_streams
 from order_lake.streaming import loads
 from order_lake.streaming import notifications as notification_streams
@@ -261,17 +261,24 @@ def gate_ready_partitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validation_markers(spark: SparkSession, root: str) -> DataFrame:
-    """Marker per folder; the markers are written to the run's marker table."""
+    """Marker per folder, written as a file of the run's raw zone and to its marker table."""
     layout = _layout(spark, "validation_markers")
     verdicts = validation.folder_verdicts(validation.latest_drops(_landed(spark, root)))
     name, payload = validation.marker_columns(F.col("ok"), F.col("message"), F.col("partition_prefix"))
     markers = verdicts.select("partition_prefix", name.alias("marker"), payload.alias("payload"), "dt")
+    markers = markers.checkpoint(eager=True)
+    named_files.write_named_files(raw_zone.marker_files(markers), layout.landing)
     sinks.write_markers(markers, layout.markers)
     return spark.read.schema("partition_prefix string, marker string, payload string, dt date").json(
         layout.markers
     ).select("partition_prefix", "marker", "payload")
 
 
+def restore_raw_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Files of the raw zone after writing every current drop and marker to the run folder."""
+    return raw_zone.restore_raw_zone(_landed(spark, root), storage.new_run_dir(spark, "restore_raw_zone"))
+
+
 def upsert_partition_status(spark: SparkSession, root: str) -> DataFrame:
     """Status history collapsed to its current rows, then today's verdicts merged in place."""
     layout = _layout(spark, "upsert_partition_status")
