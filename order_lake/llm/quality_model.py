@@ -59,6 +59,19 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.binary())], ["label", "counts"])
 
 
+def main_axes(vectors: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` directions in which ``vectors`` reach furthest, by block power iteration.
+
+    Only a few columns are held beside the vectors, no matrix of all pairs of terms.
+    """
+    basis = np.random.default_rng(0).standard_normal((vectors.shape[1], count + 32)).astype(np.float32)
+    for _ in range(12):
+        basis, _ = np.linalg.qr(vectors.T @ (vectors @ basis))
+    reached = vectors @ basis
+    _, turned = np.linalg.eigh(reached.T @ reached)
+    return np.ascontiguousarray(basis @ turned[:, ::-1][:, :count])
+
+
 class NeighbourModel:
     """Unit vectors of labelled examples, and the projection that makes them."""
 
@@ -68,19 +81,23 @@ class NeighbourModel:
         held = (term_counts > 0).sum(axis=0)
         self.weights = np.log((1 + len(labels)) / (1 + held)).astype(np.float32) + 1
         unit = self._unit(term_counts)
-        _, vectors = np.linalg.eigh(unit.T @ unit)
-        self.axes = np.ascontiguousarray(vectors[:, ::-1][:, :DIMENSIONS], dtype=np.float32)
-        self.examples = self.project(term_counts)
+        self.axes = main_axes(unit, DIMENSIONS)
+        self.examples = self._latent(unit)
 
     def _unit(self, term_counts: np.ndarray) -> np.ndarray:
-        vectors = term_counts.astype(np.float32) * self.weights
+        """Weighted unit vectors; an array of 32-bit floats is changed in place, as it may be large."""
+        vectors = term_counts.astype(np.float32, copy=False)
+        vectors *= self.weights
         for start, end, share in GROUPS:
             group = vectors[:, start:end]
             group *= share / np.maximum(np.linalg.norm(group, axis=1, keepdims=True), 1e-9)
         return vectors
 
     def project(self, term_counts: np.ndarray) -> np.ndarray:
-        latent = self._unit(term_counts) @ self.axes
+        return self._latent(self._unit(term_counts))
+
+    def _latent(self, unit: np.ndarray) -> np.ndarray:
+        latent = unit @ self.axes
         return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
     def score(self, term_counts: np.ndarray) -> np.ndarray:
@@ -119,10 +136,10 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
         .limit(max_examples)
         .toArrow()
     )
-    data = b"".join(rows.column("counts").to_pylist())
-    return NeighbourModel(
-        np.frombuffer(data, dtype=np.float16).reshape(-1, GROUPS[-1][1]), rows.column("label").to_numpy()
-    )
+    examples = np.empty((rows.num_rows, GROUPS[-1][1]), dtype=np.float32)
+    for i, value in enumerate(rows.column("counts")):
+        examples[i] = np.frombuffer(value.as_buffer(), dtype=np.float16)
+    return NeighbourModel(examples, rows.column("label").to_numpy())
 
 
 def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from order_lake.llm.language import identify_languages, visible_text
 from order_lake.llm.line_rules import judge_documents
 from order_lake.llm.packing import best_fit, pack, packed_documents
 from order_lake.llm.personal_data import find_spans, luhn, redact_text
-from order_lake.llm.quality_model import fit, quality_scores
+from order_lake.llm.quality_model import fit, main_axes, quality_scores
 from order_lake.llm.sharding import communication_matrix, draw_good, shuffle_into_shards
 from order_lake.llm.url_rules import PAGE_RULES, judge_urls, site_rule, unwanted_rules, word_rule
 
@@ -251,3 +251,11 @@ def test_damaged_markup_takes_linear_time():
     for part in (b"<", b"<script", b"<!--", b"<script>"):
         visible_text(part * 1_000_000)
     assert perf_counter() - start < 20
+
+
+def test_main_axes_equal_the_leading_eigenvectors():
+    random = np.random.default_rng(2)
+    vectors = (random.standard_normal((300, 60)) * 0.8 ** np.arange(60)).astype(np.float32)
+    values, exact = np.linalg.eigh(vectors.T @ vectors)
+    found = main_axes(vectors, 8)
+    assert np.allclose(np.abs(found.T @ exact[:, ::-1][:, :8]), np.eye(8), atol=1e-2)
