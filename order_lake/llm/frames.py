@@ -43,7 +43,11 @@ def cells_for(rows: int, rows_per_cell: int) -> int:
 
 
 def texts(batch: pa.RecordBatch, column: str = "text") -> Iterator[bytes | None]:
-    """The UTF-8 bytes of every text of an Arrow batch."""
+    """The UTF-8 bytes of every text of an Arrow batch.
+
+    Memory of earlier batches is given back first, as the workers of a task live on after it.
+    """
+    pa.default_memory_pool().release_unused()
     for value in batch.column(column):
         buffer = value.as_buffer() if value.is_valid else None
         yield None if buffer is None else buffer.to_pybytes()
