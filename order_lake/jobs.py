@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from order_lake.operators import (
     approx,
+    cube,
     curation,
     customers,
     date_orders,
@@ -29,7 +30,9 @@ from order_lake.operators import (
     loading,
     orders,
     quality,
+    recovery,
     repairs,
+    restatements,
     sales,
     summaries,
     validation,
@@ -225,6 +228,20 @@ def quarantine_bad_order_dates(spark: SparkSession, root: str) -> DataFrame:
     return extract.quarantine_bad_order_dates(_extract(spark, root))
 
 
+def recover_quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined lines with the order date found for them.
+
+    Recovered lines of run dates are appended to the run's fact; lines without a date stay in its quarantine.
+    """
+    layout = _layout(spark, "recover_quarantined_lines")
+    lines = recovery.recover_order_dates(_extract(spark, root)).checkpoint(eager=True)
+    rows = recovery.recovered_rows(lines).where(F.col("dt").between(F.lit(RUN_START), F.lit(RUN_END)))
+    flows.load_append(spark, rows, layout.fact)
+    found = lines.select("row_id", "order_id", "order_date", "recovered_date", "source")
+    found.where(F.col("source").isNull()).select("row_id", "order_id", "order_date").write.parquet(layout.quarantine)
+    return found
+
+
 def extract_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
     return extract.extract_duplicate_lines(_extract(spark, root))
 
@@ -334,6 +351,16 @@ def curate_partition(spark: SparkSession, root: str) -> DataFrame:
     return flows.curate(spark, _landed(spark, root), layout.curated, RUN_START, RUN_END)
 
 
+def curated_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that the curated run dates gained or lost, and when."""
+    return restatements.curated_change_feed(_landed(spark, root), RUN_START, RUN_END)
+
+
+def restated_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's lines and sales when first reported and now."""
+    return restatements.restated_monthly_sales(_landed(spark, root), RUN_START, RUN_END)
+
+
 def list_curated_files(spark: SparkSession, root: str) -> DataFrame:
     """Parquet files and rows per curated day, as a loader would list them."""
     layout = _layout(spark, "list_curated_files")
@@ -440,9 +467,22 @@ def conform_fact_text(spark: SparkSession, root: str) -> DataFrame:
     return repairs.conform_fact_text(_fact(spark, root))
 
 
+def repair_postal_codes(spark: SparkSession, root: str) -> DataFrame:
+    return repairs.repair_postal_codes(_fact(spark, root))
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, orders and buyers by year, region, segment and category, with every subtotal."""
+    return cube.sales_cube(_described_fact(spark, root, "sales_cube"))
+
+
 def fact_with_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """The fact joined to customer, state and product dimensions, which are written to the run folder."""
-    run = storage.new_run_dir(spark, "fact_with_dimensions")
+    return _described_fact(spark, root, "fact_with_dimensions")
+
+
+def _described_fact(spark: SparkSession, root: str, job: str) -> DataFrame:
+    run = storage.new_run_dir(spark, job)
     paths = {name: f"{run}/dim_{name}" for name in dimensions.DIMENSIONS}
     for name, path in paths.items():
         dimensions.dimension(_extract(spark, root), name).write.parquet(path)

@@ -1,4 +1,4 @@
-"""Repairs of a loaded fact: days loaded several times, and places written in several ways."""
+"""Repairs of a loaded fact: days loaded several times, places written in several ways, damaged postal codes."""
 
 from __future__ import annotations
 
@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from order_lake.operators.curation import BROADCAST_KEY_ROWS, bounded_broadcast
+from order_lake.operators.dimensions import attach
 from order_lake.schema import FACT_COLUMNS
 
 CONFORMED = ("state", "city", "ship_mode")
+#: A postal code as text or as a number column writes it, and how many digits it has.
+NUMBER_CODE = r"^([0-9]{1,5})(\.0)?\z"
+CODE_LENGTH = 5
 
 
 def times_loaded(fact: DataFrame) -> DataFrame:
@@ -55,3 +59,31 @@ def conform_fact_text(fact: DataFrame) -> DataFrame:
             .withColumn(name, F.col("_best")).drop("_value", "_best")
         )
     return fact.select(*FACT_COLUMNS)
+
+
+def repair_postal_codes(fact: DataFrame) -> DataFrame:
+    """The fact with leading zeros of postal codes restored and missing codes filled in.
+
+    A code of up to five digits, with or without a final '.0', gets zeros in front. A NULL
+    or empty code becomes that of its place if all rows of the place with a five-digit code
+    have the same one. A place is a city in a state, whatever its case and outer white
+    space. Other codes stay as they are, and a second run changes nothing.
+    """
+    code = F.col("postal_code")
+    digits = F.regexp_extract(code, NUMBER_CODE, 1)
+    padded = fact.withColumn("postal_code", F.when(digits != "", F.lpad(digits, CODE_LENGTH, "0")).otherwise(code))
+    place = F.when(
+        F.col("state").isNotNull() & F.col("city").isNotNull(),
+        F.struct(*(F.lower(trimmed(F.col(c))).alias(c) for c in ("state", "city"))),
+    )
+    known = (
+        padded.where(code.rlike(r"^[0-9]{5}\z") & place.isNotNull())
+        .groupBy(place.alias("place"))
+        .agg(F.min("postal_code").alias("place_code"), F.max("postal_code").alias("_other"))
+        .where(F.col("place_code") == F.col("_other"))
+        .drop("_other")
+    )
+    # Only rows without a code look for their place's.
+    missing = code.isNull() | (code == "")
+    found = attach(padded.withColumn("place", F.when(missing, place)), known, "place")
+    return found.withColumn("postal_code", F.coalesce("place_code", "postal_code")).select(*FACT_COLUMNS)
