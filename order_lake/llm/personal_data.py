@@ -8,7 +8,8 @@ surroundings of a cue are parsed, by the rule of its kind:
 - ``card``: 12 to 19 digits, spaced or dashed, with a valid Luhn sum.
 - ``phone``: an international number of 9 to 15 digits.
 - ``login``: user and password ahead of the host in a web address.
-- ``secret``: the value given to a token, key or password.
+- ``secret``: the value given to a token, key or password; after a colon and without
+  quotes, a plain word is prose.
 - ``account``: an IBAN whose check digits are right.
 """
 
@@ -28,7 +29,8 @@ from order_lake.llm.frames import table
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "login", "secret", "account")
 
-SECRET_WORDS = ("token", "api_key", "apikey", "secret", "password", "passwd")
+#: Each also counts with a capital first letter and in capitals.
+SECRET_WORDS = ("token", "api_key", "apikey", "apiKey", "api-key", "api key", "secret", "password", "passwd")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -44,6 +46,8 @@ _SECRET = re.compile(
     r"""["']?\s{0,3}[=:]\s{0,3}(?:(?i:bearer|basic)\s+)?(?:"(?=[^"\n]+")|'(?=[^'\n]+')|["']?)"""
     r"""((?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|[^\s"']\S*)"""
 )
+#: A word as prose writes it, with the punctuation after it.
+_PLAIN_WORD = re.compile(r"(?:[^\W\d_](?:[^\W\d_A-Z]|['’-])*|[A-Z]+)[.,:;!?)]*")
 _IBAN = re.compile(r"\W{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
 #: Characters of an IBAN by country.
 _IBAN_LENGTHS = {entry[:2]: int(entry[2:]) for entry in (
@@ -68,7 +72,8 @@ def _cues() -> ahocorasick.Automaton:
     for word in SECRET_WORDS:
         for form in (word, word.upper(), word.capitalize()):
             found.add_word(form, "secret")
-    found.add_word("IBAN", "account")
+    for word in ("IBAN", "Iban", "iban"):
+        found.add_word(word, "account")
     found.make_automaton()
     return found
 
@@ -128,7 +133,8 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
         elif cue == "secret" and (found := _SECRET.match(text, at + 1)):
             quoted = text[found.end() : found.end() + 1] in ('"', "'")
             value = found[1] if quoted else found[1].rstrip(".,;)]}\"'") or found[1]
-            spans.append((cue, found.start(1), found.start(1) + len(value)))
+            if quoted or "=" in text[at + 1 : found.start(1)] or not _PLAIN_WORD.fullmatch(value):
+                spans.append((cue, found.start(1), found.start(1) + len(value)))
         elif cue == "account" and (found := _IBAN.match(text, at + 1)) and (end := _iban_end(text, *found.span(1))):
             spans.append((cue, found.start(1), end))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
@@ -172,7 +178,11 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with personal data in ``text`` replaced by its kind; all other columns stay."""
+    """``docs`` with personal data in ``text`` replaced by its kind; all other columns stay.
+
+    Null and empty texts stay as they are, and repeated rows are each redacted. Texts are
+    read whole, whatever their length.
+    """
     return docs.mapInArrow(_redact, docs.schema)
 
 

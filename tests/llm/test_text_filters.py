@@ -70,6 +70,10 @@ def test_long_logins_short_passwords_tokens_and_accounts_are_redacted_whole():
         "IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX": "IBAN <account> BIC COBADEFFXXX",
         "IBAN DE89 3704 0044 0532 0130 01 BIC": "IBAN DE89 3704 0044 0532 0130 01 BIC",
         "password: hi!7, then": "password: <secret>, then",
+        "The secret: never give up. Password : see the manual": "The secret: never give up. Password : see the manual",
+        "SECRET: KEEP OUT! The token: it's lost": "SECRET: KEEP OUT! The token: it's lost",
+        "password=hunter apiKey: x7Gq api-key = 'abc'": "password=<secret> apiKey: <secret> api-key = '<secret>'",
+        "iban: DE89 3704 0044 0532 0130 00": "iban: <account>",
         'password="two words" x': 'password="<secret>" x',
         '{"token":"eyJh.eyJz.c2ln","n":1}': '{"token":"<secret>","n":1}',
         "token: Bearer eyJh.eyJz.c2ln.": "token: Bearer <secret>.",
