@@ -2,18 +2,23 @@
 
 A suffix array of all words would hold one row per word. Here only the suffixes at
 minimiser positions are kept: in every run of consecutive short word n-grams, the one
-with the smallest hash. Equal passages have equal minimisers, so a passage long
-enough has a kept suffix near its start in every copy. Suffixes whose first words
-occur in several documents are sorted, neighbours of different documents are
-compared, and each match is extended to the right and to the left.
+with the smallest hash. Equal passages have equal minimisers, so every passage of the
+least length has a kept suffix near its start, at the same place in every copy. Suffixes
+whose first words (the seed) occur in several documents are sorted by the words that
+follow and by those before, neighbours are compared, and each match is extended to the
+left and to the right as far as another document agrees.
+
+A seed that very many documents hold is not sorted in one task: its passages are
+grouped by all their words instead, which finds the same matches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,31 +34,37 @@ CELL_ROWS = 20_000
 SEED_DOCS = 5_000
 
 _SUFFIX = "seed long, text_key long, word int, left binary, right binary"
+_PASSAGE = "passage long, text_key long, first int"
 _SPAN = "text_key long, first_word int, n_words int, start int, end int"
 
 
-def minimisers(grams: np.ndarray, reach: int = REACH) -> np.ndarray:
-    """Positions that hold the smallest hash, the first of equals, of some ``reach`` neighbours."""
-    if len(grams) < reach:
-        return np.array([int(grams.argmin())]) if len(grams) else np.empty(0, dtype=np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(grams, reach)
-    return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+def minimisers(words: np.ndarray) -> np.ndarray:
+    """For every run of ``REACH`` n-grams, the place of the smallest hash, the first of equals."""
+    grams = ngram_hashes(words, GRAM)
+    if len(words) < GRAM + REACH - 1:
+        return np.empty(0, dtype=np.int64)
+    runs = np.lib.stride_tricks.sliding_window_view(grams, REACH)
+    return runs.argmin(axis=1) + np.arange(len(runs))
 
 
 def seeds(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Kept suffixes of a text: start word, and hash of as many words as a passage surely has from there."""
-    length = min_words - REACH + 1
-    if len(words) < length:
+    if len(words) < min_words:
         return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-    starts = minimisers(ngram_hashes(words, GRAM))
-    hashes = ngram_hashes(words, length)
-    starts = starts[starts < len(hashes)]
-    if not len(starts):
-        return starts, starts
-    found = hashes[starts].view(np.int64)
-    # Words that repeat without end give equal seeds in a row; one in every REACH words and the last cover them.
-    new = np.r_[True, found[1:] != found[:-1]]
-    block = (starts - starts[new][np.cumsum(new) - 1]) // REACH
+    length = min_words - REACH + 1
+    starts = np.unique(minimisers(words)[: len(words) - min_words + 1])
+    found = ngram_hashes(words, length)[starts].view(np.int64)
+    if (found[1:] != found[:-1]).all():
+        return starts, found
+    # Words that repeat without end give suffixes in a row that agree in all words a passage can reach.
+    # One in every ``length`` words and the last of the row stand for them: their passages leave no gap.
+    around = length + 2 * (REACH - 1)
+    whole = ngram_hashes(words, around)
+    at = starts - (REACH - 1)
+    inside = (at >= 0) & (at <= len(words) - around)
+    whole = whole[np.clip(at, 0, len(whole) - 1)]
+    new = np.r_[True, ~inside[1:] | ~inside[:-1] | (whole[1:] != whole[:-1])]
+    block = (starts - starts[new][np.cumsum(new) - 1]) // length
     kept = new | np.r_[True, block[1:] != block[:-1]] | np.r_[new[1:], True]
     return starts[kept], found[kept]
 
@@ -78,106 +89,100 @@ def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.
             short = (words >> np.uint64(32)).astype(">u4")
             for start, seed in zip(*(x.tolist() for x in seeds(words, min_words))):
                 if seed in shared:
-                    left = short[max(0, start - min_words) : start][::-1]
-                    right = short[start + length : start + length + min_words]
+                    left = short[max(0, start - REACH + 1) : start][::-1]
+                    right = short[start + length : start + min_words]
                     rows.append((seed, key, start, left.tobytes(), right.tobytes()))
         columns = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 5, kinds)]
         yield pa.RecordBatch.from_arrays(columns, ["seed", "text_key", "word", "left", "right"])
 
 
-def _words(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    """Context words as one row each; numbers that match nothing fill the end."""
-    out = np.empty((len(column), width), dtype=np.int64)
-    out[:] = -1 - np.arange(len(column))[:, None]
-    for i, value in enumerate(column.to_pylist()):
-        found = np.frombuffer(value, dtype=">u4")
-        out[i, : len(found)] = found
-    return out
-
+def _frequent_passages(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Every run of ``min_words`` words that belongs to one of the given seeds, as a hash with its start."""
+    for batch in batches:
+        hashes, firsts = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int32)]
+        for wanted, text in zip(batch.column("seeds"), texts(batch)):
+            words = word_hashes(text)
+            seed = ngram_hashes(words, min_words - REACH + 1).view(np.int64)
+            first = np.flatnonzero(np.isin(seed[minimisers(words)[: len(words) - min_words + 1]], wanted.values.to_numpy()))
+            hashes.append(ngram_hashes(words, min_words).view(np.int64)[first])
+            firsts.append(first.astype(np.int32))
+        keys = np.repeat(batch.column("text_key").to_numpy(), [len(first) for first in firsts[1:]])
+        columns = [pa.array(c) for c in (np.concatenate(hashes), keys, np.concatenate(firsts))]
+        yield pa.RecordBatch.from_arrays(columns, ["passage", "text_key", "first"])
 
-def _common(words: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Leading words that rows ``a`` and ``b`` share."""
-    differ = words[a] != words[b]
-    return np.where(differ.any(axis=1), differ.argmax(axis=1), words.shape[1])
 
+def _alike(cell: pa.Table, side: str) -> np.ndarray:
+    """Groups of suffixes that agree in their seed and in the next 0, 1, ... words on one side.
 
-def _match(cell: pa.Table, min_words: int, sides: Iterable[str]) -> pa.Table:
-    """Compare sorted neighbours of different texts and extend what they share."""
-    length = min_words - REACH + 1
-    word = cell.column("word").to_numpy()
-    left, right = _words(cell.column("left"), min_words), _words(cell.column("right"), min_words)
+    Sorted neighbours are compared word by word. Row ``n`` numbers the groups for ``n`` words;
+    a suffix with fewer words on that side is alone.
+    """
+    order = pc.sort_indices(cell, sort_keys=[("seed", "ascending"), (side, "ascending")]).to_numpy()
+    words = np.empty((len(order), REACH), dtype=np.int64)
+    words[:] = -1 - np.arange(len(order))[:, None]
+    for i, value in enumerate(cell.column(side).take(pa.array(order)).to_pylist()):
+        found = np.frombuffer(value, dtype=">u4")
+        words[i, : len(found)] = found
+    common = (words[1:] != words[:-1]).argmax(axis=1)
+    seed = cell.column("seed").to_numpy()[order]
+    common[seed[1:] != seed[:-1]] = -1
+    groups = np.zeros((REACH, len(order)), dtype=np.int64)
+    groups[:, order[1:]] = np.cumsum(common < np.arange(REACH)[:, None], axis=1)
+    return groups
+
+
+def _match(cell: pa.Table, min_words: int) -> pa.Table:
+    """Extend every suffix to the passages around it that another text holds too."""
+    word, text = cell.column("word").to_numpy(), cell.column("text_key").to_numpy()
+    left, right = _alike(cell, "left"), _alike(cell, "right")
     first, last = word.copy(), word.copy()
-    numbered = cell.append_column("at", pa.array(np.arange(len(word))))
-    for side in sides:
-        ordered = numbered.sort_by([(name, "ascending") for name in ("seed", side, "text_key", "word")])
-        at, seed, text = (ordered.column(name).to_numpy() for name in ("at", "seed", "text_key"))
-        changed = np.zeros(len(at), dtype=bool)
-        for column in (seed, text):
-            changed[1:] |= column[1:] != column[:-1]
-        runs = np.r_[0, np.flatnonzero(changed), len(at)]
-        run = np.cumsum(changed)
-        for other in (runs[run] - 1, runs[run + 1]):
-            here = np.flatnonzero((other >= 0) & (other < len(at)))
-            here = here[seed[here] == seed[other[here]]]
-            a, b = at[here], at[other[here]]
-            back, ahead = _common(left, a, b), _common(right, a, b)
-            found = back + length + ahead >= min_words
-            first[a[found]] = np.minimum(first[a], word[a] - back)[found]
-            last[a[found]] = np.maximum(last[a], word[a] + length + ahead)[found]
+    for before in range(REACH):
+        passage = left[before] * len(word) + right[REACH - 1 - before]
+        order = np.argsort(passage)
+        starts = np.flatnonzero(np.r_[True, np.diff(passage[order]) != 0])
+        several = np.minimum.reduceat(text[order], starts) != np.maximum.reduceat(text[order], starts)
+        found = order[np.repeat(several, np.diff(np.r_[starts, len(order)]))]
+        first[found] = word[found] - before
+        last[found] = np.maximum(last[found], word[found] - before + min_words)
     found = last > first
-    return pa.table({"text_key": cell.column("text_key").filter(pa.array(found)), "first": first[found], "last": last[found]})
+    return pa.table({"text_key": text[found], "first": first[found], "last": last[found]})
 
 
-def _nearest_others(cells: list[tuple]) -> list:
-    """For each cell the nearest earlier row of another text than its edge row.
+def _in_several_texts(passages: DataFrame) -> DataFrame:
+    """The rows of a saved table of ``passage`` and ``text_key`` whose passage several texts hold.
 
-    A cell is its edge row, its far row, and the row of another text nearest to the far one.
+    Passages with very many rows are found by a broadcast, so that no task gets all rows of one.
     """
-    found, seen = [], []
-    for edge, far, other in cells:
-        found.append(next((row for row in seen if row["text_key"] != edge["text_key"]), None))
-        other = other or next((row for row in seen if row["text_key"] != far["text_key"]), None)
-        seen = [far, other] if other else [far]
-    return found
-
-
-def _ranges(suffixes: DataFrame, side: str, cells: int) -> DataFrame:
-    """Suffixes in ranges of their order by ``side``, each with the neighbours beyond both its ends."""
-    order = ["seed", side, "text_key", "word"]
-    dealt = saved(suffixes.repartitionByRange(cells, *order).withColumn("cell", F.spark_partition_id().cast("long")), side)
-    row = F.struct(*order, "left" if side == "right" else "right")
-    ends = saved(dealt.groupBy("cell").agg(F.min(row).alias("low"), F.max(row).alias("high")), "ends")
-    inner = dealt.join(F.broadcast(ends), "cell").groupBy("cell").agg(
-        F.min(F.when(F.col("text_key") != F.col("low.text_key"), row)).alias("above_low"),
-        F.max(F.when(F.col("text_key") != F.col("high.text_key"), row)).alias("below_high"),
+    held = passages.groupBy("passage").agg(
+        F.min("text_key").alias("low"), F.max("text_key").alias("high"), F.count("*").alias("times")
     )
-    found = ends.join(inner, "cell").orderBy("cell").collect()
-    before = _nearest_others([(r["low"], r["high"], r["below_high"]) for r in found])
-    after = _nearest_others([(r["high"], r["low"], r["above_low"]) for r in reversed(found)])[::-1]
-    border = [
-        (*(row[name] for name in ("seed", "text_key", "word", "left", "right")), r["cell"])
-        for r, *rows in zip(found, before, after) for row in rows if row
-    ]
-    return dealt.unionByName(dealt.sparkSession.createDataFrame(border, f"{_SUFFIX}, cell long"))
+    held = saved(held.where("low < high").select("passage", (F.col("times") > CELL_ROWS).alias("often")), "held")
+    marked = passages.join(broadcast_if_small(held.where("often")), "passage", "left")
+    seldom = marked.where("often is null").drop("often").join(held.where("not often"), "passage")
+    return marked.where("often").unionByName(seldom).drop("often")
+
+
+def _joined(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Overlapping or touching spans as one."""
+    order = np.argsort(first)
+    first, last = first[order], np.maximum.accumulate(last[order])
+    new = np.r_[True, first[1:] > last[:-1]][: len(first)]
+    return first[new], last[np.r_[new[1:], True][: len(first)]]
 
 
 def _spans(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Overlapping matches of a text joined, with their place in code points; a copied text as a whole."""
+    """Matches of a text joined, with their place in code points; a copied text as a whole."""
     for batch in batches:
         rows = []
-        columns = (batch.column(name).to_pylist() for name in ("text_key", "copied", "matches"))
-        for key, copied, matches, text in zip(*columns, texts(batch)):
+        for key, copied, matches, text in zip(
+            batch.column("text_key").to_pylist(), batch.column("copied").to_pylist(), batch.column("matches"), texts(batch)
+        ):
             starts, ends = word_spans(text)
-            joined: list[list[int]] = []
             if copied:
-                joined = [[0, len(starts)]] if len(starts) >= min_words else []
-                matches = None
-            for first, last in sorted((m["first"], m["last"]) for m in matches or ()):
-                if joined and first <= joined[-1][1]:
-                    joined[-1][1] = max(joined[-1][1], last)
-                else:
-                    joined.append([first, last])
-            for first, last in joined:
+                spans = [(0, len(starts))] if len(starts) >= min_words else []
+            else:
+                spans = zip(*(x.tolist() for x in _joined(*(matches.values.field(i).to_numpy() for i in (0, 1)))))
+            for first, last in spans:
                 start = len(text[: starts[first]].decode())
                 rows.append((key, first, last - first, start, start + len(text[starts[first] : ends[last - 1]].decode())))
         kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32()]
@@ -193,7 +198,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     and document: ``doc_id``, ``first_word``, ``n_words``, and ``start`` and ``end`` in
     code points. Overlapping passages are joined. What repeats only within one text is
     not reported; null, empty and shorter texts have no passage. Equal texts, also of
-    repeated rows, are passages as a whole.
+    repeated rows, are passages as a whole. ``min_words`` is at least 20.
     """
     keyed = docs.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     ids = saved(keyed.select("doc_id", "text_key"), "ids")
@@ -218,24 +223,19 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     wanted = saved(by_text.select("text_key").union(copies.select("text_key")).distinct(), "wanted")
     passages = saved(once.join(broadcast_if_small(wanted), "text_key").dropDuplicates(["text_key"]), "texts")
 
-    def suffixes(often: bool) -> DataFrame:
+    def holding(often: bool) -> DataFrame:
         own = F.filter("seeds", lambda x: x["frequent"] == F.lit(often))["seed"]
         chosen = by_text.select("text_key", own.alias("seeds")).where("size(seeds) > 0")
-        return passages.join(chosen, "text_key").select("text_key", "seeds", "text").mapInArrow(
-            lambda rows: _suffixes(rows, min_words), _SUFFIX
-        )
-
-    def matched(dealt: DataFrame, *sides: str) -> DataFrame:
-        return dealt.groupBy("cell").applyInArrow(
-            lambda cell: _match(cell, min_words, sides), "text_key long, first int, last int"
-        )
+        return passages.join(chosen, "text_key").select("text_key", "seeds", "text")
 
     cells = cells_for(shared.agg(F.sum("times")).first()[0] or 0, CELL_ROWS)
-    matches = matched(suffixes(False).withColumn("cell", F.pmod(F.xxhash64("seed"), F.lit(cells))), "right", "left")
-    if times := shared.where(frequent).agg(F.sum("times")).first()[0]:
-        often = saved(suffixes(True), "frequent")
-        for side in ("right", "left"):
-            matches = matches.union(matched(_ranges(often, side, cells_for(times, CELL_ROWS)), side))
+    suffixes = holding(False).mapInArrow(lambda rows: _suffixes(rows, min_words), _SUFFIX)
+    matches = suffixes.groupBy(F.pmod(F.xxhash64("seed"), F.lit(cells)).alias("cell")).applyInArrow(
+        lambda cell: _match(cell, min_words), "text_key long, first int, last int"
+    )
+    if not shared.where(frequent).isEmpty():
+        often = saved(holding(True).mapInArrow(lambda rows: _frequent_passages(rows, min_words), _PASSAGE), "frequent")
+        matches = matches.union(_in_several_texts(often).selectExpr("text_key", "first", f"first + {min_words} as last"))
     matches = matches.groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("matches"))
     spans = passages.join(matches, "text_key", "left").where("copied or matches is not null").mapInArrow(
         lambda rows: _spans(rows, min_words), _SPAN

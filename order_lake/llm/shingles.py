@@ -92,9 +92,13 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     if not len(words):
         return words
     n = min(n, len(words))
-    total = np.zeros(len(words) - n + 1, dtype=np.uint64)
-    for i in range(n):
-        total = total * _STEP + words[i : i + len(total)]
+    total, width = words, 1
+    for bit in f"{n:b}"[1:]:
+        total = total[:-width] * np.uint64(pow(int(_STEP), width, 2**64)) + total[width:]
+        width *= 2
+        if bit == "1":
+            total = total[:-1] * _STEP + words[width:]
+            width += 1
     return mix(total)
 
 

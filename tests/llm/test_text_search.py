@@ -54,17 +54,50 @@ def test_near_duplicates_equal_all_pairs(spark, words, percent):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def repeated_words(rows, least=50):
+    """Every word of a run of ``least`` words that another text holds too, by a search of all runs."""
+    windows = {i: [tuple(text.split()[k : k + least]) for k in range(len(text.split()) - least + 1)] for i, text in rows}
+    holders = Counter(w for found in windows.values() for w in set(found))
+    return {(i, k + j) for i, found in windows.items() for k, w in enumerate(found) if holders[w] > 1 for j in range(least)}
+
+
+@pytest.mark.parametrize("seed_docs", (5000, 3))
+def test_overlapping_stretches_and_endless_repeats_equal_a_search_of_all_windows(spark, monkeypatch, seed_docs):
+    monkeypatch.setattr(passages, "SEED_DOCS", seed_docs)
+    monkeypatch.setattr(passages, "CELL_ROWS", 20 * seed_docs)
+    pick, rows = random.Random(3), []
+    bases = [prose(i, 90).split() for i in range(12)] + [(prose(50 + n, n, 9).split() * 400)[:400] for n in (1, 2, 3, 7, 13, 16, 17, 40)]
+    for i in range(400):
+        words = []
+        for _ in range(pick.randrange(1, 5)):
+            base = pick.choice(bases)
+            size = pick.randrange(46, 56) if pick.random() < 0.8 else pick.randrange(60, 400)
+            start = pick.randrange(max(1, len(base) - size))
+            words += [*base[start : start + size], *prose(pick.randrange(10**6), pick.randrange(3), 5).split()]
+        rows.append((i, " ".join(words)))
+    rows = list({text: (i, text) for i, text in rows}.values())
+    found = repeated_passages(documents(spark, rows)).collect()
+    assert {(r["doc_id"], r["first_word"] + j) for r in found for j in range(r["n_words"])} == repeated_words(rows)
+
+
+def test_a_match_longer_on_both_sides_than_on_either_is_found(spark):
+    left, middle, right = prose(1, 8).split(), prose(2, 35).split(), prose(3, 7).split()
+    whole = [*left, *middle, *right]
+    rows = [(i, " ".join([*prose(10 + i, 30).split(), *whole, *prose(20 + i, 30).split()])) for i in range(2)]
+    rows += [(2 + i, " ".join([*prose(30 + i, 30).split(), *whole[1:], *prose(40 + i, 30).split()])) for i in range(2)]
+    rows += [(4 + i, " ".join([*prose(50 + i, 30).split(), *whole[:-1], *prose(60 + i, 30).split()])) for i in range(2)]
+    found = repeated_passages(documents(spark, rows)).collect()
+    assert sorted((r["doc_id"], r["first_word"], r["n_words"]) for r in found) == [(0, 30, 50), (1, 30, 50)]
+
+
 def test_repeated_passages_cover_all_shared_windows(spark):
     shared = [prose(900 + i, n) for i, n in enumerate((49, 50, 51, 75, 300))]
     rows = [(i, prose(i, 200)) for i in range(20)]
     for i, passage in enumerate(shared):
         rows += [(100 * (i + 1) + k, f"{prose(2000 + 10 * i + k, 37 * k)} {passage}\n{prose(3000 + 10 * i + k, 60)}") for k in range(3)]
     rows += [(900, prose(5, 200)), (901, f"{prose(6001, 60)} " * 2), (902, "again " * 300)]
-    windows = {i: [tuple(text.split()[k : k + 50]) for k in range(len(text.split()) - 49)] for i, text in rows}
-    holders = Counter(w for found in windows.values() for w in set(found))
-    want = {(i, k + j) for i, found in windows.items() for k, w in enumerate(found) if holders[w] > 1 for j in range(50)}
     found = repeated_passages(documents(spark, rows)).collect()
-    assert {(r["doc_id"], r["first_word"] + j) for r in found for j in range(r["n_words"])} == want
+    assert {(r["doc_id"], r["first_word"] + j) for r in found for j in range(r["n_words"])} == repeated_words(rows)
     texts = dict(rows)
     for r in found:
         words = texts[r["doc_id"]].split()[r["first_word"] : r["first_word"] + r["n_words"]]
