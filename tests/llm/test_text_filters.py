@@ -1,22 +1,25 @@
 """Personal data, address rules, languages, quality, line rules, shards and packing."""
 
+import random
 import re
 from collections import Counter
 from math import comb
 from time import perf_counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from order_lake.llm import url_rules
 from order_lake.llm.language import identify_languages, visible_text
 from order_lake.llm.line_rules import judge_documents
 from order_lake.llm.packing import best_fit, pack, packed_documents
 from order_lake.llm.personal_data import find_spans, luhn, redact_text
 from order_lake.llm.quality_model import fit, main_axes, quality_scores
 from order_lake.llm.sharding import communication_matrix, draw_good, shuffle_into_shards
-from order_lake.llm.url_rules import PAGE_RULES, judge_urls, site_rule, unwanted_rules, word_rule
+from order_lake.llm.url_rules import PAGE_RULES, Rule, judge_urls, site_rule, split_url, unwanted_rules, word_rule
 
 from .samples import changed, documents, prose
 
@@ -105,6 +108,44 @@ def test_general_rules_block_unwanted_hosts_and_word_forms(spark):
     assert [found[i] for i in range(len(found))] == ["block"] * len(bad) + ["allow"] * len(good)
 
 
+@pytest.mark.parametrize("held,token_rows", ((100_000, 100_000), (0, 100_000), (0, 20)))
+def test_indexed_rules_equal_a_trial_of_all_rules(spark, monkeypatch, held, token_rows):
+    monkeypatch.setattr(url_rules, "HELD_RULES", held)
+    monkeypatch.setattr(url_rules, "TOKEN_ROWS", token_rows)
+    pick = random.Random(5)
+    rules = [*(site_rule(*rule) for rule in PAGE_RULES), *unwanted_rules(), Rule("digits", "block", "[0-9]{5}", ())]
+    names = ["my", "best", "www", "-", ".", "24", "12345", "example", *(re.sub("[^a-z-]", "", rule.name) for rule in unwanted_rules())]
+    # The addresses are made up for the test.
+    urls = [
+        f"http://{''.join(pick.choices(names, k=pick.randrange(1, 4)))}.{pick.choice(('com', 'NET', 'org'))}/"
+        f"{pick.choice(('en/', 'fr/', 'de/', 'Casino', ''))}{pick.choice(names)}?q"
+        for _ in range(600)
+    ]
+    urls += [None, "", "no address", "http://", urls[0]]
+
+    def verdict(url):
+        host, path = split_url(url)
+        hits = [r for r in rules if re.search(r.pattern, host + path)]
+        best = max(hits, key=lambda r: (r.publisher, len(r.name), r.verdict == "block", r.name), default=None)
+        return (host, path, best.name if best and best.publisher else None, best.verdict if best else "allow", best and best.name)
+
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = judge_urls(pages, rules).collect()
+    assert {r["page_id"]: tuple(r)[1:] for r in found} == {i: verdict(url) for i, url in enumerate(urls)}
+    assert len(found) == len(urls)
+    assert all(rule.tokens for rule in unwanted_rules())
+
+
+def test_rules_of_a_table(spark):
+    table = spark.createDataFrame(
+        [("a.com", "block", "^a[.]com", ["com", "a"], None), (None, "block", "", [], True), ("all", "allow", "b", None, True)],
+        "name string, verdict string, pattern string, tokens array<string>, publisher boolean",
+    )
+    pages = spark.createDataFrame([(1, "http://a.com/"), (2, "http://a.com/b"), (3, None)], "page_id long, url string")
+    found = {r["page_id"]: (r["rule"], r["verdict"], r["pattern"]) for r in judge_urls(pages, table).collect()}
+    assert found == {1: (None, "block", "a.com"), 2: ("all", "allow", "all"), 3: (None, "allow", None)}
+
+
 def test_language_leans_on_markup_and_host_when_the_text_is_silent(spark):
     words = {"en": "the house and the tree with water ", "de": "das haus und der baum mit wasser "}
     docs = spark.createDataFrame([(text * 20, lang) for lang, text in words.items()], "text string, lang string")
