@@ -9,8 +9,7 @@ share of the item's shingles in the document decides.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +20,8 @@ from order_lake.llm.frames import broadcast_if_small, saved, table, texts
 from order_lake.llm.shingles import ngram_hashes, word_hashes
 
 MINIMA = 48
-#: Items that every task holds at once, a few dozen megabytes; more items take more passes.
-ITEMS_PER_PASS = 20_000
+#: Bytes of items, minima included, that every task holds at once; more take more passes over the documents.
+PASS_BYTES = 32 << 20
 #: Shingles of a document that are hashed at once.
 STRETCH = 1 << 15
 _FILTER_BITS = 20
@@ -81,6 +80,20 @@ class ItemIndex:
         return found
 
 
+def _passes(items: Iterable[tuple[int, bytes | None]]) -> Iterator[list[tuple[int, bytes | None]]]:
+    """Items in lists of at most ``PASS_BYTES``; a larger item is alone in its list."""
+    some, size = [], 0
+    for item, text in items:
+        cost = 2 * len(text or b"") + 16 * MINIMA
+        if some and size + cost > PASS_BYTES:
+            yield some
+            some, size = [], 0
+        some.append((item, text))
+        size += cost
+    if some:
+        yield some
+
+
 def _search(batches: Iterator[pa.RecordBatch], index, words: int, share: float) -> Iterator[pa.RecordBatch]:
     items = index.value
     for batch in batches:
@@ -109,9 +122,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 5, sha
     """
     docs = docs.select("doc_id", "text")
     spark = docs.sparkSession
-    rows = iter(benchmark.select("item_id", F.encode("text", "UTF-8")).toLocalIterator())
+    items = benchmark.select("item_id", F.encode("text", "UTF-8")).toLocalIterator()
     found = spark.createDataFrame([], _RESULT)
-    while some := [(item, text and bytes(text)) for item, text in islice(rows, ITEMS_PER_PASS)]:
+    for some in _passes((item, text and bytes(text)) for item, text in items):
         index = spark.sparkContext.broadcast(ItemIndex(some, words))
         found = found.unionByName(docs.mapInArrow(lambda b, i=index: _search(b, i, words, share), _RESULT))
     return found

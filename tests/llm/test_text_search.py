@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from order_lake.llm import decontamination
 from order_lake.llm import repeated_passages as passages
 from order_lake.llm.components import connected_components
 from order_lake.llm.decontamination import ItemIndex, _shingles, benchmark_matches
@@ -113,7 +114,9 @@ def test_longer_matches_around_a_frequent_seed_are_found(spark, monkeypatch):
     assert sorted((r["doc_id"], r["first_word"], r["n_words"]) for r in found) == [(i, 30, 52) for i in range(60)]
 
 
-def test_benchmark_items_are_found_inside_long_documents(spark):
+@pytest.mark.parametrize("pass_bytes", (decontamination.PASS_BYTES, 3000))
+def test_benchmark_items_are_found_inside_long_documents(spark, monkeypatch, pass_bytes):
+    monkeypatch.setattr(decontamination, "PASS_BYTES", pass_bytes)
     items = [(i, prose(700 + i, n)) for i, n in enumerate((5, 6, 9, 15, 33, 64, 65, 200))]
     rows = [(i, f"{prose(i, 3000)} {text}, {prose(50 + i, 40 * i)}") for i, text in items]
     rows += [(20, changed(items[7][1], 1, 4)), (21, changed(items[7][1], 2, 60)), (22, items[5][1][: len(items[5][1]) // 2]), (23, None)]
