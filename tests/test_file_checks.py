@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from order_lake.functions import csvtext
 from order_lake.operators import file_checks, validation
-from order_lake.sources import storage
+from order_lake.sources import storage, tables
+
+from .compare import assert_same_rows, rows_of
 
 PIECES = st.sampled_from(["a", ",", '"', '""', "\n", "\r\n", "\r", "é", '"q"', '"x\n', 'y",'])
 TEXTS = st.lists(st.lists(PIECES, max_size=14).map("".join), min_size=1, max_size=60)
@@ -50,3 +52,28 @@ def test_chunks_give_the_verdicts_of_whole_files(spark):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert got == want
+
+
+def test_records_with_line_breaks_are_read_by_many_tasks(spark):
+    # Made-up lines with quoted line breaks, doubled quotes, blank lines and missing fields.
+    lines = ['1,2,3,4,5', '"a\nb",2,"c ""d"",\n\n\ne",4,5', '', '"long\n' + "x\n" * 150 + '",2,3,4,"5"', 'x"y," z ",1,2,3', "é,1", '"",,,"q\n""",', ',,,,"\n"']
+    folder = storage.new_run_dir(spark, "test_records")
+    os.makedirs(folder)
+    body = HEADER + "".join(f"{lines[(i * i + i // 3) % 8]}\n" for i in range(80))
+    files = {"lf.csv": body, "crlf.csv": body.replace("\n", "\r\n"), "bom.csv": csvtext.BOM + body, "names.csv": "a b,City,x,y\n" + body}
+    for name, text in files.items():
+        path = f"{folder}/{name}"
+        with open(path, "w", encoding="utf-8", newline="") as out:
+            out.write(text)
+        want = tables.read_master_csv(spark, path)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100b")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        try:
+            verdict, got = file_checks.read_judged(spark, path)
+            assert verdict["ok"] == (name != "names.csv") and got.columns == want.columns
+            assert spark.read.text(path).rdd.getNumPartitions() > 30
+            assert_same_rows(rows_of(got), rows_of(want))
+            assert "FileScan csv" not in got._jdf.queryExecution().executedPlan().toString()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+            spark.conf.unset("spark.sql.files.openCostInBytes")
